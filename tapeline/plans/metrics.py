@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import bar_time, week_monday
 from tapeline.operators import bars as B
 from tapeline.operators import metrics as M
-from tapeline.plans.sql import metrics_sql
+from tapeline.plans.sql import BAR_TS, metrics_sql
 from tapeline.schemas import BAR_FIELDS
 from tapeline.session import fresh_dir
 from tapeline.sinks.index import read_folder_index, write_index
@@ -134,3 +134,40 @@ UNIVERSE_METRICS_SQL = metrics_sql(
         "AND added_on <= DATE '2026-04-24' AND (removed_on IS NULL OR removed_on > DATE '2026-04-24'))"
     )
 )
+_TIMED = f"(SELECT *, {BAR_TS} AS ts FROM bar_archive)"
+FIRST_OPEN_SQL = f"""
+WITH t AS {_TIMED},
+g AS (SELECT ticker, companyType, min(ts) AS first_time FROM t GROUP BY ticker, companyType)
+SELECT g.ticker, g.companyType, g.first_time,
+       (SELECT min(t.open) FROM t WHERE t.ticker IS NOT DISTINCT FROM g.ticker
+          AND t.companyType IS NOT DISTINCT FROM g.companyType AND t.ts = g.first_time) AS first_open_value
+FROM g
+"""
+LAST_OPEN_SQL = f"""
+WITH t AS {_TIMED},
+g AS (SELECT ticker, companyType, max(ts) AS end_time FROM t GROUP BY ticker, companyType)
+SELECT g.ticker, g.companyType, g.end_time,
+       (SELECT min(t.open) FROM t WHERE t.ticker IS NOT DISTINCT FROM g.ticker
+          AND t.companyType IS NOT DISTINCT FROM g.companyType AND t.ts = g.end_time) AS end_open_value
+FROM g
+"""
+TICKER_TOTALS_SQL = """
+SELECT ticker, companyType, CAST(sum(volume) AS BIGINT) AS total_volume, max(high) AS max_high, min(low) AS min_low
+FROM bar_archive GROUP BY ticker, companyType
+"""
+GROWTH_PERCENT_SQL = f"SELECT ticker, companyType, first_open_value, end_open_value, growth FROM ({TICKER_METRICS_SQL})"
+PRICE_RANGE_PERCENT_SQL = (
+    f"SELECT ticker, companyType, max_high, min_low, first_open_value, price_range_percent FROM ({TICKER_METRICS_SQL})"
+)
+METRICS_PREVIEW_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY ticker, companyType) AS INTEGER) AS position, * FROM ({TICKER_METRICS_SQL})
+) WHERE position <= 35
+"""
+TOP_GROWTH_TICKERS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY growth DESC, ticker, companyType) AS INTEGER) AS rank,
+         ticker, companyType, growth
+  FROM ({TICKER_METRICS_SQL}) WHERE growth IS NOT NULL
+) WHERE rank <= 10
+"""

@@ -8,9 +8,13 @@ named topic; any file format writes broker-shaped records (``key``,
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.schemas import MESSAGE
+
 
 def as_records(messages: DataFrame, topic: str) -> DataFrame:
     """Key and value text encoded as UTF-8 bytes, with the topic name."""
@@ -48,10 +52,29 @@ def publish(
         return
     if not target:
         raise ValueError("target folder is required for a file-backed topic")
-    records.write.mode("append").format(fmt).options(**options).save(target)
+    file_records(records).write.mode("append").format(fmt).options(**options).save(target)
+
+
+def file_records(records: DataFrame) -> DataFrame:
+    """Broker coordinates for records written to a file-backed topic.
+
+    Like a broker, the writer assigns each record a unique (partition,
+    offset): every publish call gets its own partition number (from the
+    clock, in seconds) and offsets unique within it.
+    """
+    call = int(time.time()) % (2**31)
+    return records.select(
+        "key",
+        "value",
+        "topic",
+        F.lit(call).cast("int").alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
 
 
 def read_published(spark, target: str, fmt: str = "parquet") -> DataFrame:
     """Messages of a file-backed topic, key and value decoded from UTF-8."""
-    df = spark.read.format(fmt).schema("key binary, value binary, topic string").load(target)
+    df = spark.read.format(fmt).schema(MESSAGE).load(target)
     return df.select(F.decode("key", "UTF-8").alias("key"), F.decode("value", "UTF-8").alias("value"))
