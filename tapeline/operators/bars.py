@@ -97,11 +97,6 @@ def bar_preview(bars: DataFrame, ticker: str, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *BAR_FIELDS)
 
 
-def _all_columns_distinct(bars: DataFrame) -> DataFrame:
-    """Distinct archive rows, two rows being equal when all eight columns are (nulls equal)."""
-    return bars.select(*BAR_FIELDS).distinct()
-
-
 def replay_report(bars: DataFrame) -> DataFrame:
     """Per ticker: archived rows, distinct rows and how many rows repeat another.
 
@@ -122,11 +117,17 @@ def replay_report(bars: DataFrame) -> DataFrame:
 
 
 def bar_conflicts(bars: DataFrame) -> DataFrame:
-    """Ticker minutes archived with disagreeing rows, and how many distinct versions each has."""
-    distinct_rows = _all_columns_distinct(bars.where(F.col("ticker").isNotNull()))
-    timed = distinct_rows.withColumn("ts", bar_time("time")).where(F.col("ts").isNotNull())
+    """Ticker minutes archived with disagreeing rows, and how many distinct versions each has.
+
+    Rows are clustered once by (ticker, parsed time); the distinct versions
+    and their count per minute are then computed in place, with no second
+    shuffle. A minute holds few rows, so the clustering spreads a hot ticker
+    over every task.
+    """
+    timed = bars.withColumn("ts", bar_time("time")).where(F.col("ticker").isNotNull() & F.col("ts").isNotNull())
+    versions = timed.repartition("ticker", "ts").select(*BAR_FIELDS, "ts").distinct()
     return (
-        timed.groupBy("ticker", F.col("ts").alias("time"))
+        versions.groupBy("ticker", F.col("ts").alias("time"))
         .agg(F.count(F.lit(1)).alias("versions"))
         .where(F.col("versions") >= 2)
     )

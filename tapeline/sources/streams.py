@@ -42,6 +42,16 @@ def kafka_messages(
     return reader.options(**options).load()
 
 
+def bar_topic(spark: SparkSession, bootstrap_servers: str, topic: str = "bars_1m", **options) -> DataFrame:
+    """The bar topic from its earliest offset; offsets lost to retention are skipped, not fatal."""
+    return kafka_messages(spark, bootstrap_servers, topic, "earliest", fail_on_data_loss=False, **options)
+
+
+def tick_topic(spark: SparkSession, bootstrap_servers: str, topic: str = "ticks_live", **options) -> DataFrame:
+    """The live tick topic from the latest offset; lost offsets fail the query."""
+    return kafka_messages(spark, bootstrap_servers, topic, "latest", fail_on_data_loss=True, **options)
+
+
 def file_messages(
     spark: SparkSession,
     path: str,

@@ -137,3 +137,26 @@ def test_metric_state_matches_brute_force(spark, rows):
     for b in brute:
         assert exact[(b[0], b[1])] == b[6]
         assert exact_end[(b[0], b[1])] == b[8]
+
+
+def test_archive_export_writes_exactly_n_files(spark, sf001):
+    from tapeline.sinks.files import export_archive
+
+    bars = Tables(spark, sf001).bar_archive()
+    for n in (1, 3):
+        target = fresh_dir(spark, "test-export")
+        export_archive(bars, target, n)
+        files = [f for f in os.listdir(target) if f.startswith("part-")]
+        assert len(files) == n
+        assert spark.read.schema(BAR).json(target).count() == bars.count()
+
+
+def test_archive_by_date_has_one_folder_per_day(spark, sf001):
+    from tapeline.sinks.files import write_by_trade_date
+
+    bars = Tables(spark, sf001).bar_archive()
+    target = fresh_dir(spark, "test-by-date")
+    write_by_trade_date(bars, target)
+    folders = {f for f in os.listdir(target) if f.startswith("trade_date=")}
+    days = B.with_trade_date(bars).select("trade_date").distinct().count()
+    assert len(folders) == days
