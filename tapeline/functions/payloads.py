@@ -5,7 +5,8 @@ around it is fine, a byte-order mark is not) that is an array or a single
 object. Object elements of an array are records; other elements are skipped
 but keep their place, so a record's position is its place in the array.
 Fields match by exact name; an integer field takes only a JSON integer within
-64 bits, a string field takes a number as its text.
+64 bits, a string field takes a number as its text (an integer exactly as
+written; a fraction or exponent as Java writes that double, e.g. ``1.0E300``).
 """
 
 from __future__ import annotations
@@ -52,13 +53,16 @@ def decode_records(text: Column | str, record: T.StructType) -> Column:
     """
     text = _col(text)
     direct = F.from_json(text, T.ArrayType(record), JSON_READ_OPTIONS)
-    elements = F.from_json(text, T.ArrayType(T.VariantType()), JSON_READ_OPTIONS)
+    # Element texts keep numbers as the parser read them (123.0 stays a
+    # fraction); the variant view tells objects from strings that merely
+    # look like one.
+    texts = F.from_json(text, T.ArrayType(T.StringType()), JSON_READ_OPTIONS)
+    kinds = F.transform(
+        F.from_json(text, T.ArrayType(T.VariantType()), JSON_READ_OPTIONS), lambda e: F.schema_of_variant(e)
+    )
     per_element = F.transform(
-        elements,
-        lambda e: F.when(
-            F.schema_of_variant(e).startswith("OBJECT"),
-            F.from_json(F.to_json(e), record, JSON_READ_OPTIONS),
-        ),
+        texts,
+        lambda t, i: F.when(kinds[i].startswith("OBJECT"), F.from_json(t, record, JSON_READ_OPTIONS)),
     )
     return F.coalesce(direct, per_element)
 

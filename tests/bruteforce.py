@@ -47,6 +47,17 @@ def parse_strict(text: str):
     )
 
 
+def _to_json(value) -> str:
+    """Compact JSON text of a parsed value, numbers written as they were read."""
+    if isinstance(value, tuple):
+        return value[1]
+    if isinstance(value, dict):
+        return "{" + ",".join(json.dumps(k) + ":" + _to_json(v) for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(_to_json(v) for v in value) + "]"
+    return json.dumps(value)
+
+
 def _field(value, kind):
     if value is None:
         return None
@@ -57,7 +68,7 @@ def _field(value, kind):
             return value[1]
         if isinstance(value, bool):
             return "true" if value else "false"
-        return json.dumps(value, separators=(",", ":"))
+        return _to_json(value)
     if kind == "long":
         if isinstance(value, tuple) and value[0] == "int":
             v = int(value[1])
