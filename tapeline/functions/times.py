@@ -65,6 +65,17 @@ def _tick_parts(c: Column) -> tuple[Column, Column, Column]:
     return hour, minute, second
 
 
+def clock_seconds(c: Column | str) -> Column:
+    """Seconds after midnight of trade time text already known to be valid (no check)."""
+    hour, minute, second = _tick_parts(_col(c))
+    return hour * 3600 + minute * 60 + second
+
+
+def minute_of_session(seconds: Column, session_start_minutes: int = SESSION_START_MINUTES) -> Column:
+    """Session minute from seconds after midnight (seconds ignored)."""
+    return (F.floor(seconds / 60) - F.lit(session_start_minutes)).cast("int")
+
+
 def normalise_tick_time(c: Column | str) -> Column:
     """Valid trade time text as ``HH:mm:ss`` (two-digit hour); null when invalid."""
     c = _col(c)

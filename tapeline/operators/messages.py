@@ -14,7 +14,6 @@ from tapeline.functions.payloads import (
     decode_records,
     decode_ticks_nested,
     payload_text,
-    records_only,
     tick_record,
     unwrap_json_string,
 )
@@ -30,8 +29,13 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 
 def _explode_records(df: DataFrame, records_col: str, fields: list[str]) -> DataFrame:
-    """One row per record with its 1-based place in the array; non-object elements skipped."""
-    exploded = df.select(*MESSAGE_ID, F.posexplode(records_col).alias("_pos", "_rec"))
+    """One row per record with its 1-based place in the array; non-object elements skipped.
+
+    ``posexplode_outer`` keeps Catalyst from inferring a filter on the array's
+    size, which it would push below the de-duplication and so parse every
+    payload twice.
+    """
+    exploded = df.select(*MESSAGE_ID, F.posexplode_outer(records_col).alias("_pos", "_rec"))
     return exploded.where(F.col("_rec").isNotNull()).select(
         *MESSAGE_ID,
         (F.col("_pos") + 1).cast("int").alias("position"),
@@ -111,17 +115,3 @@ def records_of(messages: DataFrame) -> DataFrame:
     """Decoded records of distinct bar messages (helper for jobs that only need the bars)."""
     return decode_bars(distinct_records(messages)).select(*BAR_FIELDS)
 
-
-__all__ = [
-    "distinct_records",
-    "decode_bars",
-    "bar_rejects",
-    "unwrap_double_encoded",
-    "decode_ticks_nested_rows",
-    "decode_ticks_flat",
-    "message_time",
-    "minute_mismatches",
-    "duplicate_deliveries",
-    "records_of",
-    "records_only",
-]

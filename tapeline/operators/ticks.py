@@ -8,17 +8,17 @@ over every task) or rank by ``seq`` so that copies collapse by themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.payloads import encode_records
 from tapeline.functions.times import (
+    clock_seconds,
     exchange_instant,
+    minute_of_session,
     normalise_tick_time,
     session_minute,
-    tick_seconds_of_day,
     tick_time_valid,
-    trade_local_time,
     week_monday,
 )
 
@@ -38,8 +38,16 @@ TICK_OUTPUT = [
 
 
 def valid_trades(ticks: DataFrame) -> DataFrame:
-    """Trades whose time is valid ``H:mm:ss`` text, with ``_secs`` (seconds of day) added."""
-    return ticks.where(tick_time_valid("time")).withColumn("_secs", tick_seconds_of_day("time"))
+    """Trades whose time is valid ``H:mm:ss`` text, with ``_secs`` (seconds of day) added.
+
+    The time text is checked once here; later columns derive from ``_secs``
+    or pad the text, with no second pattern match.
+    """
+    return ticks.where(tick_time_valid("time")).withColumn("_secs", clock_seconds("time"))
+
+
+def _padded_time() -> Column:
+    return F.lpad("time", 8, "0")
 
 
 def tick_per_minute(ticks: DataFrame) -> DataFrame:
@@ -50,10 +58,10 @@ def tick_per_minute(ticks: DataFrame) -> DataFrame:
     A ``row_number() = 1`` filter lets Spark keep only each minute's best row
     per partition before the shuffle.
     """
-    timed = valid_trades(ticks).withColumn("total_minutes", session_minute("time"))
+    timed = valid_trades(ticks).withColumn("total_minutes", minute_of_session(F.col("_secs")))
     w = Window.partitionBy("ticker", "trade_date", "total_minutes").orderBy(F.col("_secs").desc(), F.col("seq").desc())
     kept = timed.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return kept.withColumn("time", normalise_tick_time("time")).select(*TICK_OUTPUT)
+    return kept.withColumn("time", _padded_time()).select(*TICK_OUTPUT)
 
 
 def latest_ticks(ticks: DataFrame, n: int = 1) -> DataFrame:
@@ -72,7 +80,7 @@ def latest_ticks(ticks: DataFrame, n: int = 1) -> DataFrame:
             F.col("rank").cast("int").alias("rank"),
             "seq",
             "trade_date",
-            normalise_tick_time("time").alias("time"),
+            _padded_time().alias("time"),
             "orderType",
             "investorType",
             "volume",
@@ -124,7 +132,8 @@ def late_trades(ticks: DataFrame, allowed_delay_seconds: int = 600) -> DataFrame
     ``event_time`` is the local wall-clock time; its instant is taken at the
     exchange's UTC offset and compared with ``received_at``.
     """
-    timed = valid_trades(ticks).withColumn("event_time", trade_local_time("trade_date", "time"))
+    local = F.timestamp_add("SECOND", F.col("_secs"), F.col("trade_date").cast("timestamp_ntz"))
+    timed = valid_trades(ticks).withColumn("event_time", local)
     delay = F.floor(
         (F.unix_micros("received_at") - F.unix_micros(exchange_instant("event_time"))) / F.lit(1_000_000)
     ).cast("long")

@@ -63,7 +63,7 @@ def bar_records(messages: DataFrame) -> DataFrame:
     A record's ticker and type come from the record itself, not the key.
     """
     decoded = messages.select(decode_records(payload_text("value"), BAR).alias("_records"))
-    flat = decoded.select(F.explode("_records").alias("_r")).where(F.col("_r").isNotNull()).select("_r.*")
+    flat = decoded.select(F.explode_outer("_records").alias("_r")).where(F.col("_r").isNotNull()).select("_r.*")
     ts = bar_time("time")
     return flat.select(
         format_bar_time(ts).alias("time"), *BAR_FIELDS[1:], F.to_date(ts).alias("trade_date")

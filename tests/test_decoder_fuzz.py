@@ -12,7 +12,7 @@ from bruteforce import BAR_KINDS, TICK_KINDS, decode
 from pyspark.sql import functions as F
 
 from tapeline.functions.payloads import decode_records, payload_text
-from tapeline.schemas import BAR, TICK_WIRE
+from tapeline.schemas import BAR
 
 
 def _value(rng):
