@@ -24,8 +24,17 @@ def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet", **o
     return spark.read.format(fmt).schema(schema).options(**options).load(path)
 
 
-def read_bar_archive(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
-    """The bar archive (JSON lines as the ingest writes it, or Parquet), as declared bars."""
+def read_bar_archive(
+    spark: SparkSession, path: str, fmt: str = "parquet", infer_schema: bool = False, **options
+) -> DataFrame:
+    """The bar archive (JSON lines as the ingest writes it, or Parquet), as declared bars.
+
+    ``infer_schema=True`` lets Spark infer the types instead (a full extra
+    pass over JSON, with integers read as whatever the sample suggests); it
+    exists for inspecting archives of unknown shape, not for jobs.
+    """
+    if infer_schema:
+        return spark.read.format(fmt).options(**options).load(path)
     return read_table(spark, path, schemas.BAR, fmt, **options)
 
 
@@ -33,6 +42,15 @@ def read_ticks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return read_table(spark, path, schemas.TICK, fmt)
 
 
+def read_tick_json_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """Trades stored as files that each hold one JSON array of trade objects.
+
+    ``multiLine`` lets Spark read a whole file as one JSON document; each
+    array element becomes a row with the wire schema of a live tick message.
+    """
+    return spark.read.schema(schemas.TICK_WIRE).option("multiLine", "true").json(path)
+
+
 def read_companies(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, path, schemas.COMPANY, fmt)
 
