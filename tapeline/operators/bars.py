@@ -50,8 +50,16 @@ def universe_filter(bars: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def date_range(bars: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
-    """Bars whose parsed time falls on a day from ``start`` to ``end`` (inclusive), as stored."""
-    return bars.where(day_range_predicate(bar_time("time"), start, end))
+    """Bars whose parsed time falls on a day from ``start`` to ``end`` (inclusive), as stored.
+
+    On an archive partitioned by ``trade_date`` the same range is also stated
+    on the partition column, so the scan lists and reads only those days.
+    """
+    picked = bars.where(day_range_predicate(bar_time("time"), start, end))
+    if "trade_date" in bars.columns:
+        lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+        picked = picked.where((F.col("trade_date") >= lo) & (F.col("trade_date") <= hi))
+    return picked
 
 
 def bar_history(bars: DataFrame, ticker: str, start: DateLike, end: DateLike) -> DataFrame:

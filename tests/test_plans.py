@@ -61,3 +61,27 @@ def test_no_python_in_the_hot_path(spark, sf001, job):
     p = plan(job(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in p
+
+
+def test_date_range_on_a_day_partitioned_archive_prunes_partitions(spark, sf001):
+    import os
+
+    from compare import normalised
+    from tapeline.operators import bars as B
+    from tapeline.schemas import BAR
+    from tapeline.session import fresh_dir
+    from tapeline.sinks.files import write_by_trade_date
+    from tapeline.sources.tables import Tables
+    from pyspark.sql import types as T
+
+    archive = Tables(spark, sf001).bar_archive()
+    target = fresh_dir(spark, "test-pruning")
+    write_by_trade_date(archive, target)
+    schema = T.StructType(BAR.fields + [T.StructField("trade_date", T.DateType())])
+    by_day = spark.read.schema(schema).parquet(target)
+    picked = B.date_range(by_day, "2026-03-09", "2026-03-15")
+    p = plan(picked)
+    assert "PartitionFilters: [isnotnull(trade_date" in p and "2026-03-09" in p
+    assert os.path.isdir(target)
+    got = picked.drop("trade_date").collect()
+    assert normalised(got) == normalised(B.date_range(archive, "2026-03-09", "2026-03-15").collect())
