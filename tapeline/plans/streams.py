@@ -74,7 +74,8 @@ def tick_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print each micro-batch of decoded tick messages; return the decoded messages."""
-    query = S.start_tick_console(file_messages(spark, table_path(data_dir, "tick_messages")))
+    checkpoint = fresh_dir(spark, "tick-console")
+    query = S.start_tick_console(file_messages(spark, table_path(data_dir, "tick_messages")), checkpoint)
     S.await_all([query])
     return G.decode_ticks_nested_rows(G.distinct_records(Tables(spark, data_dir).tick_messages()))
 
@@ -106,7 +107,11 @@ def stream_bar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dual_stream_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the bar ingest and the tick fan-out together in one session; report what each stored."""
+    """Run the bar ingest and the tick fan-out together in one session; report what each stored.
+
+    Both queries drain their topic and stop by themselves here; run
+    continuously, the same queries go to ``run_until_any_stops``.
+    """
     root = fresh_dir(spark, "dual-stream")
     bar_root = os.path.join(root, "bars")
     tick_root = os.path.join(root, "ticks")

@@ -18,6 +18,7 @@ drops a record for being old.
 from __future__ import annotations
 
 import os
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -166,13 +167,20 @@ def start_tick_fanout(
     return _trigger(writer, trigger).start()
 
 
-def start_tick_console(messages: DataFrame, rows: int = 20, trigger: dict | None = None) -> StreamingQuery:
-    """Print each micro-batch of decoded tick documents (no checkpoint: nothing is stored)."""
+def start_tick_console(
+    messages: DataFrame, checkpoint: str, rows: int = 20, trigger: dict | None = None
+) -> StreamingQuery:
+    """Print each micro-batch of decoded tick documents.
+
+    The checkpoint only records progress; it lives on shared storage like
+    every other checkpoint, never in a machine-local temporary folder.
+    """
     writer = (
         tick_documents(messages)
         .writeStream.format("console")
         .option("numRows", str(rows))
         .option("truncate", "false")
+        .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
     return _trigger(writer, trigger).start()
@@ -303,6 +311,26 @@ def start_live_tick_feed(
     return _trigger(writer, trigger).start()
 
 
+def run_until_any_stops(queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Keep concurrent queries running until one of them stops, then stop the rest.
+
+    For continuously triggered queries sharing a session: a failure or stop
+    of either ends the work instead of leaving the other running unobserved.
+    Only the given queries are watched (not others in the session); a failure
+    is raised after the rest are stopped.
+    """
+    try:
+        while all(q.isActive for q in queries):
+            time.sleep(poll_seconds)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise RuntimeError(str(q.exception()))
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query to stop; raise the first failure."""
     for q in queries:

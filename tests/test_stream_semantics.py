@@ -62,3 +62,14 @@ def test_failing_index_sink_fails_the_query(spark, sf001):
                                 console_rows=0, index_format="no.such.format")
     with pytest.raises(Exception):
         S.await_all([query])
+
+
+def test_run_until_any_stops_stops_the_other_query(spark, sf001):
+    root = fresh_dir(spark, "test-any-stops")
+    bars = file_messages(spark, os.path.join(sf001, "bar_messages.parquet"))
+    ticks = file_messages(spark, os.path.join(sf001, "tick_messages.parquet"))
+    drained = S.start_tick_fanout(ticks, os.path.join(root, "index"), os.path.join(root, "ck-ticks"), console_rows=0)
+    endless = S.start_bar_ingest(bars, os.path.join(root, "archive"), os.path.join(root, "ck-bars"),
+                                 trigger={"processingTime": "1 second"})
+    S.run_until_any_stops([drained, *endless])
+    assert not any(q.isActive for q in [drained, *endless])
