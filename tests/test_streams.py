@@ -17,9 +17,9 @@ def _batch_bars(spark, data_dir):
     return bars.withColumn("time", normalise_bar_time("time")).select(*BAR_FIELDS)
 
 
-def test_bar_ingest_equals_batch_decode(spark, sf001):
-    got = streams.bar_ingest_stream(spark, sf001).collect()
-    assert normalised(got) == normalised(_batch_bars(spark, sf001).collect())
+def test_bar_ingest_equals_batch_decode(spark, data_dir):
+    got = streams.bar_ingest_stream(spark, data_dir).collect()
+    assert normalised(got) == normalised(_batch_bars(spark, data_dir).collect())
 
 
 def test_bar_ingest_parquet_partitions_by_day(spark, sf001):
@@ -28,9 +28,9 @@ def test_bar_ingest_parquet_partitions_by_day(spark, sf001):
     assert normalised(got.collect()) == normalised(expected.collect())
 
 
-def test_tick_fanout_equals_nested_decode(spark, sf001):
-    got = streams.tick_fanout_stream(spark, sf001).collect()
-    assert normalised(got) == normalised(messages.decode_ticks_nested(spark, sf001).collect())
+def test_tick_fanout_equals_nested_decode(spark, data_dir):
+    got = streams.tick_fanout_stream(spark, data_dir).collect()
+    assert normalised(got) == normalised(messages.decode_ticks_nested(spark, data_dir).collect())
 
 
 def test_tick_flat_ingest_equals_flat_decode(spark, sf001):
@@ -38,9 +38,9 @@ def test_tick_flat_ingest_equals_flat_decode(spark, sf001):
     assert normalised(got) == normalised(messages.decode_ticks_flat(spark, sf001).collect())
 
 
-def test_stream_metrics_equal_batch_metrics(spark, sf001):
-    got = streams.stream_bar_metrics(spark, sf001).collect()
-    expected = M.ticker_metrics(_batch_bars(spark, sf001)).collect()
+def test_stream_metrics_equal_batch_metrics(spark, data_dir):
+    got = streams.stream_bar_metrics(spark, data_dir).collect()
+    expected = M.ticker_metrics(_batch_bars(spark, data_dir)).collect()
     assert normalised(got) == normalised(expected)
 
 
