@@ -191,3 +191,40 @@ def encode_bar_messages(bars: DataFrame, group_by_day: bool = True) -> DataFrame
     ordered = F.transform("_bars", lambda b: F.struct(*[b[c].alias(c) for c in BAR_FIELDS]))
     out = grouped.select(F.col("ticker").alias("key"), *(["trade_date"] if group_by_day else []), encode_records(ordered).alias("value"))
     return out
+
+
+# Trading sessions of the exchange, as (first, last) bar minute of each
+# session in minutes after midnight: 09:15-11:29 and 13:00-14:44.
+SESSIONS = [(9 * 60 + 15, 11 * 60 + 29), (13 * 60, 14 * 60 + 44)]
+
+
+def session_coverage(bars: DataFrame, sessions: list[tuple[int, int]] = SESSIONS) -> DataFrame:
+    """Per ticker and trading day: archived bars, session minutes covered and minutes outside the sessions.
+
+    ``coverage`` is the share of the day's session minutes that have at least
+    one bar. A day holds at most one bar per minute and ticker (plus copies),
+    so each group is bounded by the session length.
+    """
+    expected = sum(last - first + 1 for first, last in sessions)
+    timed = bars.withColumn("_ts", bar_time("time")).where(F.col("ticker").isNotNull() & F.col("_ts").isNotNull())
+    minute = F.hour("_ts") * 60 + F.minute("_ts")
+    in_session = F.lit(False)
+    for first, last in sessions:
+        in_session = in_session | minute.between(first, last)
+    timed = timed.withColumn("_in", in_session).withColumn("trade_date", F.to_date("_ts"))
+    minutes = timed.select("ticker", "trade_date", F.date_trunc("minute", "_ts").alias("_m"), "_in")
+    per_minute = minutes.groupBy("ticker", "trade_date", "_m", "_in").agg(F.count(F.lit(1)).alias("_rows"))
+    out = per_minute.groupBy("ticker", "trade_date").agg(
+        F.sum("_rows").alias("bars"),
+        F.count(F.when(F.col("_in"), True)).alias("session_minutes"),
+        F.count(F.when(~F.col("_in"), True)).alias("outside_minutes"),
+    )
+    return out.select(
+        "ticker",
+        "trade_date",
+        F.col("bars").cast("long").alias("bars"),
+        "session_minutes",
+        "outside_minutes",
+        F.lit(expected).cast("long").alias("expected_minutes"),
+        F.round(F.col("session_minutes") / F.lit(expected), 4).alias("coverage"),
+    )

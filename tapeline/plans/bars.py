@@ -108,6 +108,11 @@ def archive_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(target).select(*BAR_FIELDS, "trade_date")
 
 
+def bar_session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and day: how much of the trading sessions the archive covers."""
+    return B.session_coverage(Tables(spark, data_dir).bar_archive())
+
+
 # Reference SQL (DuckDB dialect) for the jobs above, over the stored tables.
 _TIMED = f"(SELECT *, {BAR_TS} AS ts FROM bar_archive)"
 _MEMBERS_LEAD = (
@@ -173,3 +178,16 @@ ARCHIVE_BY_DATE_SQL = (
     "SELECT time, open, high, low, close, volume, ticker, companyType, CAST(ts AS DATE) AS trade_date "
     f"FROM {_TIMED}"
 )
+BAR_SESSION_COVERAGE_SQL = f"""
+WITH m AS (
+  SELECT ticker, CAST(ts AS DATE) AS trade_date, date_trunc('minute', ts) AS minute_ts,
+         (hour(ts) * 60 + minute(ts) BETWEEN 555 AND 689) OR (hour(ts) * 60 + minute(ts) BETWEEN 780 AND 884) AS in_session
+  FROM {_TIMED} WHERE ticker IS NOT NULL AND ts IS NOT NULL
+)
+SELECT ticker, trade_date, count(*) AS bars,
+       count(DISTINCT CASE WHEN in_session THEN minute_ts END) AS session_minutes,
+       count(DISTINCT CASE WHEN NOT in_session THEN minute_ts END) AS outside_minutes,
+       CAST(240 AS BIGINT) AS expected_minutes,
+       round(count(DISTINCT CASE WHEN in_session THEN minute_ts END) / 240.0, 4) AS coverage
+FROM m GROUP BY ticker, trade_date
+"""

@@ -34,6 +34,7 @@ JOBS = [
     (bars, "bar_archive_validate"),
     (bars, "archive_export"),
     (bars, "archive_by_date"),
+    (bars, "bar_session_coverage"),
     (ticks, "tick_scan"),
     (ticks, "tick_per_minute"),
     (ticks, "latest_ticks"),
