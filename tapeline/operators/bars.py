@@ -189,8 +189,8 @@ def encode_bar_messages(bars: DataFrame, group_by_day: bool = True) -> DataFrame
     keys = ["ticker", "trade_date"] if group_by_day else ["ticker"]
     grouped = timed.groupBy(*keys).agg(F.sort_array(F.collect_list(element)).alias("_bars"))
     ordered = F.transform("_bars", lambda b: F.struct(*[b[c].alias(c) for c in BAR_FIELDS]))
-    out = grouped.select(F.col("ticker").alias("key"), *(["trade_date"] if group_by_day else []), encode_records(ordered).alias("value"))
-    return out
+    day = ["trade_date"] if group_by_day else []
+    return grouped.select(F.col("ticker").alias("key"), *day, encode_records(ordered).alias("value"))
 
 
 # Trading sessions of the exchange, as (first, last) bar minute of each

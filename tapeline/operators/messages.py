@@ -78,12 +78,9 @@ def decode_ticks_nested_rows(messages: DataFrame) -> DataFrame:
 
 def decode_ticks_flat(messages: DataFrame) -> DataFrame:
     """One row per trade element with coordinates and 1-based position; polls are not merged."""
-    decoded = messages.select(
-        *MESSAGE_ID,
-        F.transform(decode_records(payload_text("value"), TICK_WIRE), lambda w: F.when(w.isNotNull(), tick_record(w))).alias(
-            "_records"
-        ),
-    )
+    wire = decode_records(payload_text("value"), TICK_WIRE)
+    typed = F.transform(wire, lambda w: F.when(w.isNotNull(), tick_record(w)))
+    decoded = messages.select(*MESSAGE_ID, typed.alias("_records"))
     return _explode_records(decoded, "_records", TICK_FIELDS)
 
 

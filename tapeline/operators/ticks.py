@@ -144,7 +144,9 @@ def late_trades(ticks: DataFrame, allowed_delay_seconds: int = 600) -> DataFrame
 def time_text_report(ticks: DataFrame) -> DataFrame:
     """Each distinct non-null trade time text with its normalised form and session minute."""
     raw = ticks.where(F.col("time").isNotNull()).select(F.col("time").alias("raw")).distinct()
-    return raw.select("raw", normalise_tick_time("raw").alias("normalised"), session_minute("raw").alias("total_minutes"))
+    return raw.select(
+        "raw", normalise_tick_time("raw").alias("normalised"), session_minute("raw").alias("total_minutes")
+    )
 
 
 def as_of_weeks(ticks: DataFrame) -> DataFrame:

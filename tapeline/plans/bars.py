@@ -181,7 +181,8 @@ ARCHIVE_BY_DATE_SQL = (
 BAR_SESSION_COVERAGE_SQL = f"""
 WITH m AS (
   SELECT ticker, CAST(ts AS DATE) AS trade_date, date_trunc('minute', ts) AS minute_ts,
-         (hour(ts) * 60 + minute(ts) BETWEEN 555 AND 689) OR (hour(ts) * 60 + minute(ts) BETWEEN 780 AND 884) AS in_session
+         (hour(ts) * 60 + minute(ts) BETWEEN 555 AND 689)
+           OR (hour(ts) * 60 + minute(ts) BETWEEN 780 AND 884) AS in_session
   FROM {_TIMED} WHERE ticker IS NOT NULL AND ts IS NOT NULL
 )
 SELECT ticker, trade_date, count(*) AS bars,

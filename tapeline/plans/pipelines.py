@@ -60,14 +60,18 @@ def publish_weekly_feed(
     publish(messages, BAR_TOPIC, target=topic_target, fmt=fmt, **publish_options)
 
 
-def weekly_bar_feed(spark: SparkSession, data_dir: str, as_of: str = "2026-03-18", index_code: str = "LEAD") -> DataFrame:
+def weekly_bar_feed(
+    spark: SparkSession, data_dir: str, as_of: str = "2026-03-18", index_code: str = "LEAD"
+) -> DataFrame:
     """Publish last week's universe bars as one message per ticker; return the published messages."""
     topic_dir = os.path.join(fresh_dir(spark, "weekly-feed"), "topic")
     publish_weekly_feed(spark, data_dir, topic_dir, as_of, index_code)
     return read_published(spark, topic_dir)
 
 
-def end_to_end_weekly(spark: SparkSession, data_dir: str, as_of: str = "2026-03-18", index_code: str = "LEAD") -> DataFrame:
+def end_to_end_weekly(
+    spark: SparkSession, data_dir: str, as_of: str = "2026-03-18", index_code: str = "LEAD"
+) -> DataFrame:
     """Publish the weekly feed, stream it into a new archive, compute metrics, replace the index.
 
     Returns the index contents afterwards: one metrics document per

@@ -107,7 +107,9 @@ FROM (SELECT seq, ticker, CAST(trade_date AS TIMESTAMP) + to_seconds({TICK_SECON
       FROM {_DISTINCT_VALID})
 WHERE delay_seconds > 600
 """
-TICK_TIME_NORMALISE_SQL = f"SELECT DISTINCT time AS raw, {TICK_TIME_NORMALISED} AS normalised FROM ticks WHERE time IS NOT NULL"
+TICK_TIME_NORMALISE_SQL = (
+    f"SELECT DISTINCT time AS raw, {TICK_TIME_NORMALISED} AS normalised FROM ticks WHERE time IS NOT NULL"
+)
 SESSION_MINUTE_SQL = (
     f"SELECT DISTINCT time AS raw, CAST({TICK_MINUTE} AS INTEGER) AS total_minutes FROM ticks WHERE time IS NOT NULL"
 )
