@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.operators import ticks as K
+from tapeline.session import fresh_dir
+from tapeline.sinks.topic import publish, read_published
 from tapeline.plans.sql import TICK_MINUTE, TICK_SECONDS, TICK_TIME_NORMALISED, TICK_TIME_OK
 from tapeline.sources.tables import Tables
 
@@ -65,9 +69,19 @@ def current_monday(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.current_monday_table(K.as_of_weeks(Tables(spark, data_dir).ticks()))
 
 
-def encode_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thinned trades encoded as one keyed JSON message per ticker and day."""
-    return K.encode_tick_messages(K.tick_per_minute(Tables(spark, data_dir).ticks()))
+def encode_tick_messages(spark: SparkSession, data_dir: str, topic: str = "ticks_live") -> DataFrame:
+    """Thinned trades encoded as one keyed JSON message per ticker and day, published to the topic.
+
+    Key and value go out as UTF-8 bytes (here to a folder standing in for the
+    topic); the result is what the topic holds, with each message's trading
+    day read from its payload.
+    """
+    messages = K.encode_tick_messages(K.tick_per_minute(Tables(spark, data_dir).ticks()))
+    topic_dir = os.path.join(fresh_dir(spark, "tick-messages"), "topic")
+    publish(messages.select("key", "value"), topic, target=topic_dir, fmt="parquet")
+    published = read_published(spark, topic_dir)
+    day = F.get_json_object("value", "$[0].trade_date").cast("date")
+    return published.select("key", day.alias("trade_date"), "value")
 
 
 # Reference SQL (DuckDB dialect) for the jobs above, over the stored tables.

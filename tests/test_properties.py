@@ -160,3 +160,22 @@ def test_archive_by_date_has_one_folder_per_day(spark, sf001):
     folders = {f for f in os.listdir(target) if f.startswith("trade_date=")}
     days = B.with_trade_date(bars).select("trade_date").distinct().count()
     assert len(folders) == days
+
+
+def test_published_tick_messages_decode_to_the_thinned_trades(spark, sf001):
+    from tapeline.plans import ticks as tick_jobs
+
+    published = tick_jobs.encode_tick_messages(spark, sf001)
+    schema = "array<struct<ticker:string,time:string,orderType:string,investorType:string,volume:bigint," \
+             "averagePrice:double,orderCount:int,prevPriceChange:double,total_minutes:int,trade_date:date,seq:bigint>>"
+    decoded = published.select("key", "trade_date", F.posexplode(F.from_json("value", schema)).alias("i", "t"))
+    assert decoded.where((F.col("key") != F.col("t.ticker")) | (F.col("trade_date") != F.col("t.trade_date"))).count() == 0
+    rows = decoded.select("t.*")
+    thinned = K.tick_per_minute(Tables(spark, sf001).ticks())
+    cols = ["ticker", "trade_date", "total_minutes", "seq", "time", "volume", "averagePrice", "orderCount"]
+    assert normalised(rows.select(*cols).collect()) == normalised(thinned.select(*cols).collect())
+    newest_first = decoded.groupBy("key", "trade_date").agg(
+        F.sort_array(F.collect_list(F.struct("i", "t.total_minutes"))).alias("a"))
+    for r in newest_first.collect():
+        minutes = [x[1] for x in r.a]
+        assert minutes == sorted(minutes, reverse=True)
