@@ -28,11 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeline.functions.payloads import decode_records, payload_text
 from tapeline.functions.times import (
     bar_time,
+    clock_seconds,
     exchange_instant,
     format_bar_time,
-    tick_seconds_of_day,
     tick_time_valid,
-    trade_local_time,
 )
 from tapeline.operators import messages as G
 from tapeline.operators import metrics as M
@@ -231,9 +230,9 @@ def start_bar_metrics(
 
 def trade_events(ticks: DataFrame) -> DataFrame:
     """Trades with valid times, with their local time and UTC event instant (``event_ts``)."""
-    valid = ticks.where(tick_time_valid("time"))
-    local = trade_local_time("trade_date", "time")
-    return valid.withColumn("event_time", local).withColumn("event_ts", exchange_instant(local))
+    valid = ticks.where(tick_time_valid("time")).withColumn("_secs", clock_seconds("time"))
+    local = F.timestamp_add("SECOND", F.col("_secs"), F.col("trade_date").cast("timestamp_ntz"))
+    return valid.withColumn("event_time", local).withColumn("event_ts", exchange_instant("event_time"))
 
 
 def minute_dedup(ticks: DataFrame, watermark: str = "10 minutes") -> DataFrame:
@@ -251,7 +250,7 @@ def tick_per_minute_windows(ticks: DataFrame, watermark: str = "10 minutes") ->
 
     In append mode a window is emitted once the watermark passes its end.
     """
-    events = trade_events(ticks).withColumn("_secs", tick_seconds_of_day("time"))
+    events = trade_events(ticks)
     trade = F.struct("seq", "trade_date", "time", "orderType", "investorType", "volume", "averagePrice",
                      "orderCount", "prevPriceChange")
     grouped = (
