@@ -1,4 +1,12 @@
-"""Message jobs over captured topics: decoding, quarantine, duplicates and time checks."""
+"""Message jobs over captured topics: decoding, quarantine, duplicates and time checks.
+
+A captured topic can hold exact copies of a record. Jobs that keep every
+record de-duplicate the records before decoding; jobs that keep a few
+columns or a few records de-duplicate their output instead. Copies give
+identical output rows (the coordinates are part of every row), so the
+result is the same, and only the small output crosses the network rather
+than every payload.
+"""
 
 from __future__ import annotations
 
@@ -18,12 +26,12 @@ def decode_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar records whose payload does not decode at all."""
-    return G.bar_rejects(G.distinct_records(Tables(spark, data_dir).bar_messages()))
+    return G.bar_rejects(Tables(spark, data_dir).bar_messages()).distinct()
 
 
 def unwrap_double_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars recovered from double-encoded bar payloads."""
-    return G.unwrap_double_encoded(G.distinct_records(Tables(spark, data_dir).bar_messages()))
+    return G.unwrap_double_encoded(Tables(spark, data_dir).bar_messages()).distinct()
 
 
 def decode_ticks_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +46,13 @@ def decode_ticks_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time of the first trade of each tick record."""
-    return G.message_time(G.distinct_records(Tables(spark, data_dir).tick_messages()))
+    return G.message_time(Tables(spark, data_dir).tick_messages()).distinct()
 
 
 def tick_minute_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tick records whose producer-written session minute disagrees with their time."""
-    flat = G.decode_ticks_flat(G.distinct_records(Tables(spark, data_dir).tick_messages()))
-    return G.minute_mismatches(flat)
+    flat = G.decode_ticks_flat(Tables(spark, data_dir).tick_messages())
+    return G.minute_mismatches(flat).distinct()
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +65,7 @@ def bar_time_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct bar time text of the archive and the bar topic, with its normalised form."""
     t = Tables(spark, data_dir)
     archived = t.bar_archive().select("time")
-    published = G.decode_bars(G.distinct_records(t.bar_messages())).select("time")
+    published = G.decode_bars(t.bar_messages()).select("time")
     raw = archived.unionByName(published).where(F.col("time").isNotNull()).distinct()
     return raw.select(F.col("time").alias("raw"), normalise_bar_time("time").alias("normalised"))
 
