@@ -106,9 +106,3 @@ def duplicate_deliveries(*topics: DataFrame) -> DataFrame:
         c = t.select(*MESSAGE_ID)
         coords = c if coords is None else coords.unionByName(c)
     return coords.groupBy(*MESSAGE_ID).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-
-
-def records_of(messages: DataFrame) -> DataFrame:
-    """Decoded records of distinct bar messages (helper for jobs that only need the bars)."""
-    return decode_bars(distinct_records(messages)).select(*BAR_FIELDS)
-

@@ -23,7 +23,7 @@ Semantics:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.numbers import percent_of
@@ -38,50 +38,24 @@ from tapeline.schemas import METRIC_KEYS
 
 TS = "bar_ts"
 
-# Columns of a metric state: mergeable partial aggregates per group.
-STATE_COLUMNS = [
-    "total_volume",
-    "max_high",
-    "min_low",
-    "first_time",
-    "end_time",
-    "first_key",
-    "end_key",
-]
-
 
 def with_bar_time(bars: DataFrame, source: str = "time", name: str = TS) -> DataFrame:
     """Add the parsed bar time (``TIMESTAMP_NTZ``, null when unparsable)."""
     return bars.withColumn(name, bar_time(source))
 
 
-def _state_aggregates(
-    volume: Column, high: Column, low: Column, ts: Column, first_key: Column, end_key: Column
-) -> list[Column]:
-    return [
-        F.sum(volume).alias("total_volume"),
-        F.max(high).alias("max_high"),
-        F.min(low).alias("min_low"),
-        F.min(ts).alias("first_time"),
-        F.max(ts).alias("end_time"),
-        F.min(first_key).alias("first_key"),
-        F.max(end_key).alias("end_key"),
-    ]
-
-
 def metric_state(bars: DataFrame, keys: list[str] | None = None, ts: str = TS) -> DataFrame:
     """Mergeable metric state per group of bars that carry a parsed time column ``ts``."""
     keys = list(METRIC_KEYS if keys is None else keys)
     t = F.col(ts)
     return bars.groupBy(*keys).agg(
-        *_state_aggregates(
-            F.col("volume"),
-            F.col("high"),
-            F.col("low"),
-            t,
-            first_open_key(t, F.col("open")),
-            end_open_key(t, F.col("open")),
-        )
+        F.sum("volume").alias("total_volume"),
+        F.max("high").alias("max_high"),
+        F.min("low").alias("min_low"),
+        F.min(t).alias("first_time"),
+        F.max(t).alias("end_time"),
+        F.min(first_open_key(t, F.col("open"))).alias("first_key"),
+        F.max(end_open_key(t, F.col("open"))).alias("end_key"),
     )
 
 
@@ -242,8 +216,6 @@ def ranked(small: DataFrame, order: list[Column], name: str = "position") -> Dat
     The window has no partition key, so it is only used on the handful of rows
     a ``limit`` left.
     """
-    from pyspark.sql import Window
-
     return small.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
