@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tapeline.operators import messages as G
 from tapeline.schemas import BAR, BAR_FIELDS, TICK
 from tapeline.session import fresh_dir
-from tapeline.sinks.index import read_folder_index, write_index
+from tapeline.sinks.index import read_folder_index
 from tapeline.sources.streams import file_messages, file_table_stream
 from tapeline.sources.tables import Tables, read_bar_archive, table_path
 from tapeline.streaming import ingest as S
@@ -97,7 +97,7 @@ def stream_bar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     index = os.path.join(root, "index")
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        write_index(batch, index, mode="overwrite")
+        S.upsert_metric_documents(batch, index)
 
     query = S.start_bar_metrics(
         file_messages(spark, table_path(data_dir, "bar_messages")), publish_batch, os.path.join(root, "checkpoint")

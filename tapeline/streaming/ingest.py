@@ -214,20 +214,28 @@ def start_bar_metrics(
     """Keep per-ticker metrics current as bar messages arrive.
 
     The metric state (sums, extremes and the open keys) is kept in the state
-    store across micro-batches; after each batch the complete, finished
-    metrics go to ``publish_batch`` (for example an index overwrite). The
-    state holds one row per (ticker, company type), so it is bounded by the
-    number of listed tickers, not by the stream.
+    store across micro-batches; after each batch the finished metrics of the
+    groups that batch changed go to ``publish_batch`` (update mode), which
+    upserts them by (ticker, company type), for example with
+    ``upsert_metric_documents``. The state holds one row per group, so it is
+    bounded by the number of listed tickers, not by the stream.
     """
     bars = bar_records(drop_redelivered(messages, dedupe_within)).withColumn(M.TS, bar_time("time"))
     state = M.metric_state(M.non_null_keys(bars))
     metrics = M.finish_state(state)
-    writer = metrics.writeStream.outputMode("complete").foreachBatch(publish_batch).option(
+    writer = metrics.writeStream.outputMode("update").foreachBatch(publish_batch).option(
         "checkpointLocation", checkpoint
     )
     return _trigger(writer, trigger).start()
 
 
+def upsert_metric_documents(
+    batch: DataFrame, index_target: str, index_format: str = "parquet", **index_options
+) -> None:
+    """Write changed metric rows to an index, one document per (ticker, company type)."""
+    write_index(batch, index_target, mode="append", id_columns=M.METRIC_KEYS, fmt=index_format, **index_options)
+
+
 def trade_events(ticks: DataFrame) -> DataFrame:
     """Trades with valid times, with their local time and UTC event instant (``event_ts``)."""
     valid = ticks.where(tick_time_valid("time")).withColumn("_secs", clock_seconds("time"))

@@ -73,3 +73,27 @@ def test_run_until_any_stops_stops_the_other_query(spark, sf001):
                                  trigger={"processingTime": "1 second"})
     S.run_until_any_stops([drained, *endless])
     assert not any(q.isActive for q in [drained, *endless])
+
+
+def test_live_metrics_upsert_changed_groups_across_runs(spark, sf001):
+    from compare import normalised
+
+    from tapeline.operators import metrics as M
+    from tapeline.plans import messages
+    from tapeline.functions.times import normalise_bar_time
+    from tapeline.sinks.index import read_folder_index
+
+    root = fresh_dir(spark, "test-live-metrics")
+    src, index, ck = (os.path.join(root, x) for x in ("src", "index", "ck"))
+    topic = spark.read.parquet(os.path.join(sf001, "bar_messages.parquet"))
+    median = topic.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    first = topic.where(F.col("offset") <= median)
+    rest = topic.where(F.col("offset") > median)
+    for i, part in enumerate((first, rest)):
+        part.write.parquet(os.path.join(src, f"run-{i}"))
+        query = S.start_bar_metrics(file_messages(spark, os.path.join(src, "*")),
+                                    lambda b, _id: S.upsert_metric_documents(b, index), ck)
+        S.await_all([query])
+    bars = messages.decode_bars(spark, sf001).withColumn("time", normalise_bar_time("time"))
+    expected = M.ticker_metrics(bars.select("time", "open", "high", "low", "close", "volume", "ticker", "companyType"))
+    assert normalised(read_folder_index(spark, index).collect()) == normalised(expected.collect())
