@@ -1,5 +1,7 @@
 """Streaming jobs drained to completion equal the batch form of the same work."""
 
+import datetime as dt
+
 from compare import assert_same, normalised
 from pyspark.sql import functions as F
 
@@ -58,12 +60,18 @@ def test_minute_dedup_keeps_one_trade_per_minute(spark, sf001):
 
 
 def test_windowed_thinning_matches_batch_thinning(spark, sf001):
+    from tapeline.functions.times import exchange_instant, trade_local_time
+    from tapeline.streaming.ingest import trade_events
+
     got = streams.stream_tick_per_minute(spark, sf001)
-    batch = K.tick_per_minute(Tables(spark, sf001).ticks())
+    ticks = Tables(spark, sf001).ticks()
+    watermark = trade_events(ticks).agg(F.max("event_ts")).first()[0] - dt.timedelta(minutes=10)
+    minute_end = F.date_trunc("minute", exchange_instant(trade_local_time("trade_date", "time"))) + F.expr(
+        "INTERVAL 1 MINUTE"
+    )
+    batch = K.tick_per_minute(ticks).where(minute_end <= F.lit(watermark))
     cols = ["ticker", "trade_date", "seq", "time"]
-    emitted = got.select(*cols)
-    assert emitted.exceptAll(batch.select(*cols)).count() == 0
-    assert emitted.count() > 0.9 * batch.count()
+    assert normalised(got.select(*cols).collect()) == normalised(batch.select(*cols).collect())
 
 
 def test_live_feed_publishes_thinned_pages(spark, sf001):
