@@ -76,11 +76,13 @@ def test_windowed_thinning_matches_batch_thinning(spark, sf001):
 
 def test_live_feed_publishes_thinned_pages(spark, sf001):
     got = streams.live_tick_feed(spark, sf001, ticker="KVX", page_size=50)
-    rows = got.collect()
-    assert rows and all(r.key == "KVX" for r in rows)
-    decoded = got.select(F.from_json("value", "array<struct<total_minutes:int,seq:bigint>>").alias("a"))
-    minutes = decoded.select(F.explode("a").alias("t")).select("t.total_minutes")
-    assert minutes.count() == minutes.distinct().count() <= 50
+    schema = "array<struct<ticker:string,trade_date:date,total_minutes:int,seq:bigint,time:string>>"
+    decoded = got.select("key", F.explode(F.from_json("value", schema)).alias("t"))
+    assert decoded.where(F.col("key") != "KVX").count() == 0
+    ticks = Tables(spark, sf001).ticks().where(F.col("ticker") == "KVX")
+    expected = K.tick_per_minute(K.latest_page(ticks, 50))
+    cols = ["ticker", "trade_date", "total_minutes", "seq", "time"]
+    assert normalised(decoded.select("t.*").select(*cols).collect()) == normalised(expected.select(*cols).collect())
 
 
 WEEK_BARS = f"""
