@@ -57,3 +57,10 @@ def test_job_matches_reference_sql(spark, data_dir, module, name):
 
 def test_metric_snapshot_job_matches_documents(spark, sf001):
     assert_same(metrics.metrics_snapshot_job(spark, sf001), sf001, metrics.METRICS_DOCUMENTS_SQL)
+
+
+@pytest.mark.parametrize("n", [3, 25])
+def test_latest_ticks_with_larger_pages(spark, data_dir, n):
+    sql = ticks.LATEST_TICKS_SQL.replace("WHERE rn <= 1", f"WHERE rn <= {n}")
+    assert sql != ticks.LATEST_TICKS_SQL
+    assert_same(ticks.latest_ticks(spark, data_dir, n=n), data_dir, sql)
