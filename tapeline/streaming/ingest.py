@@ -47,8 +47,15 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def drop_redelivered(messages: DataFrame, within: str = "1 hour") -> DataFrame:
-    """Drop records whose coordinates were already seen within ``within`` of arrival."""
+def drop_redelivered(messages: DataFrame, within: str | None = "1 hour") -> DataFrame:
+    """Drop records whose coordinates were already seen within ``within`` of arrival.
+
+    A direct Kafka source delivers each (partition, offset) once per query,
+    so ``within=None`` skips the guard (and its state) there; captured or
+    mirrored topics, which can repeat records, keep it on.
+    """
+    if within is None:
+        return messages
     return (
         messages.withColumn(ARRIVAL, F.current_timestamp())
         .withWatermark(ARRIVAL, within)
@@ -83,7 +90,7 @@ def start_bar_ingest(
     fmt: str = "json",
     partition_by_date: bool = False,
     trigger: dict | None = None,
-    dedupe_within: str = "1 hour",
+    dedupe_within: str | None = "1 hour",
 ) -> list[StreamingQuery]:
     """Start the bar ingest: flat bars appended to the archive, rejects to a quarantine.
 
@@ -191,7 +198,7 @@ def start_tick_flat_ingest(
     checkpoint: str,
     fmt: str = "parquet",
     trigger: dict | None = None,
-    dedupe_within: str = "1 hour",
+    dedupe_within: str | None = "1 hour",
 ) -> StreamingQuery:
     """Append one row per trade element to a table, for later batch work."""
     flat = G.decode_ticks_flat(drop_redelivered(messages, dedupe_within))
@@ -209,7 +216,7 @@ def start_bar_metrics(
     publish_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None = None,
-    dedupe_within: str = "1 hour",
+    dedupe_within: str | None = "1 hour",
 ) -> StreamingQuery:
     """Keep per-ticker metrics current as bar messages arrive.
 

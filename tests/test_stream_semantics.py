@@ -97,3 +97,9 @@ def test_live_metrics_upsert_changed_groups_across_runs(spark, sf001):
     bars = messages.decode_bars(spark, sf001).withColumn("time", normalise_bar_time("time"))
     expected = M.ticker_metrics(bars.select("time", "open", "high", "low", "close", "volume", "ticker", "companyType"))
     assert normalised(read_folder_index(spark, index).collect()) == normalised(expected.collect())
+
+
+def test_redelivery_guard_can_be_skipped(spark, sf001):
+    messages = file_messages(spark, os.path.join(sf001, "bar_messages.parquet"))
+    assert S.drop_redelivered(messages, None) is messages
+    assert S.drop_redelivered(messages).isStreaming
