@@ -117,3 +117,17 @@ def test_end_to_end_weekly(spark, data_dir):
 
 def test_console_sink_runs(spark, sf001):
     assert streams.tick_console_sink(spark, sf001).count() == messages.decode_ticks_nested(spark, sf001).count()
+
+
+def test_ingest_quarantine_holds_exactly_the_rejects(spark, data_root):
+    import os
+
+    from tapeline.session import fresh_dir
+
+    data_dir = os.path.join(data_root, "sf0.1")
+    root = fresh_dir(spark, "test-quarantine")
+    streams.run_bar_ingest(spark, os.path.join(data_dir, "bar_messages.parquet"), root)
+    quarantine = spark.read.parquet(os.path.join(root, "quarantine"))
+    expected = messages.bar_message_rejects(spark, data_dir)
+    assert expected.count() > 0
+    assert normalised(quarantine.collect()) == normalised(expected.collect())
