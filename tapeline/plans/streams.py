@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tapeline.operators import messages as G
 from tapeline.schemas import BAR, BAR_FIELDS, TICK
-from tapeline.session import fresh_dir
+from tapeline.session import default_parallelism, fresh_dir
 from tapeline.sinks.index import read_folder_index
 from tapeline.sources.streams import file_messages, file_table_stream
 from tapeline.sources.tables import Tables, read_bar_archive, table_path
@@ -35,6 +35,7 @@ def run_bar_ingest(
         quarantine_path=os.path.join(root, "quarantine"),
         fmt=fmt,
         partition_by_date=partition_by_date,
+        state_partitions=default_parallelism(spark),
     )
     S.await_all(queries)
     return archive
@@ -85,7 +86,10 @@ def tick_ingest_flat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "tick-flat")
     table = os.path.join(root, "table")
     query = S.start_tick_flat_ingest(
-        file_messages(spark, table_path(data_dir, "tick_messages")), table, os.path.join(root, "checkpoint")
+        file_messages(spark, table_path(data_dir, "tick_messages")),
+        table,
+        os.path.join(root, "checkpoint"),
+        state_partitions=default_parallelism(spark),
     )
     S.await_all([query])
     return spark.read.parquet(table)
@@ -100,7 +104,10 @@ def stream_bar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         S.upsert_metric_documents(batch, index)
 
     query = S.start_bar_metrics(
-        file_messages(spark, table_path(data_dir, "bar_messages")), publish_batch, os.path.join(root, "checkpoint")
+        file_messages(spark, table_path(data_dir, "bar_messages")),
+        publish_batch,
+        os.path.join(root, "checkpoint"),
+        state_partitions=default_parallelism(spark),
     )
     S.await_all([query])
     return read_folder_index(spark, index)
@@ -122,6 +129,7 @@ def dual_stream_session(spark: SparkSession, data_dir: str) -> DataFrame:
         archive,
         os.path.join(bar_root, "checkpoints"),
         quarantine_path=os.path.join(bar_root, "quarantine"),
+        state_partitions=default_parallelism(spark),
     )
     queries.append(
         S.start_tick_fanout(
@@ -148,7 +156,8 @@ def stream_minute_dedup(spark: SparkSession, data_dir: str, watermark: str = "10
         "ticker", "trade_date", "minute_ts", "seq", "time", "orderType", "investorType", "volume",
         "averagePrice", "orderCount", "prevPriceChange",
     )
-    S.await_all([S.start_file_stream(kept, out, os.path.join(root, "checkpoint"))])
+    checkpoint = os.path.join(root, "checkpoint")
+    S.await_all([S.start_file_stream(kept, out, checkpoint, state_partitions=default_parallelism(spark))])
     return spark.read.parquet(out)
 
 
@@ -158,7 +167,14 @@ def stream_tick_per_minute(spark: SparkSession, data_dir: str, watermark: str =
     out = os.path.join(root, "out")
     ticks = file_table_stream(spark, table_path(data_dir, "ticks"), TICK)
     S.await_all(
-        [S.start_file_stream(S.tick_per_minute_windows(ticks, watermark), out, os.path.join(root, "checkpoint"))]
+        [
+            S.start_file_stream(
+                S.tick_per_minute_windows(ticks, watermark),
+                out,
+                os.path.join(root, "checkpoint"),
+                state_partitions=default_parallelism(spark),
+            )
+        ]
     )
     return spark.read.parquet(out)
 

@@ -38,6 +38,7 @@ from tapeline.operators import metrics as M
 from tapeline.operators import ticks as K
 from tapeline.schemas import BAR, BAR_FIELDS, MESSAGE_ID
 from tapeline.sinks.index import write_index
+from tapeline.session import shuffle_partitions
 from tapeline.sinks.topic import publish
 
 ARRIVAL = "_arrival"
@@ -47,6 +48,12 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def _start(writer, trigger: dict | None, spark, state_partitions: int | None) -> StreamingQuery:
+    """Start a query; a stateful one gets ``state_partitions`` state partitions on its first start."""
+    with shuffle_partitions(spark, state_partitions):
+        return _trigger(writer, trigger).start()
+
+
 def drop_redelivered(messages: DataFrame, within: str | None = "1 hour") -> DataFrame:
     """Drop records whose coordinates were already seen within ``within`` of arrival.
 
@@ -91,6 +98,7 @@ def start_bar_ingest(
     partition_by_date: bool = False,
     trigger: dict | None = None,
     dedupe_within: str | None = "1 hour",
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the bar ingest: flat bars appended to the archive, rejects to a quarantine.
 
@@ -114,7 +122,8 @@ def start_bar_ingest(
         writer = writer.option("ignoreNullFields", "false")
     if partition_by_date:
         writer = writer.partitionBy("trade_date")
-    queries = [_trigger(writer, trigger).start()]
+    spark = messages.sparkSession
+    queries = [_start(writer, trigger, spark, state_partitions)]
     if quarantine_path:
         rejects = bar_rejects(unique)
         qwriter = (
@@ -123,7 +132,7 @@ def start_bar_ingest(
             .option("path", quarantine_path)
             .option("checkpointLocation", os.path.join(checkpoint_root, "quarantine"))
         )
-        queries.append(_trigger(qwriter, trigger).start())
+        queries.append(_start(qwriter, trigger, spark, state_partitions))
     return queries
 
 
@@ -199,6 +208,7 @@ def start_tick_flat_ingest(
     fmt: str = "parquet",
     trigger: dict | None = None,
     dedupe_within: str | None = "1 hour",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append one row per trade element to a table, for later batch work."""
     flat = G.decode_ticks_flat(drop_redelivered(messages, dedupe_within))
@@ -208,7 +218,7 @@ def start_tick_flat_ingest(
         .option("path", table_path)
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, trigger).start()
+    return _start(writer, trigger, messages.sparkSession, state_partitions)
 
 
 def start_bar_metrics(
@@ -217,6 +227,7 @@ def start_bar_metrics(
     checkpoint: str,
     trigger: dict | None = None,
     dedupe_within: str | None = "1 hour",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-ticker metrics current as bar messages arrive.
 
@@ -233,7 +244,7 @@ def start_bar_metrics(
     writer = metrics.writeStream.outputMode("update").foreachBatch(publish_batch).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, trigger).start()
+    return _start(writer, trigger, messages.sparkSession, state_partitions)
 
 
 def upsert_metric_documents(
@@ -288,13 +299,19 @@ def tick_per_minute_windows(ticks: DataFrame, watermark: str = "10 minutes") ->
     )
 
 
-def start_file_stream(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                      trigger: dict | None = None) -> StreamingQuery:
+def start_file_stream(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Append a stream to a file sink with its own checkpoint."""
     writer = df.writeStream.outputMode("append").format(fmt).option("path", path).option(
         "checkpointLocation", checkpoint
     )
-    return _trigger(writer, trigger).start()
+    return _start(writer, trigger, df.sparkSession, state_partitions)
 
 
 def start_live_tick_feed(

@@ -103,3 +103,15 @@ def test_redelivery_guard_can_be_skipped(spark, sf001):
     messages = file_messages(spark, os.path.join(sf001, "bar_messages.parquet"))
     assert S.drop_redelivered(messages, None) is messages
     assert S.drop_redelivered(messages).isStreaming
+
+
+def test_state_partitions_do_not_leak_into_the_session(spark, sf001):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    root = fresh_dir(spark, "test-state-partitions")
+    messages = file_messages(spark, os.path.join(sf001, "bar_messages.parquet"))
+    queries = S.start_bar_ingest(messages, os.path.join(root, "archive"), os.path.join(root, "ck"), state_partitions=3)
+    assert spark.conf.get(key) == before
+    S.await_all(queries)
+    state = os.listdir(os.path.join(root, "ck", "archive", "state", "0"))
+    assert sorted(p for p in state if not p.startswith("_")) == ["0", "1", "2"]
