@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators over bars, trades, messages and metrics."""

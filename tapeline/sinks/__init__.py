@@ -1,0 +1 @@
+"""Writers for archives, message topics and search indexes."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: ingest, fan-out, live metrics, de-duplication and thinning."""
