@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeline.operators import bars as B
 from tapeline.operators import metrics as M
 from tapeline.plans.streams import run_bar_ingest
+from tapeline.plans.sql import BAR_TS, metrics_sql
 from tapeline.session import fresh_dir
 from tapeline.sinks.index import read_folder_index, write_index
 from tapeline.sinks.topic import publish, read_published
@@ -85,3 +86,19 @@ def end_to_end_weekly(
     docs = M.metrics_documents(M.ticker_metrics(read_bar_archive(spark, archive, fmt="json")))
     write_index(docs, index, mode="overwrite")
     return read_folder_index(spark, index)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables: the bars the weekly feed
+# publishes for as-of date 2026-03-18 and index LEAD, and the index documents the
+# end-to-end run leaves behind.
+WEEKLY_FEED_BARS_SQL = f"""
+SELECT strftime(ts, '%Y-%m-%d %H:%M:%S') AS time, open, high, low, close, volume, b.ticker, t.companyType
+FROM (SELECT *, {BAR_TS} AS ts FROM bar_archive) b
+LEFT JOIN (SELECT ticker, companyType FROM (SELECT ticker, companyType,
+             row_number() OVER (PARTITION BY ticker ORDER BY profile_id) AS rn FROM companies) WHERE rn = 1) t
+  ON b.ticker = t.ticker
+WHERE b.ticker IN (SELECT ticker FROM index_members WHERE index_code = 'LEAD' AND added_on <= DATE '2026-03-18'
+                   AND (removed_on IS NULL OR removed_on > DATE '2026-03-18'))
+  AND ts >= DATE '2026-03-09' AND ts < DATE '2026-03-16'
+"""
+END_TO_END_WEEKLY_SQL = metrics_sql(documents=True, source=f"({WEEKLY_FEED_BARS_SQL})")

@@ -9,7 +9,6 @@ from tapeline.functions.times import normalise_bar_time
 from tapeline.operators import metrics as M
 from tapeline.operators import ticks as K
 from tapeline.plans import messages, pipelines, streams
-from tapeline.plans.sql import BAR_TS, metrics_sql
 from tapeline.schemas import BAR_FIELDS
 from tapeline.sources.tables import Tables
 
@@ -85,25 +84,13 @@ def test_live_feed_publishes_thinned_pages(spark, sf001):
     assert normalised(decoded.select("t.*").select(*cols).collect()) == normalised(expected.select(*cols).collect())
 
 
-WEEK_BARS = f"""
-SELECT strftime(ts, '%Y-%m-%d %H:%M:%S') AS time, open, high, low, close, volume, b.ticker, t.companyType
-FROM (SELECT *, {BAR_TS} AS ts FROM bar_archive) b
-LEFT JOIN (SELECT ticker, companyType FROM (SELECT ticker, companyType,
-             row_number() OVER (PARTITION BY ticker ORDER BY profile_id) AS rn FROM companies) WHERE rn = 1) t
-  ON b.ticker = t.ticker
-WHERE b.ticker IN (SELECT ticker FROM index_members WHERE index_code = 'LEAD' AND added_on <= DATE '2026-03-18'
-                   AND (removed_on IS NULL OR removed_on > DATE '2026-03-18'))
-  AND ts >= DATE '2026-03-09' AND ts < DATE '2026-03-16'
-"""
-
-
 def test_weekly_feed_messages_decode_to_the_week(spark, data_dir):
     feed = pipelines.weekly_bar_feed(spark, data_dir)
     schema = "array<struct<time:string,open:bigint,high:bigint,low:bigint,close:bigint,volume:bigint," \
              "ticker:string,companyType:string>>"
     bars = feed.select("key", F.explode(F.from_json("value", schema)).alias("b")).select("key", "b.*")
     assert bars.where(F.col("key") != F.col("ticker")).count() == 0
-    assert_same(bars.select(*BAR_FIELDS), data_dir, WEEK_BARS)
+    assert_same(bars.select(*BAR_FIELDS), data_dir, pipelines.WEEKLY_FEED_BARS_SQL)
     ordered = feed.select(F.from_json("value", schema).alias("a")).collect()
     for r in ordered:
         times = [b.time for b in r.a]
@@ -111,8 +98,7 @@ def test_weekly_feed_messages_decode_to_the_week(spark, data_dir):
 
 
 def test_end_to_end_weekly(spark, data_dir):
-    sql = metrics_sql(documents=True, source=f"({WEEK_BARS})")
-    assert_same(pipelines.end_to_end_weekly(spark, data_dir), data_dir, sql)
+    assert_same(pipelines.end_to_end_weekly(spark, data_dir), data_dir, pipelines.END_TO_END_WEEKLY_SQL)
 
 
 def test_console_sink_runs(spark, sf001):
