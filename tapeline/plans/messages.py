@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 from tapeline.functions.times import normalise_bar_time
 from tapeline.operators import bars as B
 from tapeline.operators import messages as G
+from tapeline.plans.sql import (
+    BAR_JSON_FIELDS,
+    BAR_TS,
+    TICK_JSON_FIELDS,
+    decoded_payloads,
+    decoded_records_sql,
+    json_field,
+)
 from tapeline.sources.tables import Tables
 
 
@@ -82,3 +90,43 @@ FROM (SELECT topic, "partition", "offset" FROM bar_messages
       UNION ALL SELECT topic, "partition", "offset" FROM tick_messages)
 GROUP BY topic, "partition", "offset" HAVING count(*) > 1
 """
+_TICK_TIME_OK = "regexp_full_match({x}, '([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')"
+DECODE_BARS_SQL = decoded_records_sql("bar_messages", BAR_JSON_FIELDS)
+DECODE_TICKS_FLAT_SQL = decoded_records_sql("tick_messages", TICK_JSON_FIELDS)
+BAR_MESSAGE_REJECTS_SQL = f"""
+WITH {decoded_payloads("bar_messages")}
+SELECT topic, "partition", "offset", TRY(decode(key)) AS key, t AS value
+FROM payloads WHERE jt IS NULL OR jt NOT IN ('ARRAY', 'OBJECT')
+"""
+_INNER_TEXT = (
+    "CASE WHEN json_valid(TRY(decode(value))) AND json_type(TRY(decode(value))) = 'VARCHAR' "
+    "THEN json_extract_string(TRY(decode(value)), '$') END"
+)
+UNWRAP_DOUBLE_ENCODED_SQL = decoded_records_sql("bar_messages", BAR_JSON_FIELDS, text=_INNER_TEXT)
+_FIRST_TIME = json_field("time", "str")
+MESSAGE_TIME_SQL = f"""
+WITH {decoded_payloads("tick_messages")},
+first_elements AS (SELECT topic, "partition", "offset", e FROM elements WHERE position = 1)
+SELECT p.topic, p."partition", p."offset",
+       CASE WHEN json_type(f.e) = 'OBJECT' AND {_TICK_TIME_OK.format(x=_FIRST_TIME)}
+            THEN lpad({_FIRST_TIME}, 8, '0') END AS message_time
+FROM payloads p LEFT JOIN first_elements f
+  ON p.topic = f.topic AND p."partition" = f."partition" AND p."offset" = f."offset"
+"""
+TICK_MINUTE_MISMATCH_SQL = f"""
+SELECT topic, "partition", "offset", position, time, total_minutes, expected
+FROM (SELECT *, CASE WHEN {_TICK_TIME_OK.format(x="time")}
+                     THEN CAST(split_part(time, ':', 1) AS INTEGER) * 60
+                          + CAST(split_part(time, ':', 2) AS INTEGER) - 555 END AS expected
+      FROM ({DECODE_TICKS_FLAT_SQL}))
+WHERE total_minutes IS DISTINCT FROM expected
+"""
+BAR_TIME_NORMALISE_SQL = f"""
+WITH {decoded_payloads("bar_messages")},
+texts AS (
+  SELECT time FROM bar_archive
+  UNION SELECT {json_field("time", "str")} AS time FROM elements WHERE json_type(e) = 'OBJECT'
+)
+SELECT time AS raw, strftime({BAR_TS}, '%Y-%m-%d %H:%M:%S') AS normalised
+FROM (SELECT DISTINCT time FROM texts WHERE time IS NOT NULL)
+"""

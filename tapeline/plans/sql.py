@@ -89,3 +89,75 @@ SELECT ticker, companyType, total_volume, max_high, min_low,
          AS growth{extra_out}
 FROM m
 """
+
+
+def _json_text(field: str) -> str:
+    """A record field read as text: strings as they are, other values as their JSON text."""
+    t = f"json_type(e, '$.{field}')"
+    return (
+        f"CASE WHEN {t} IS NULL OR {t} = 'NULL' THEN NULL "
+        f"WHEN {t} = 'VARCHAR' THEN json_extract_string(e, '$.{field}') "
+        f"ELSE CAST(json_extract(e, '$.{field}') AS VARCHAR) END"
+    )
+
+
+def json_field(field: str, kind: str) -> str:
+    """SQL reading one record field by the decoding rules (strict integers, numbers as text)."""
+    t = f"json_type(e, '$.{field}')"
+    if kind == "str":
+        return _json_text(field)
+    if kind == "long":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(e, '$.{field}') AS BIGINT) END"
+    if kind == "double":
+        return (
+            f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract_string(e, '$.{field}') AS DOUBLE) END"
+        )
+    if kind == "minutes":
+        text = _json_text(field)
+        return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
+    if kind == "date":
+        text = _json_text(field)
+        return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({text} AS DATE) END"
+    raise ValueError(kind)
+
+
+BAR_JSON_FIELDS = [
+    ("time", "str"), ("open", "long"), ("high", "long"), ("low", "long"),
+    ("close", "long"), ("volume", "long"), ("ticker", "str"), ("companyType", "str"),
+]
+TICK_JSON_FIELDS = [
+    ("ticker", "str"), ("time", "str"), ("orderType", "str"), ("investorType", "str"),
+    ("volume", "long"), ("averagePrice", "double"), ("orderCount", "long"), ("prevPriceChange", "double"),
+    ("total_minutes", "minutes"), ("trade_date", "date"), ("seq", "long"),
+]
+
+
+def decoded_payloads(table: str, text: str = "TRY(decode(value))") -> str:
+    """CTEs ``payloads`` (each distinct record with its text and JSON type) and ``elements``.
+
+    ``elements`` holds one row per array element (or the single object) of the
+    records that decode, with its 1-based position, as JSON text ``e``.
+    """
+    return f"""
+payloads AS (
+  SELECT topic, "partition", "offset", key, value, t, CASE WHEN json_valid(t) THEN json_type(t) END AS jt
+  FROM (SELECT DISTINCT topic, "partition", "offset", key, value, {text} AS t FROM {table})
+), arrays AS (
+  SELECT topic, "partition", "offset", CASE WHEN jt = 'ARRAY' THEN t ELSE '[' || t || ']' END AS a
+  FROM payloads WHERE jt IN ('ARRAY', 'OBJECT')
+), elements AS (
+  SELECT topic, "partition", "offset", unnest(json_extract(a, '$[*]')) AS e,
+         CAST(generate_subscripts(json_extract(a, '$[*]'), 1) AS INTEGER) AS position
+  FROM arrays
+)"""
+
+
+def decoded_records_sql(table: str, fields: list[tuple[str, str]], text: str = "TRY(decode(value))") -> str:
+    """One row per object element: coordinates, position and the typed fields."""
+    cols = ", ".join(f"{json_field(f, k)} AS {f}" for f, k in fields)
+    return f"""
+WITH {decoded_payloads(table, text)}
+SELECT topic, "partition", "offset", position, {cols}
+FROM elements WHERE json_type(e) = 'OBJECT'
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tapeline.operators import messages as G
 from tapeline.schemas import BAR, BAR_FIELDS, TICK
+from tapeline.plans.sql import BAR_JSON_FIELDS, BAR_TS, TICK_JSON_FIELDS, decoded_records_sql, metrics_sql
 from tapeline.session import default_parallelism, fresh_dir
 from tapeline.sinks.index import read_folder_index
 from tapeline.sources.streams import file_messages, file_table_stream
@@ -191,3 +192,18 @@ def live_tick_feed(spark: SparkSession, data_dir: str, ticker: str = "KVX", page
     )
     S.await_all([query])
     return read_published(spark, topic_dir)
+
+
+# Reference SQL (DuckDB dialect) for what the drained streams hold, over the stored topics.
+_DECODED_BARS = decoded_records_sql("bar_messages", BAR_JSON_FIELDS)
+_ARCHIVED = f"SELECT *, {BAR_TS} AS ts FROM ({_DECODED_BARS})"
+BAR_INGEST_STREAM_SQL = (
+    "SELECT strftime(ts, '%Y-%m-%d %H:%M:%S') AS time, open, high, low, close, volume, ticker, companyType "
+    f"FROM ({_ARCHIVED})"
+)
+BAR_INGEST_PARQUET_SQL = (
+    "SELECT strftime(ts, '%Y-%m-%d %H:%M:%S') AS time, open, high, low, close, volume, ticker, companyType, "
+    f"CAST(ts AS DATE) AS trade_date FROM ({_ARCHIVED})"
+)
+TICK_INGEST_FLAT_STREAM_SQL = decoded_records_sql("tick_messages", TICK_JSON_FIELDS)
+STREAM_BAR_METRICS_SQL = metrics_sql(source=f"({_DECODED_BARS})")

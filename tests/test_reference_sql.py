@@ -3,7 +3,7 @@
 import pytest
 from compare import assert_same
 
-from tapeline.plans import bars, messages, metrics, ticks
+from tapeline.plans import bars, messages, metrics, pipelines, streams, ticks
 
 JOBS = [
     (metrics, "ticker_metrics"),
@@ -45,6 +45,18 @@ JOBS = [
     (ticks, "previous_week"),
     (ticks, "current_monday"),
     (messages, "duplicate_messages"),
+    (messages, "decode_bars"),
+    (messages, "decode_ticks_flat"),
+    (messages, "bar_message_rejects"),
+    (messages, "unwrap_double_encoded"),
+    (messages, "message_time"),
+    (messages, "tick_minute_mismatch"),
+    (messages, "bar_time_normalise"),
+    (streams, "bar_ingest_stream"),
+    (streams, "bar_ingest_parquet"),
+    (streams, "tick_ingest_flat_stream"),
+    (streams, "stream_bar_metrics"),
+    (pipelines, "end_to_end_weekly"),
 ]
 
 
