@@ -130,3 +130,17 @@ texts AS (
 SELECT time AS raw, strftime({BAR_TS}, '%Y-%m-%d %H:%M:%S') AS normalised
 FROM (SELECT DISTINCT time FROM texts WHERE time IS NOT NULL)
 """
+_TICK_STRUCT = "{" + ", ".join(f"'{f}': {json_field(f, k)}" for f, k in TICK_JSON_FIELDS) + "}"
+DECODE_TICKS_NESTED_SQL = f"""
+WITH {decoded_payloads("tick_messages")},
+records AS (
+  SELECT topic, "partition", "offset", position, {_TICK_STRUCT} AS rec
+  FROM elements WHERE json_type(e) = 'OBJECT'
+)
+SELECT p.topic, p."partition", p."offset",
+       CASE WHEN p.jt IN ('ARRAY', 'OBJECT')
+            THEN list_filter(list(r.rec ORDER BY r.position), lambda x: x IS NOT NULL) END AS jsonData
+FROM payloads p
+LEFT JOIN records r ON p.topic = r.topic AND p."partition" = r."partition" AND p."offset" = r."offset"
+GROUP BY p.topic, p."partition", p."offset", p.jt
+"""

@@ -52,6 +52,7 @@ JOBS = [
     (messages, "message_time"),
     (messages, "tick_minute_mismatch"),
     (messages, "bar_time_normalise"),
+    (messages, "decode_ticks_nested"),
     (streams, "bar_ingest_stream"),
     (streams, "bar_ingest_parquet"),
     (streams, "tick_ingest_flat_stream"),
@@ -76,3 +77,7 @@ def test_latest_ticks_with_larger_pages(spark, data_dir, n):
     sql = ticks.LATEST_TICKS_SQL.replace("WHERE rn <= 1", f"WHERE rn <= {n}")
     assert sql != ticks.LATEST_TICKS_SQL
     assert_same(ticks.latest_ticks(spark, data_dir, n=n), data_dir, sql)
+
+
+def test_tick_fanout_matches_nested_decoding_sql(spark, data_dir):
+    assert_same(streams.tick_fanout_stream(spark, data_dir), data_dir, messages.DECODE_TICKS_NESTED_SQL)
