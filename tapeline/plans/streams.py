@@ -207,3 +207,8 @@ BAR_INGEST_PARQUET_SQL = (
 )
 TICK_INGEST_FLAT_STREAM_SQL = decoded_records_sql("tick_messages", TICK_JSON_FIELDS)
 STREAM_BAR_METRICS_SQL = metrics_sql(source=f"({_DECODED_BARS})")
+DUAL_STREAM_SESSION_SQL = f"""
+SELECT 'bar_archive' AS sink, count(*) AS rows FROM ({_DECODED_BARS})
+UNION ALL
+SELECT 'tick_index' AS sink, count(*) AS rows FROM (SELECT DISTINCT topic, "partition", "offset" FROM tick_messages)
+"""

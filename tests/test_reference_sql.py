@@ -57,6 +57,7 @@ JOBS = [
     (streams, "bar_ingest_parquet"),
     (streams, "tick_ingest_flat_stream"),
     (streams, "stream_bar_metrics"),
+    (streams, "dual_stream_session"),
     (pipelines, "end_to_end_weekly"),
 ]
 
