@@ -18,6 +18,8 @@ from tapeline.operators import bars as B
 from tapeline.operators import messages as G
 from tapeline.plans.sql import (
     BAR_JSON_FIELDS,
+    BAR_MESSAGE_ELEMENT,
+    BAR_MESSAGE_ORDER,
     BAR_TS,
     TICK_JSON_FIELDS,
     decoded_payloads,
@@ -144,3 +146,11 @@ FROM payloads p
 LEFT JOIN records r ON p.topic = r.topic AND p."partition" = r."partition" AND p."offset" = r."offset"
 GROUP BY p.topic, p."partition", p."offset", p.jt
 """
+ENCODE_BAR_MESSAGES_SQL = f"""
+SELECT ticker AS key, trade_date,
+       CAST(to_json(list({BAR_MESSAGE_ELEMENT} ORDER BY {BAR_MESSAGE_ORDER})) AS VARCHAR) AS value
+FROM (SELECT strftime(ts, '%Y-%m-%d %H:%M:%S') AS time, open, high, low, close, volume, ticker, companyType,
+             CAST(ts AS DATE) AS trade_date
+      FROM (SELECT *, {BAR_TS} AS ts FROM bar_archive) WHERE ticker IS NOT NULL AND ts IS NOT NULL)
+GROUP BY ticker, trade_date
+"""

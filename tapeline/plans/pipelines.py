@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeline.operators import bars as B
 from tapeline.operators import metrics as M
 from tapeline.plans.streams import run_bar_ingest
-from tapeline.plans.sql import BAR_TS, metrics_sql
+from tapeline.plans.sql import BAR_MESSAGE_ELEMENT, BAR_MESSAGE_ORDER, BAR_TS, metrics_sql
 from tapeline.session import fresh_dir
 from tapeline.sinks.index import read_folder_index, write_index
 from tapeline.sinks.topic import publish, read_published
@@ -102,3 +102,7 @@ WHERE b.ticker IN (SELECT ticker FROM index_members WHERE index_code = 'LEAD' AN
   AND ts >= DATE '2026-03-09' AND ts < DATE '2026-03-16'
 """
 END_TO_END_WEEKLY_SQL = metrics_sql(documents=True, source=f"({WEEKLY_FEED_BARS_SQL})")
+WEEKLY_BAR_FEED_SQL = f"""
+SELECT ticker AS key, CAST(to_json(list({BAR_MESSAGE_ELEMENT} ORDER BY {BAR_MESSAGE_ORDER})) AS VARCHAR) AS value
+FROM ({WEEKLY_FEED_BARS_SQL}) GROUP BY ticker
+"""

@@ -107,7 +107,10 @@ def json_field(field: str, kind: str) -> str:
     if kind == "str":
         return _json_text(field)
     if kind == "long":
-        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(e, '$.{field}') AS BIGINT) END"
+        return (
+            f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(e, '$.{field}') AS BIGINT) END"
+        )
     if kind == "double":
         return (
             f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
@@ -118,7 +121,8 @@ def json_field(field: str, kind: str) -> str:
         return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
     if kind == "date":
         text = _json_text(field)
-        return f"CASE WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({text} AS DATE) END"
+        shape = "'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
+        return f"CASE WHEN regexp_full_match({text}, {shape}) THEN TRY_CAST({text} AS DATE) END"
     raise ValueError(kind)
 
 
@@ -161,3 +165,19 @@ WITH {decoded_payloads(table, text)}
 SELECT topic, "partition", "offset", position, {cols}
 FROM elements WHERE json_type(e) = 'OBJECT'
 """
+
+
+# JSON objects of published bars and trades, fields in message order.
+BAR_MESSAGE_ELEMENT = (
+    "{'time': time, 'open': open, 'high': high, 'low': low, 'close': close, 'volume': volume, "
+    "'ticker': ticker, 'companyType': companyType}"
+)
+BAR_MESSAGE_ORDER = (
+    "time, open NULLS FIRST, high NULLS FIRST, low NULLS FIRST, close NULLS FIRST, volume NULLS FIRST, "
+    "companyType NULLS FIRST"
+)
+TICK_MESSAGE_ELEMENT = (
+    "{'ticker': ticker, 'time': time, 'orderType': orderType, 'investorType': investorType, 'volume': volume, "
+    "'averagePrice': averagePrice, 'orderCount': orderCount, 'prevPriceChange': prevPriceChange, "
+    "'total_minutes': total_minutes, 'trade_date': trade_date, 'seq': seq}"
+)

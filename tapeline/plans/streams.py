@@ -16,7 +16,18 @@ from pyspark.sql import types as T
 
 from tapeline.operators import messages as G
 from tapeline.schemas import BAR, BAR_FIELDS, TICK
-from tapeline.plans.sql import BAR_JSON_FIELDS, BAR_TS, TICK_JSON_FIELDS, decoded_records_sql, metrics_sql
+from tapeline.plans.sql import (
+    BAR_JSON_FIELDS,
+    BAR_TS,
+    TICK_JSON_FIELDS,
+    TICK_MESSAGE_ELEMENT,
+    TICK_MINUTE,
+    TICK_SECONDS,
+    TICK_TIME_NORMALISED,
+    TICK_TIME_OK,
+    decoded_records_sql,
+    metrics_sql,
+)
 from tapeline.session import default_parallelism, fresh_dir
 from tapeline.sinks.index import read_folder_index
 from tapeline.sources.streams import file_messages, file_table_stream
@@ -212,3 +223,17 @@ SELECT 'bar_archive' AS sink, count(*) AS rows FROM ({_DECODED_BARS})
 UNION ALL
 SELECT 'tick_index' AS sink, count(*) AS rows FROM (SELECT DISTINCT topic, "partition", "offset" FROM tick_messages)
 """
+LIVE_TICK_FEED_SQL = f"""
+WITH page AS (
+  SELECT * FROM (SELECT *, row_number() OVER (ORDER BY trade_date DESC, {TICK_SECONDS} DESC, seq DESC) AS rn
+                 FROM (SELECT DISTINCT * FROM ticks WHERE ticker = 'KVX' AND {TICK_TIME_OK}))
+  WHERE rn <= 100
+), thinned AS (
+  SELECT ticker, trade_date, CAST({TICK_MINUTE} AS INTEGER) AS total_minutes, seq, {TICK_TIME_NORMALISED} AS time,
+         orderType, investorType, volume, averagePrice, orderCount, prevPriceChange
+  FROM (SELECT *, row_number() OVER (PARTITION BY trade_date, {TICK_MINUTE} ORDER BY {TICK_SECONDS} DESC, seq DESC) AS r
+        FROM page) WHERE r = 1
+)
+SELECT ticker AS key, CAST(to_json(list({TICK_MESSAGE_ELEMENT} ORDER BY total_minutes DESC)) AS VARCHAR) AS value
+FROM thinned GROUP BY ticker, trade_date
+"""

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tapeline.operators import ticks as K
 from tapeline.session import fresh_dir
 from tapeline.sinks.topic import publish, read_published
-from tapeline.plans.sql import TICK_MINUTE, TICK_SECONDS, TICK_TIME_NORMALISED, TICK_TIME_OK
+from tapeline.plans.sql import (
+    TICK_MESSAGE_ELEMENT,
+    TICK_MINUTE,
+    TICK_SECONDS,
+    TICK_TIME_NORMALISED,
+    TICK_TIME_OK,
+)
 from tapeline.sources.tables import Tables
 
 
@@ -136,3 +142,8 @@ CURRENT_MONDAY_SQL = """
 SELECT as_of, CAST(date_trunc('week', as_of) AS DATE) AS week_start, CAST(date_trunc('week', as_of) AS DATE) AS week_end
 FROM (SELECT DISTINCT trade_date AS as_of FROM ticks WHERE trade_date IS NOT NULL)
 """
+ENCODE_TICK_MESSAGES_SQL = f"""
+SELECT ticker AS key, trade_date,
+       CAST(to_json(list({TICK_MESSAGE_ELEMENT} ORDER BY total_minutes DESC)) AS VARCHAR) AS value
+FROM ({TICK_PER_MINUTE_SQL}) GROUP BY ticker, trade_date
+"""

@@ -59,6 +59,10 @@ JOBS = [
     (streams, "stream_bar_metrics"),
     (streams, "dual_stream_session"),
     (pipelines, "end_to_end_weekly"),
+    (pipelines, "weekly_bar_feed"),
+    (messages, "encode_bar_messages"),
+    (ticks, "encode_tick_messages"),
+    (streams, "live_tick_feed"),
 ]
 
 
