@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeline.operators import messages as G
+from tapeline.plans import ticks as ticks_sql
 from tapeline.schemas import BAR, BAR_FIELDS, TICK
 from tapeline.plans.sql import (
     BAR_JSON_FIELDS,
@@ -237,3 +238,15 @@ WITH page AS (
 SELECT ticker AS key, CAST(to_json(list({TICK_MESSAGE_ELEMENT} ORDER BY total_minutes DESC)) AS VARCHAR) AS value
 FROM thinned GROUP BY ticker, trade_date
 """
+STREAM_TICK_PER_MINUTE_SQL = f"""
+WITH thinned AS (
+  SELECT *, CAST(trade_date AS TIMESTAMP) + to_seconds((total_minutes + 555) * 60) - INTERVAL 7 HOUR AS minute_start
+  FROM ({ticks_sql.TICK_PER_MINUTE_SQL})
+), watermark AS (
+  SELECT max(CAST(trade_date AS TIMESTAMP) + to_seconds({TICK_SECONDS}) - INTERVAL 7 HOUR) - INTERVAL 10 MINUTE AS w
+  FROM ticks WHERE {TICK_TIME_OK}
+)
+SELECT ticker, minute_start, trade_date, seq, time, orderType, investorType, volume, averagePrice, orderCount,
+       prevPriceChange
+FROM thinned WHERE minute_start + INTERVAL 1 MINUTE <= (SELECT w FROM watermark)
+"""

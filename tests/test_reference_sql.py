@@ -63,6 +63,7 @@ JOBS = [
     (messages, "encode_bar_messages"),
     (ticks, "encode_tick_messages"),
     (streams, "live_tick_feed"),
+    (streams, "stream_tick_per_minute"),
 ]
 
 
