@@ -2,6 +2,7 @@
 merging snapshots equals recomputing, encoding round-trips."""
 
 import os
+from operator import itemgetter
 
 from compare import normalised
 from hypothesis import given, settings
@@ -122,21 +123,16 @@ def _brute_metrics(rows):
 @settings(max_examples=25, deadline=None)
 @given(bar_rows)
 def test_metric_state_matches_brute_force(spark, rows):
+    from tapeline.functions.ordering import open_from_end_key, open_from_first_key
+
     df = spark.createDataFrame(rows, BAR)
-    got = M.finish_state(M.metric_state(M.with_bar_time(M.non_null_keys(df))))
-    got = got.select("ticker", "companyType", "total_volume",
-                     F.col("max_high").cast("decimal(20,0)").cast("string"),
-                     F.col("min_low").cast("decimal(20,0)").cast("string"), "first_time",
-                     "first_open_value", "end_time", "end_open_value")
-    first_open = M.first_open(df).select("ticker", "companyType", "first_open_value")
-    last_open = M.last_open(df).select("ticker", "companyType", "end_open_value")
-    exact = {(r.ticker, r.companyType): r.first_open_value for r in first_open.collect()}
-    exact_end = {(r.ticker, r.companyType): r.end_open_value for r in last_open.collect()}
-    brute = _brute_metrics(rows)
-    assert sorted(((r[0], r[1]), r[5], r[7]) for r in got.collect()) == sorted(((b[0], b[1]), b[5], b[7]) for b in brute)
-    for b in brute:
-        assert exact[(b[0], b[1])] == b[6]
-        assert exact_end[(b[0], b[1])] == b[8]
+    state = M.metric_state(M.with_bar_time(M.non_null_keys(df)))
+    got = state.select(
+        "ticker", "companyType", "total_volume", "max_high", "min_low",
+        "first_time", open_from_first_key(F.col("first_key")), "end_time", open_from_end_key(F.col("end_key")),
+    )
+    by_group = itemgetter(0, 1)
+    assert sorted((tuple(r) for r in got.collect()), key=by_group) == sorted(_brute_metrics(rows), key=by_group)
 
 
 def test_archive_export_writes_exactly_n_files(spark, sf001):
