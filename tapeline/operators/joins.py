@@ -13,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension (rows) shipped whole to every executor. A per-ticker row
+# (a short code and a type) takes some tens of bytes in the broadcast hash
+# table, so the bound keeps a broadcast near 60 MB; exchanges list thousands of
+# tickers, far below it.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
