@@ -85,3 +85,25 @@ def test_date_range_on_a_day_partitioned_archive_prunes_partitions(spark, sf001)
     assert os.path.isdir(target)
     got = picked.drop("trade_date").collect()
     assert normalised(got) == normalised(B.date_range(archive, "2026-03-09", "2026-03-15").collect())
+
+
+def test_dimension_above_the_bound_is_not_broadcast(spark, sf001):
+    from compare import normalised
+    from tapeline.operators import bars as B
+    from tapeline.operators.joins import join_dimension
+    from tapeline.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    types = B.company_types(t.companies())
+    facts = t.bar_archive().drop("companyType")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    saved = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # leave the choice to the size check alone
+    try:
+        shuffled = join_dimension(facts, types, on="ticker", how="left", max_rows=0)
+        assert "BroadcastHashJoin" not in plan(shuffled) and "SortMergeJoin" in plan(shuffled)
+        broadcast = join_dimension(facts, types, on="ticker", how="left")
+        assert "BroadcastHashJoin" in plan(broadcast)
+        assert normalised(shuffled.collect()) == normalised(broadcast.collect())
+    finally:
+        spark.conf.set(key, saved)
