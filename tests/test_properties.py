@@ -175,3 +175,42 @@ def test_published_tick_messages_decode_to_the_thinned_trades(spark, sf001):
     for r in newest_first.collect():
         minutes = [x[1] for x in r.a]
         assert minutes == sorted(minutes, reverse=True)
+
+
+trade_times = st.sampled_from(["09:15:00", "9:15:30", "09:15:30", "09:16:01", "10:00:59", "25:00:00", "", None,
+                               "10:01:02.500", "14:45:59"])
+trade_rows = st.lists(
+    st.tuples(st.integers(1, 40), st.sampled_from(["A", "B"]), st.sampled_from([0, 1]), trade_times,
+              st.one_of(st.none(), st.integers(0, 10**6))),
+    min_size=0,
+    max_size=40,
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(trade_rows)
+def test_thinning_matches_brute_force(spark, rows):
+    import datetime as dt
+    import re
+
+    from tapeline.schemas import TICK
+
+    # Made-up trades; a repeated seq repeats the whole row, as copies do.
+    by_seq = {}
+    for seq, ticker, day, time, volume in rows:
+        by_seq.setdefault(seq, (seq, ticker, dt.date(2024, 1, 8 + day), time, "BUY", "RETAIL", volume, 1.0, 1, 0.0,
+                                dt.datetime(2024, 1, 8, tzinfo=dt.timezone.utc)))
+    data = [by_seq[seq] for seq, *_ in rows]
+    got = K.tick_per_minute(spark.createDataFrame(data, TICK)).select("ticker", "trade_date", "total_minutes", "seq")
+    best = {}
+    for r in data:
+        t = r[3]
+        if t is None or not re.fullmatch(r"([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]", t):
+            continue
+        h, m, s = (int(x) for x in t.split(":"))
+        key = (r[1], r[2], h * 60 + m - 555)
+        rank = (h * 3600 + m * 60 + s, r[0])
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r[0])
+    expected = sorted((*k, v[1]) for k, v in best.items())
+    assert sorted(tuple(x) for x in got.collect()) == expected
