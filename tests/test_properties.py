@@ -214,3 +214,32 @@ def test_thinning_matches_brute_force(spark, rows):
             best[key] = (rank, r[0])
     expected = sorted((*k, v[1]) for k, v in best.items())
     assert sorted(tuple(x) for x in got.collect()) == expected
+
+
+@settings(max_examples=20, deadline=None)
+@given(trade_rows, st.integers(1, 5))
+def test_latest_pages_match_brute_force(spark, rows, n):
+    import datetime as dt
+    import re
+
+    from tapeline.schemas import TICK
+
+    # Made-up trades; a repeated seq repeats the whole row, as copies do.
+    by_seq = {}
+    for seq, ticker, day, time, volume in rows:
+        by_seq.setdefault(seq, (seq, ticker, dt.date(2024, 1, 8 + day), time, "BUY", "RETAIL", volume, 1.0, 1, 0.0,
+                                dt.datetime(2024, 1, 8, tzinfo=dt.timezone.utc)))
+    data = [by_seq[seq] for seq, *_ in rows]
+    got = K.latest_ticks(spark.createDataFrame(data, TICK), n).select("ticker", "rank", "seq")
+    per_ticker = {}
+    for r in by_seq.values():
+        t = r[3]
+        if t is None or not re.fullmatch(r"([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]", t):
+            continue
+        h, m, s = (int(x) for x in t.split(":"))
+        per_ticker.setdefault(r[1], []).append(((r[2], h * 3600 + m * 60 + s, r[0]), r[0]))
+    expected = []
+    for ticker, trades in per_ticker.items():
+        for rank, (_, seq) in enumerate(sorted(trades, reverse=True)[:n], 1):
+            expected.append((ticker, rank, seq))
+    assert sorted(tuple(x) for x in got.collect()) == sorted(expected)
