@@ -7,6 +7,7 @@ but keep their place, so a record's position is its place in the array.
 Fields match by exact name; an integer field takes only a JSON integer within
 64 bits, a string field takes a number as its text (an integer exactly as
 written; a fraction or exponent as Java writes that double, e.g. ``1.0E300``).
+Text after a complete JSON value is ignored, as Spark's parser does.
 """
 
 from __future__ import annotations
