@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm import quality
+from tapeline.llm import quality, tokens
 from tapeline.sources.tables import table_path
 
 
@@ -24,3 +24,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     ratios = ["mean_word_length", "symbols_per_word", "stop_word_share", "repeated_line_share"]
     return judged.select("doc_id", *[f"measures.{c}" for c in counts], "base_failed", "kept",
                          *[f"measures.{c}" for c in ratios])
+
+
+def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer: str | None = None) -> DataFrame:
+    """Per document its bytes and tokens, and whether it exceeds ``limit`` tokens."""
+    path = tokenizer or tokens.tokenizer_path("byte_bpe_50k.json")
+    return tokens.token_counts(_table(spark, data_dir, "documents"), path, limit)
