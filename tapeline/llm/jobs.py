@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm import quality, tokens
+from tapeline.llm import fingerprints, quality, tokens
 from tapeline.sources.tables import table_path
 
 
@@ -30,3 +30,9 @@ def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer
     """Per document its bytes and tokens, and whether it exceeds ``limit`` tokens."""
     path = tokenizer or tokens.tokenizer_path("byte_bpe_50k.json")
     return tokens.token_counts(_table(spark, data_dir, "documents"), path, limit)
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its SimHash fingerprint (16 hex digits) and the group of near copies it belongs to."""
+    grouped = fingerprints.near_copies(_table(spark, data_dir, "documents"))
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
