@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm import fingerprints, quality, tokens
+from tapeline.llm import fingerprints, privacy, quality, tokens
 from tapeline.sources.tables import table_path
 
 
@@ -36,3 +36,16 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its SimHash fingerprint (16 hex digits) and the group of near copies it belongs to."""
     grouped = fingerprints.near_copies(_table(spark, data_dir, "documents"))
     return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how many addresses, cards and phones it holds, and where all private spans are."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = privacy.private_spans(docs, privacy.fit(docs))
+    certain = privacy.KINDS[:4]
+    return found.select(
+        "doc.doc_id",
+        *[F.size(f"spans.{k}").cast("bigint").alias(f"n_{k}") for k in certain],
+        F.sha2(privacy.span_text(certain), 256).alias("base_sha256"),
+        privacy.span_text().alias("spans"),
+    )
