@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm import fingerprints, privacy, quality, tokens
+from tapeline.llm import fingerprints, mixing, pieces, privacy, quality, tokens, toxicity
 from tapeline.sources.tables import table_path
 
 
@@ -49,3 +49,26 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(privacy.span_text(certain), 256).alias("base_sha256"),
         privacy.span_text().alias("spans"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str, repeats: float = 2.0, entropy: float | None = None) -> DataFrame:
+    """Per document how often it is taken when sources are mixed by temperature, and its place in the permutation."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    taken = mixing.doses(docs, mixing.Goal(entropy, repeats))
+    return taken.select("doc.doc_id", "doc.source", "weight", "passes", "block", "place")
+
+
+def piece_ids(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Per document its SentencePiece ids, their number, and whether they decode to the same text."""
+    path = model or tokens.tokenizer_path("piece_bpe_32k.model")
+    return pieces.encode(_table(spark, data_dir, "documents"), path)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Per document the probability that it is toxic, learnt from the labels of three quarters of all ids."""
+    docs, labels = _table(spark, data_dir, "documents").select("doc_id", "text"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.fit(docs, labels.where(~held_out))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))

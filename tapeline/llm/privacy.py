@@ -199,7 +199,8 @@ def train(counts: dict[str, dict[tuple, int]]) -> SpanClassifier:
 
 def fit(docs: DataFrame, text: str = "text") -> SpanClassifier:
     """Fit the classifier on the votes over all texts; at most 81 patterns per kind reach the driver."""
-    span = marked(docs, text).select(F.explode("possible").alias("s"))
+    # Outer, since explode adds a filter on the array that would find all spans twice.
+    span = marked(docs, text).select(F.explode_outer("possible").alias("s")).where("s is not null")
     groups = span.groupBy("s.kind", *[F.col(f"s.votes.{n}").alias(n) for n in LABELERS]).count().collect()
     counts: dict[str, dict[tuple, int]] = {}
     for row in groups:

@@ -150,4 +150,6 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = PROSE_RULES, text: str
     """Only the documents that pass, with the input's columns."""
     measured = measure(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                                    F.col(f"`{text}`").alias("text")))
-    return measured.where(~fails_base() & passes(rules)).select("doc.*")
+    # A filter would move below the measures and compute them anew for each rule; a row number in between holds it.
+    measured = measured.withColumn("row", F.monotonically_increasing_id())
+    return measured.where((F.col("row") >= 0) & ~fails_base() & passes(rules)).select("doc.*")
