@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm import fingerprints, mixing, pieces, privacy, quality, tokens, toxicity
+from tapeline.llm import fingerprints, mixing, pieces, privacy, quality, shards, tokens, toxicity, vectors
 from tapeline.sources.tables import table_path
 
 
@@ -72,3 +72,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, count: int = 32) -> DataFrame:
+    """All documents with the shard they belong to."""
+    return shards.place(_table(spark, data_dir, "documents"), [f"shard-{i:03d}" for i in range(count)])
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector the five others with the highest inner product, in steps of 1/256."""
+    rows = _table(spark, data_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return vectors.top_products(rows.where(finite).select("vec_id", steps.alias("vector")), F.col("vec_id") % 50 == 0)
