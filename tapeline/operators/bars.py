@@ -56,6 +56,9 @@ def date_range(bars: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     on the partition column, so the scan lists and reads only those days.
     """
     picked = bars.where(day_range_predicate(bar_time("time"), start, end))
+    # Time text begins with the day, so the same range on the text reaches the scan and skips row groups.
+    first, after = F.lit(start).cast("date"), F.date_add(F.lit(end).cast("date"), 1)
+    picked = picked.where((F.col("time") >= first.cast("string")) & (F.col("time") < after.cast("string")))
     if "trade_date" in bars.columns:
         lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
         picked = picked.where((F.col("trade_date") >= lo) & (F.col("trade_date") <= hi))

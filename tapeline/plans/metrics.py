@@ -114,6 +114,13 @@ def metrics_index_snapshot(
     write_index(docs, index_target, mode="overwrite", fmt=fmt, **options)
 
 
+def ticker_metrics_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the metrics index with the metrics over the whole archive, and return what it then holds."""
+    target = fresh_dir(spark, "ticker-metrics")
+    write_index(ticker_metrics(spark, data_dir), target, mode="overwrite")
+    return read_folder_index(spark, target)
+
+
 def metrics_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a metrics index with the metrics over the whole archive and read it back."""
     target = fresh_dir(spark, "metrics-index")

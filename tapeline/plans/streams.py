@@ -160,7 +160,7 @@ def dual_stream_session(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_minute_dedup(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
+def stream_minute_dedup(spark: SparkSession, data_dir: str, watermark: str = S.LATEST_TRADE) -> DataFrame:
     """Trades streamed with a watermark, keeping the first trade seen per ticker and minute."""
     root = fresh_dir(spark, "minute-dedup")
     out = os.path.join(root, "out")
@@ -174,7 +174,7 @@ def stream_minute_dedup(spark: SparkSession, data_dir: str, watermark: str = "10
     return spark.read.parquet(out)
 
 
-def stream_tick_per_minute(spark: SparkSession, data_dir: str, watermark: str = "10 minutes") -> DataFrame:
+def stream_tick_per_minute(spark: SparkSession, data_dir: str, watermark: str = S.LATEST_TRADE) -> DataFrame:
     """Trades thinned by one-minute event-time windows, emitted as the watermark passes."""
     root = fresh_dir(spark, "tick-windows")
     out = os.path.join(root, "out")
@@ -243,7 +243,7 @@ WITH thinned AS (
   SELECT *, CAST(trade_date AS TIMESTAMP) + to_seconds((total_minutes + 555) * 60) - INTERVAL 7 HOUR AS minute_start
   FROM ({ticks_sql.TICK_PER_MINUTE_SQL})
 ), watermark AS (
-  SELECT max(CAST(trade_date AS TIMESTAMP) + to_seconds({TICK_SECONDS}) - INTERVAL 7 HOUR) - INTERVAL 10 MINUTE AS w
+  SELECT max(CAST(trade_date AS TIMESTAMP) + to_seconds({TICK_SECONDS}) - INTERVAL 7 HOUR) - INTERVAL 7 HOUR AS w
   FROM ticks WHERE {TICK_TIME_OK}
 )
 SELECT ticker, minute_start, trade_date, seq, time, orderType, investorType, volume, averagePrice, orderCount,

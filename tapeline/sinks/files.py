@@ -30,7 +30,8 @@ def write_by_trade_date(bars: DataFrame, target: str, fmt: str = "parquet") -> N
 
     Readers that filter on a date range then list and read only those days.
     Rows whose time does not parse go to the null partition. Rows are
-    clustered by day before writing so each task writes few files.
+    clustered by day before writing so each task writes few files; a large day
+    is split over several tasks.
     """
     dated = with_trade_date(bars.select(*BAR_FIELDS))
-    dated.repartition("trade_date").write.mode("errorifexists").partitionBy("trade_date").format(fmt).save(target)
+    dated.hint("rebalance", "trade_date").write.mode("errorifexists").partitionBy("trade_date").format(fmt).save(target)

@@ -8,9 +8,8 @@ named topic; any file format writes broker-shaped records (``key``,
 
 from __future__ import annotations
 
-import time
-
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.schemas import MESSAGE
@@ -31,12 +30,14 @@ def publish(
     target: str | None = None,
     fmt: str = "kafka",
     bootstrap_servers: str | None = None,
+    batch_id: int | None = None,
     **options,
 ) -> None:
     """Send each ``(key, value)`` row as one message on ``topic``.
 
     For Kafka, ``bootstrap_servers`` names the brokers; for a file format,
-    ``target`` is the folder standing in for the topic (appended to).
+    ``target`` is the folder standing in for the topic (appended to). A
+    micro-batch passes its ``batch_id``, so that a retry repeats its coordinates.
     """
     records = as_records(messages, topic)
     if fmt == "kafka":
@@ -52,23 +53,35 @@ def publish(
         return
     if not target:
         raise ValueError("target folder is required for a file-backed topic")
-    file_records(records).write.mode("append").format(fmt).options(**options).save(target)
+    file_records(records, target, fmt, batch_id).write.mode("append").format(fmt).options(**options).save(target)
+
+
+def _next_offset(spark: SparkSession, target: str, fmt: str) -> int:
+    """The offset after the highest one published to partition 0 so far."""
+    try:
+        stored = spark.read.format(fmt).schema(MESSAGE).load(target)
+    except AnalysisException as exc:  # nothing was published yet
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return 0
+        raise
+    highest = stored.where("partition = 0").agg(F.max("offset")).first()[0]
+    return 0 if highest is None else highest + 1
 
 
-def file_records(records: DataFrame) -> DataFrame:
+def file_records(records: DataFrame, target: str, fmt: str, batch_id: int | None = None) -> DataFrame:
     """Broker coordinates for records written to a file-backed topic.
 
-    Like a broker, the writer assigns each record a unique (partition,
-    offset): every publish call gets its own partition number (from the
-    clock, in seconds) and offsets unique within it.
+    Like a broker, the writer gives each record a unique (partition, offset):
+    separate calls go on from the highest stored offset of partition 0, and a
+    micro-batch has the partition after its id to itself.
     """
-    call = int(time.time()) % (2**31)
+    start = _next_offset(records.sparkSession, target, fmt) if batch_id is None else 0
     return records.select(
         "key",
         "value",
         "topic",
-        F.lit(call).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        F.lit(0 if batch_id is None else batch_id + 1).cast("int").alias("partition"),
+        (F.monotonically_increasing_id() + F.lit(start)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

@@ -41,8 +41,6 @@ from tapeline.sinks.index import write_index
 from tapeline.session import shuffle_partitions
 from tapeline.sinks.topic import publish
 
-ARRIVAL = "_arrival"
-
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -54,21 +52,14 @@ def _start(writer, trigger: dict | None, spark, state_partitions: int | None) ->
         return _trigger(writer, trigger).start()
 
 
-def drop_redelivered(messages: DataFrame, within: str | None = "1 hour") -> DataFrame:
-    """Drop records whose coordinates were already seen within ``within`` of arrival.
+def drop_redelivered(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Each (topic, partition, offset) once, however late a copy arrives.
 
-    A direct Kafka source delivers each (partition, offset) once per query,
-    so ``within=None`` skips the guard (and its state) there; captured or
-    mirrored topics, which can repeat records, keep it on.
+    The state keeps one small key per message for the life of the checkpoint. A
+    direct Kafka source delivers every offset once per query, so ``dedupe=False``
+    saves the state there; captured or mirrored topics can repeat records.
     """
-    if within is None:
-        return messages
-    return (
-        messages.withColumn(ARRIVAL, F.current_timestamp())
-        .withWatermark(ARRIVAL, within)
-        .dropDuplicatesWithinWatermark(MESSAGE_ID)
-        .drop(ARRIVAL)
-    )
+    return messages.dropDuplicates(MESSAGE_ID) if dedupe else messages
 
 
 def bar_records(messages: DataFrame) -> DataFrame:
@@ -97,7 +88,7 @@ def start_bar_ingest(
     fmt: str = "json",
     partition_by_date: bool = False,
     trigger: dict | None = None,
-    dedupe_within: str | None = "1 hour",
+    dedupe: bool = True,
     state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the bar ingest: flat bars appended to the archive, rejects to a quarantine.
@@ -108,7 +99,7 @@ def start_bar_ingest(
     ``partition_by_date=True`` writes the columnar archive partitioned by
     trading day.
     """
-    unique = drop_redelivered(messages, dedupe_within)
+    unique = drop_redelivered(messages, dedupe)
     bars = bar_records(unique)
     if not partition_by_date:
         bars = bars.drop("trade_date")
@@ -207,11 +198,11 @@ def start_tick_flat_ingest(
     checkpoint: str,
     fmt: str = "parquet",
     trigger: dict | None = None,
-    dedupe_within: str | None = "1 hour",
+    dedupe: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append one row per trade element to a table, for later batch work."""
-    flat = G.decode_ticks_flat(drop_redelivered(messages, dedupe_within))
+    flat = G.decode_ticks_flat(drop_redelivered(messages, dedupe))
     writer = (
         flat.writeStream.outputMode("append")
         .format(fmt)
@@ -226,7 +217,7 @@ def start_bar_metrics(
     publish_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None = None,
-    dedupe_within: str | None = "1 hour",
+    dedupe: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep per-ticker metrics current as bar messages arrive.
@@ -238,7 +229,7 @@ def start_bar_metrics(
     ``upsert_metric_documents``. The state holds one row per group, so it is
     bounded by the number of listed tickers, not by the stream.
     """
-    bars = bar_records(drop_redelivered(messages, dedupe_within)).withColumn(M.TS, bar_time("time"))
+    bars = bar_records(drop_redelivered(messages, dedupe)).withColumn(M.TS, bar_time("time"))
     state = M.metric_state(M.non_null_keys(bars))
     metrics = M.finish_state(state)
     writer = metrics.writeStream.outputMode("update").foreachBatch(publish_batch).option(
@@ -254,6 +245,10 @@ def upsert_metric_documents(
     write_index(batch, index_target, mode="append", id_columns=M.METRIC_KEYS, fmt=index_format, **index_options)
 
 
+#: How long after it happened a trade may reach the store; later ones are dropped.
+LATEST_TRADE = "7 hours"
+
+
 def trade_events(ticks: DataFrame) -> DataFrame:
     """Trades with valid times, with their local time and UTC event instant (``event_ts``)."""
     valid = ticks.where(tick_time_valid("time")).withColumn("_secs", clock_seconds("time"))
@@ -261,7 +256,7 @@ def trade_events(ticks: DataFrame) -> DataFrame:
     return valid.withColumn("event_time", local).withColumn("event_ts", exchange_instant("event_time"))
 
 
-def minute_dedup(ticks: DataFrame, watermark: str = "10 minutes") -> DataFrame:
+def minute_dedup(ticks: DataFrame, watermark: str = LATEST_TRADE) -> DataFrame:
     """Drop trades whose (ticker, minute) was already seen, across micro-batches.
 
     State per (ticker, minute) is dropped once the event-time watermark
@@ -271,10 +266,11 @@ def minute_dedup(ticks: DataFrame, watermark: str = "10 minutes") -> DataFrame:
     return events.withWatermark("minute_ts", watermark).dropDuplicates(["ticker", "minute_ts"])
 
 
-def tick_per_minute_windows(ticks: DataFrame, watermark: str = "10 minutes") -> DataFrame:
+def tick_per_minute_windows(ticks: DataFrame, watermark: str = LATEST_TRADE) -> DataFrame:
     """One-minute event-time windows per ticker keeping the latest trade (ties by largest seq).
 
-    In append mode a window is emitted once the watermark passes its end.
+    In append mode a window is emitted once the watermark passes its end, so the
+    last seven hours wait for newer trades.
     """
     events = trade_events(ticks)
     trade = F.struct("seq", "trade_date", "time", "orderType", "investorType", "volume", "averagePrice",
@@ -336,7 +332,7 @@ def start_live_tick_feed(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         page = K.latest_page(batch.where(F.col("ticker") == F.lit(ticker)), page_size)
         messages = K.encode_tick_messages(K.tick_per_minute(page)).select("key", "value")
-        publish(messages, topic, target=topic_target, fmt=topic_format, **publish_options)
+        publish(messages, topic, target=topic_target, fmt=topic_format, batch_id=batch_id, **publish_options)
 
     writer = ticks.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

@@ -101,7 +101,7 @@ def test_live_metrics_upsert_changed_groups_across_runs(spark, sf001):
 
 def test_redelivery_guard_can_be_skipped(spark, sf001):
     messages = file_messages(spark, os.path.join(sf001, "bar_messages.parquet"))
-    assert S.drop_redelivered(messages, None) is messages
+    assert S.drop_redelivered(messages, dedupe=False) is messages
     assert S.drop_redelivered(messages).isStreaming
 
 

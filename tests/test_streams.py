@@ -64,7 +64,7 @@ def test_windowed_thinning_matches_batch_thinning(spark, sf001):
 
     got = streams.stream_tick_per_minute(spark, sf001)
     ticks = Tables(spark, sf001).ticks()
-    watermark = trade_events(ticks).agg(F.max("event_ts")).first()[0] - dt.timedelta(minutes=10)
+    watermark = trade_events(ticks).agg(F.max("event_ts")).first()[0] - dt.timedelta(hours=7)
     minute_end = F.date_trunc("minute", exchange_instant(trade_local_time("trade_date", "time"))) + F.expr(
         "INTERVAL 1 MINUTE"
     )
