@@ -30,7 +30,7 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 #: Strings that may be private: long tokens of letters and digits, and digit groups of seven digits or more.
 TOKEN = r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{16,}+"
-NUMBER = r"(?<![0-9])[0-9](?:[\x20().-]{0,2}[0-9]){6,}+"
+NUMBER = r"(?<![A-Za-z0-9])[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])"
 
 KINDS = ("email", "ip", "card", "phone", "secret", "number")
 

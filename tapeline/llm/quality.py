@@ -104,6 +104,8 @@ def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> Data
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         _repeated_words(F.col("windows")).cast("bigint").alias("n_repeat_words"),
         F.size(F.filter("w", lambda x: F.lower(x).isin(STOP_WORDS))).cast("bigint").alias("n_stop_words"),
+        # Filters on the measures would move below this step and compute them anew for each use; a row number stops them.
+        F.monotonically_increasing_id().alias("row"),
     )
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
     ratios = [
@@ -112,7 +114,7 @@ def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> Data
         share("n_stop_words", "n_words").alias("stop_word_share"),
         share("n_dup_lines", "n_lines").alias("repeated_line_share"),
     ]
-    return counted.select(*held, F.struct(*counted.columns[1:], *ratios).alias(into))
+    return counted.select(*held, F.when(F.col("row") >= 0, F.struct(*counted.columns[1:-1], *ratios)).alias(into))
 
 
 def passes(rules: tuple[Rule, ...], measures: str = "measures") -> Column:
@@ -150,6 +152,4 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = PROSE_RULES, text: str
     """Only the documents that pass, with the input's columns."""
     measured = measure(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                                    F.col(f"`{text}`").alias("text")))
-    # A filter would move below the measures and compute them anew for each rule; a row number in between holds it.
-    measured = measured.withColumn("row", F.monotonically_increasing_id())
-    return measured.where((F.col("row") >= 0) & ~fails_base() & passes(rules)).select("doc.*")
+    return measured.where(~fails_base() & passes(rules)).select("doc.*")

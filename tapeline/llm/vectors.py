@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeline.llm.graphs import stored
+
 #: Vectors in a shard and queries in a block, about, and vectors in a leaf at most.
 SHARD_ROWS = 20_000
 QUERY_ROWS = 5_000
@@ -78,7 +80,7 @@ def _answers(points: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFram
     rows = []
     if len(points) and len(queries):
         tree = build(points["vec_id"].to_numpy(), np.stack(points["vector"]).astype(np.int64))
-        for query_id, vector, least in zip(queries["query_id"], queries["vector"], queries["least"]):
+        for query_id, vector, least in zip(queries["query_id"], queries["query"], queries["least"]):
             found = search(tree, query_id, np.asarray(vector, np.int64), k, -np.inf if pd.isna(least) else least)
             rows += [(query_id, -negative, score) for score, negative in found]
     return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
@@ -94,7 +96,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     whole = vectors.where("vec_id is not null and vector is not null")
     shards = max(1, -(-whole.count() // SHARD_ROWS))
     points = whole.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"))
-    queries = points.where(is_query).select(F.col("vec_id").alias("query_id"), "vector", F.col("shard").alias("home"))
+    queries = points.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("shard").alias("home"))
     blocks = max(1, -(-queries.count() // QUERY_ROWS))
 
     def run(asked: DataFrame) -> DataFrame:
@@ -104,10 +106,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         pairs = spread.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
         return pairs.applyInPandas(lambda p, q: _answers(p, q, k), RESULT)
 
-    first = run(queries.select("query_id", "vector", F.col("home").alias("shard"), F.lit(None).cast("double").alias("least")))
+    asked = queries.select("query_id", "query", F.col("home").alias("shard"), F.lit(None).cast("double").alias("least"))
+    first = stored(run(asked), "home-results")
     if shards > 1:
         kth = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("least"))
         others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != F.col("home")))
-        first = first.union(run(queries.join(kth, "query_id", "left").select("query_id", "vector", others.alias("shard"), "least")))
+        first = first.union(run(queries.join(kth, "query_id", "left").select("query_id", "query", others.alias("shard"), "least")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return first.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
