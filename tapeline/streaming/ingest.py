@@ -10,9 +10,8 @@ Sinks are chosen for exactly-once output:
   record coordinates, so a replayed batch overwrites its own documents.
 
 A captured topic may deliver one record twice. ``drop_redelivered`` removes
-copies seen within a bounded window of arrival time; its state is evicted by
-a watermark on arrival, so it never grows with the stream's history and never
-drops a record for being old.
+copies however late they arrive, so its state keeps one small key per message
+for the life of the checkpoint; the RocksDB state store suits large topics.
 """
 
 from __future__ import annotations
