@@ -7,7 +7,8 @@ but keep their place, so a record's position is its place in the array.
 Fields match by exact name; an integer field takes only a JSON integer within
 64 bits, a string field takes a number as its text (an integer exactly as
 written; a fraction or exponent as Java writes that double, e.g. ``1.0E300``).
-Text after a complete JSON value is ignored, as Spark's parser does.
+Spark's parser stops after one complete value, so a payload is parsed as the
+first of two elements, the second being null: text after it breaks that pair.
 """
 
 from __future__ import annotations
@@ -44,6 +45,15 @@ def payload_text(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def _paired(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(",null]"))
+
+
+def _first_of_pair(values: Column) -> Column:
+    """The first element of an array of two; else null. The array is computed once."""
+    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+
+
 def decode_records(text: Column | str, record: T.StructType) -> Column:
     """``array<record>`` of a payload's elements, or null when it does not decode.
 
@@ -53,19 +63,19 @@ def decode_records(text: Column | str, record: T.StructType) -> Column:
     as a variant and decoding the objects one by one.
     """
     text = _col(text)
-    direct = F.from_json(text, T.ArrayType(record), JSON_READ_OPTIONS)
+    single = text.rlike(r"^[ \t\r\n]*\{")
+    parse = lambda kind: _first_of_pair(F.from_json(_paired(text), T.ArrayType(kind), JSON_READ_OPTIONS))
+    elements = lambda kind: parse(T.ArrayType(kind))
+    one = F.transform(F.array(parse(record)), lambda found: F.when(found.isNotNull(), F.array(found)))[0]
     # Element texts keep numbers as the parser read them (123.0 stays a
     # fraction); the variant view tells objects from strings that merely
     # look like one.
-    texts = F.from_json(text, T.ArrayType(T.StringType()), JSON_READ_OPTIONS)
-    kinds = F.transform(
-        F.from_json(text, T.ArrayType(T.VariantType()), JSON_READ_OPTIONS), lambda e: F.schema_of_variant(e)
-    )
+    kinds = F.transform(elements(T.VariantType()), lambda e: F.schema_of_variant(e))
     per_element = F.transform(
-        texts,
+        elements(T.StringType()),
         lambda t, i: F.when(kinds[i].startswith("OBJECT"), F.from_json(t, record, JSON_READ_OPTIONS)),
     )
-    return F.coalesce(direct, per_element)
+    return F.when(single, one).otherwise(F.coalesce(elements(record), per_element))
 
 
 def records_only(records: Column) -> Column:
@@ -79,8 +89,8 @@ def unwrap_json_string(text: Column | str) -> Column:
     This recovers double-encoded payloads, where a producer serialised an
     already serialised array.
     """
-    parsed = F.try_parse_json(_col(text))
-    return F.when(F.schema_of_variant(parsed) == "STRING", F.variant_get(parsed, "$", "string"))
+    value = _first_of_pair(F.try_variant_get(F.try_parse_json(_paired(_col(text))), "$", "array<variant>"))
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
 def strict_int(text: Column) -> Column:

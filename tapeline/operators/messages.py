@@ -17,7 +17,7 @@ from tapeline.functions.payloads import (
     tick_record,
     unwrap_json_string,
 )
-from tapeline.functions.times import normalise_tick_time, session_minute
+from tapeline.functions.times import normalise_bar_time, normalise_tick_time, session_minute
 from tapeline.schemas import BAR, BAR_FIELDS, MESSAGE_ID, TICK_RECORD, TICK_WIRE
 
 TICK_FIELDS = [f.name for f in TICK_RECORD.fields]
@@ -49,6 +49,25 @@ def decode_bars(messages: DataFrame) -> DataFrame:
     return _explode_records(decoded, "_records", BAR_FIELDS)
 
 
+def published_bars(messages: DataFrame) -> DataFrame:
+    """Decoded bars with ``published``, which orders them: message time, partition, offset and place in the array."""
+    place = ["timestamp", "partition", "offset"]
+    found = messages.select(*place, F.posexplode_outer(decode_records(payload_text("value"), BAR)).alias("place", "bar"))
+    bars = found.where(F.col("bar").isNotNull()).select("bar.*", F.struct(*place, "place").alias("published"))
+    return bars.withColumn("time", normalise_bar_time("time"))
+
+
+def newest_bars(bars: DataFrame) -> DataFrame:
+    """One bar per ticker and time: of those from ``published_bars``, the one published last, nulls included.
+
+    Copies of a message rank alike and give the same bar, so they need no
+    separate removal.
+    """
+    keyed = bars.where(F.col("ticker").isNotNull() & F.col("time").isNotNull())
+    newest = F.max_by(F.struct(*[f for f in BAR_FIELDS if f not in ("ticker", "time")]), "published")
+    return keyed.groupBy("ticker", "time").agg(newest.alias("bar")).select("time", "ticker", "bar.*").select(*BAR_FIELDS)
+
+
 def bar_rejects(messages: DataFrame) -> DataFrame:
     """Records whose payload does not decode at all, with key and value as text.
 

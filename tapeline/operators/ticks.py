@@ -21,6 +21,7 @@ from tapeline.functions.times import (
     tick_time_valid,
     week_monday,
 )
+from tapeline.operators.joins import join_dimension
 
 TICK_OUTPUT = [
     "ticker",
@@ -208,3 +209,51 @@ def latest_page(ticks: DataFrame, page_size: int) -> DataFrame:
     w = Window.partitionBy("ticker").orderBy(F.col("trade_date").desc(), F.col("_secs").desc(), F.col("seq").desc())
     top = valid_trades(ticks).withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= page_size)
     return top.drop("_rank", "_secs").distinct()
+
+
+def _last_price(priced: Column) -> Column:
+    """Aggregate: the price of the latest trade (by time, then ``seq``) with a valid time among the ``priced`` ones."""
+    return F.max_by("averagePrice", F.when(tick_time_valid("time") & priced, F.struct(clock_seconds("time"), "seq")))
+
+
+def daily_summary(ticks: DataFrame) -> DataFrame:
+    """Closing price, change from the last day with one, volume, value and average price per ticker and day.
+
+    Copies of a trade count once. Trades without a valid time count towards
+    everything but the price.
+    """
+    trades = ticks.select("seq", "ticker", "trade_date", "time", "volume", "averagePrice").distinct()
+    value = F.col("averagePrice") * F.col("volume")
+    days = trades.groupBy("ticker", "trade_date").agg(
+        _last_price(F.col("averagePrice").isNotNull()).alias("last_price"),
+        F.count(F.lit(1)).alias("trades"),
+        F.sum("volume").alias("volume"),
+        F.sum(value).alias("traded_value"),
+        F.sum(F.when(value.isNotNull(), F.col("volume"))).alias("_valued"),
+    )
+    earlier = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("previous_price", F.last("last_price", ignorenulls=True).over(earlier))
+    change = F.try_divide(F.col("last_price") - F.col("previous_price"), F.col("previous_price")) * 100
+    return days.select(
+        "ticker", "trade_date", "last_price", "previous_price", change.alias("change_percent"), "trades", "volume",
+        "traded_value", F.try_divide("traded_value", "_valued").alias("average_price"),
+    )
+
+
+def return_correlation(ticks: DataFrame, members: DataFrame) -> DataFrame:
+    """Pearson correlation of daily returns for each two ``members`` with two common days or more.
+
+    Trades shrink to one price per member and day before members are paired,
+    so the pairing grows with the index and its days, not with trading.
+    Correlation is null where either member's returns are all equal.
+    """
+    traded = ticks.where(tick_time_valid("time") & (F.col("averagePrice") > 0))
+    prices = join_dimension(traded, members.select("ticker").distinct(), on="ticker", how="left_semi")
+    prices = prices.groupBy("ticker", "trade_date").agg(_last_price(F.lit(True)).alias("price"))
+    before = F.lag("price").over(Window.partitionBy("ticker").orderBy("trade_date"))
+    returns = prices.withColumn("change", F.col("price") / before - 1).where(F.col("change").isNotNull())
+    one, other = (returns.select("trade_date", F.col("ticker").alias(f"ticker_{x}"), F.col("change").alias(x)) for x in "ab")
+    pairs = one.join(other, "trade_date").where("ticker_a < ticker_b").groupBy("ticker_a", "ticker_b")
+    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    together = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return pairs.agg(F.count(F.lit(1)).alias("days"), F.when(varies, together).alias("correlation")).where("days >= 2")

@@ -10,6 +10,8 @@ than every payload.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ from tapeline.plans.sql import (
     decoded_records_sql,
     json_field,
 )
-from tapeline.sources.tables import Tables
+from tapeline.session import fresh_dir
+from tapeline.sources.tables import Tables, read_bar_archive
 
 
 def decode_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +42,21 @@ def bar_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.bar_rejects(Tables(spark, data_dir).bar_messages()).distinct()
 
 
+def bar_archive_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the bar archive from the topic, so that weeks sent again no longer count twice.
+
+    Writes ``archive`` (one bar per ticker and minute), ``undecodable`` (messages)
+    and ``unusable`` (bars without ticker or time) to a new folder; returns the archive.
+    """
+    root = fresh_dir(spark, "bar-rebuild")
+    messages = Tables(spark, data_dir).bar_messages()
+    bars = G.published_bars(messages)
+    G.bar_rejects(messages).distinct().write.parquet(os.path.join(root, "undecodable"))
+    bars.where("ticker is null or time is null").distinct().write.parquet(os.path.join(root, "unusable"))
+    G.newest_bars(bars).write.parquet(os.path.join(root, "archive"))
+    return read_bar_archive(spark, os.path.join(root, "archive"))
+
+
 def unwrap_double_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars recovered from double-encoded bar payloads."""
     return G.unwrap_double_encoded(Tables(spark, data_dir).bar_messages()).distinct()
@@ -154,3 +172,12 @@ FROM (SELECT strftime(ts, '%Y-%m-%d %H:%M:%S') AS time, open, high, low, close,
       FROM (SELECT *, {BAR_TS} AS ts FROM bar_archive) WHERE ticker IS NOT NULL AND ts IS NOT NULL)
 GROUP BY ticker, trade_date
 """
+BAR_ARCHIVE_REBUILD_SQL = f"""
+SELECT strftime(ts, '%Y-%m-%d %H:%M:%S') AS time, open, high, low, close, volume, ticker, companyType
+FROM (SELECT *, {BAR_TS} AS ts FROM ({decoded_records_sql("bar_messages", BAR_JSON_FIELDS)}))
+JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS published FROM bar_messages)
+  USING (topic, "partition", "offset")
+WHERE ticker IS NOT NULL AND ts IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY ticker, ts ORDER BY published DESC, "partition" DESC, "offset" DESC, position DESC) = 1
+"""

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapeline.operators import messages as G
 from tapeline.plans import ticks as ticks_sql
 from tapeline.schemas import BAR, BAR_FIELDS, TICK
 from tapeline.plans.sql import (
@@ -32,17 +31,25 @@ from tapeline.plans.sql import (
 from tapeline.session import default_parallelism, fresh_dir
 from tapeline.sinks.index import read_folder_index
 from tapeline.sources.streams import file_messages, file_table_stream
-from tapeline.sources.tables import Tables, read_bar_archive, table_path
+from tapeline.sources.tables import read_bar_archive, table_path
 from tapeline.streaming import ingest as S
 
 
 def run_bar_ingest(
-    spark: SparkSession, source: str, root: str, fmt: str = "json", partition_by_date: bool = False
+    spark: SparkSession,
+    source: str,
+    root: str,
+    fmt: str = "json",
+    partition_by_date: bool = False,
+    max_files_per_trigger: int | None = None,
 ) -> str:
-    """Drain the bar topic at ``source`` into ``<root>/archive``; return the archive path."""
+    """Drain the bar topic at ``source`` into ``<root>/archive``; return the archive path.
+
+    ``max_files_per_trigger`` splits a large backlog into several micro-batches.
+    """
     archive = os.path.join(root, "archive")
     queries = S.start_bar_ingest(
-        file_messages(spark, source),
+        file_messages(spark, source, max_files_per_trigger=max_files_per_trigger),
         archive,
         os.path.join(root, "checkpoints"),
         quarantine_path=os.path.join(root, "quarantine"),
@@ -69,11 +76,16 @@ def bar_ingest_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(archive).select(*BAR_FIELDS, "trade_date")
 
 
-def run_tick_fanout(spark: SparkSession, source: str, root: str, console_rows: int = 20) -> str:
+def run_tick_fanout(
+    spark: SparkSession, source: str, root: str, console_rows: int = 20, max_files_per_trigger: int | None = None
+) -> str:
     """Drain the tick topic at ``source`` to the console and an index; return the index path."""
     index = os.path.join(root, "index")
     query = S.start_tick_fanout(
-        file_messages(spark, source), index, os.path.join(root, "checkpoint"), console_rows=console_rows
+        file_messages(spark, source, max_files_per_trigger=max_files_per_trigger),
+        index,
+        os.path.join(root, "checkpoint"),
+        console_rows=console_rows,
     )
     S.await_all([query])
     return index
@@ -87,11 +99,15 @@ def tick_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tick_console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print each micro-batch of decoded tick messages; return the decoded messages."""
+    """Print each micro-batch of decoded tick messages; return how many messages each of the latest ones held.
+
+    Spark keeps the progress of the latest ``spark.sql.streaming.numRecentProgressUpdates`` micro-batches.
+    """
     checkpoint = fresh_dir(spark, "tick-console")
     query = S.start_tick_console(file_messages(spark, table_path(data_dir, "tick_messages")), checkpoint)
     S.await_all([query])
-    return G.decode_ticks_nested_rows(G.distinct_records(Tables(spark, data_dir).tick_messages()))
+    batches = [(p.batchId, p.numInputRows) for p in query.recentProgress if p.numInputRows]
+    return spark.createDataFrame(batches, "batch_id bigint, messages bigint")
 
 
 def tick_ingest_flat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +145,9 @@ def stream_bar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def dual_stream_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bar ingest and the tick fan-out together in one session; report what each stored.
 
-    Both queries drain their topic and stop by themselves here; run
-    continuously, the same queries go to ``run_until_any_stops``.
+    Both queries drain their topic and stop by themselves here, and a failure
+    of either ends both. Run continuously, the same queries go to
+    ``run_until_any_stops``.
     """
     root = fresh_dir(spark, "dual-stream")
     bar_root = os.path.join(root, "bars")
@@ -149,7 +166,6 @@ def dual_stream_session(spark: SparkSession, data_dir: str) -> DataFrame:
             file_messages(spark, table_path(data_dir, "tick_messages")),
             index,
             os.path.join(tick_root, "checkpoint"),
-            console_rows=0,
         )
     )
     S.await_all(queries)

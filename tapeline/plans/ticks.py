@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.operators import ticks as K
+from tapeline.operators.bars import index_members
 from tapeline.session import fresh_dir
 from tapeline.sinks.topic import publish, read_published
 from tapeline.plans.sql import (
@@ -55,6 +56,19 @@ def late_tick_report(spark: SparkSession, data_dir: str, allowed_delay_seconds:
     return K.late_trades(Tables(spark, data_dir).ticks(), allowed_delay_seconds)
 
 
+def daily_market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing price, change, volume, traded value and average price per ticker and day."""
+    return K.daily_summary(Tables(spark, data_dir).ticks())
+
+
+def universe_return_correlation(
+    spark: SparkSession, data_dir: str, index_code: str = "LEAD", on_date: str = "2026-04-24"
+) -> DataFrame:
+    """How closely the daily returns of each two members of an index move together."""
+    t = Tables(spark, data_dir)
+    return K.return_correlation(t.ticks(), index_members(t.index_members(), index_code, on_date))
+
+
 def tick_time_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct trade time text with its ``HH:mm:ss`` form (null when invalid)."""
     return K.time_text_report(Tables(spark, data_dir).ticks()).select("raw", "normalised")
@@ -147,3 +161,38 @@ SELECT ticker AS key, trade_date,
        CAST(to_json(list({TICK_MESSAGE_ELEMENT} ORDER BY total_minutes DESC)) AS VARCHAR) AS value
 FROM ({TICK_PER_MINUTE_SQL}) GROUP BY ticker, trade_date
 """
+DAILY_MARKET_SUMMARY_SQL = f"""
+WITH trades AS (SELECT DISTINCT * FROM ticks), days AS (
+  SELECT ticker, trade_date, count(*) AS trades, CAST(sum(volume) AS BIGINT) AS volume,
+         sum(averagePrice * volume) AS traded_value,
+         sum(volume) FILTER (averagePrice IS NOT NULL) AS valued
+  FROM trades GROUP BY ticker, trade_date
+), closes AS (
+  SELECT ticker, trade_date, averagePrice AS last_price FROM trades WHERE {TICK_TIME_OK} AND averagePrice IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY {TICK_SECONDS} DESC, seq DESC) = 1
+), priced AS (
+  SELECT *, last_value(last_price IGNORE NULLS) OVER (
+    PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_price
+  FROM days LEFT JOIN closes USING (ticker, trade_date)
+)
+SELECT ticker, trade_date, last_price, previous_price,
+       (last_price - previous_price) / nullif(previous_price, 0) * 100 AS change_percent,
+       trades, volume, traded_value, traded_value / nullif(valued, 0) AS average_price
+FROM priced
+"""
+UNIVERSE_RETURN_CORRELATION_SQL = f"""
+WITH prices AS (
+  SELECT ticker, trade_date, averagePrice AS price FROM ticks
+  WHERE {TICK_TIME_OK} AND averagePrice > 0 AND ticker IN (
+    SELECT ticker FROM index_members WHERE index_code = 'LEAD' AND added_on <= DATE '2026-04-24'
+    AND (removed_on IS NULL OR removed_on > DATE '2026-04-24'))
+  QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY {TICK_SECONDS} DESC, seq DESC) = 1
+), returns AS (
+  SELECT ticker, trade_date, price / lag(price) OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS r FROM prices
+)
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS days,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
+FROM returns a JOIN returns b ON a.trade_date = b.trade_date AND a.ticker < b.ticker
+WHERE a.r IS NOT NULL AND b.r IS NOT NULL
+GROUP BY a.ticker, b.ticker HAVING count(*) >= 2
+"""

@@ -98,8 +98,7 @@ def start_bar_ingest(
     ``partition_by_date=True`` writes the columnar archive partitioned by
     trading day.
     """
-    unique = drop_redelivered(messages, dedupe)
-    bars = bar_records(unique)
+    bars = bar_records(drop_redelivered(messages, dedupe))
     if not partition_by_date:
         bars = bars.drop("trade_date")
     writer = (
@@ -115,7 +114,8 @@ def start_bar_ingest(
     spark = messages.sparkSession
     queries = [_start(writer, trigger, spark, state_partitions)]
     if quarantine_path:
-        rejects = bar_rejects(unique)
+        # Copies are looked for among the few rejects, so no payload is shuffled a second time.
+        rejects = drop_redelivered(bar_rejects(messages), dedupe)
         qwriter = (
             rejects.writeStream.outputMode("append")
             .format("parquet")
@@ -357,9 +357,21 @@ def run_until_any_stops(queries: list[StreamingQuery], poll_seconds: float = 1.0
             raise RuntimeError(str(q.exception()))
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query to stop; raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(str(q.exception()))
+def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
+    """Wait until every query has drained its input; if one fails, stop the others and raise its error.
+
+    A query that is done does not cut the others short.
+    """
+    try:
+        while True:
+            active = [q for q in queries if q.isActive]
+            for q in queries:
+                if q.exception() is not None:
+                    raise RuntimeError(str(q.exception()))
+            if not active:
+                return
+            active[0].awaitTermination(poll_seconds)
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()

@@ -5,8 +5,11 @@ import os
 import pytest
 from bruteforce import BAR_KINDS, TICK_KINDS, decode, distinct_messages, parse_strict, tick_time_ok
 from compare import normalised
+from pyspark.sql import functions as F
 
+from tapeline.functions.payloads import decode_records, unwrap_json_string
 from tapeline.plans import messages
+from tapeline.schemas import BAR
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1", "odd"])
@@ -91,3 +94,16 @@ def test_duplicate_and_time_reports_cover_both_topics(spark, data_dir):
     raw = messages.bar_time_normalise(spark, data_dir)
     assert raw.where("raw IS NULL").count() == 0
     assert raw.count() == raw.select("raw").distinct().count()
+
+
+def test_text_after_a_json_value_is_rejected(spark):
+    """Made-up payloads."""
+    good = ['[{"open":1}]', ' {"open":1}\n', '[{"open":1},5]']
+    bad = ['[{"open":1}] xyz', '{"open":1} x', '[{"open":1}],[{"open":2}]', '{"open":1},{"open":2}', '[{"open":1}]]',
+           '{"open":1}]', '[{"open":1}', '"a" b', ""]
+    texts = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    opens = F.transform(decode_records("text", BAR), lambda r: r["open"])
+    got = {r["text"]: r["opens"] for r in texts.select("text", opens.alias("opens")).collect()}
+    assert [got[t] for t in good] == [[1], [1], [1, None]]
+    assert all(got[t] is None for t in bad)
+    assert texts.where(unwrap_json_string("text").isNotNull()).count() == 0

@@ -44,6 +44,9 @@ JOBS = [
     (ticks, "session_minute"),
     (ticks, "previous_week"),
     (ticks, "current_monday"),
+    (ticks, "daily_market_summary"),
+    (ticks, "universe_return_correlation"),
+    (messages, "bar_archive_rebuild"),
     (messages, "duplicate_messages"),
     (messages, "decode_bars"),
     (messages, "decode_ticks_flat"),

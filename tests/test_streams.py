@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from compare import assert_same, normalised
 from pyspark.sql import functions as F
 
@@ -10,7 +11,9 @@ from tapeline.operators import metrics as M
 from tapeline.operators import ticks as K
 from tapeline.plans import messages, pipelines, streams
 from tapeline.schemas import BAR_FIELDS
-from tapeline.sources.tables import Tables
+from tapeline.session import fresh_dir
+from tapeline.sources.tables import Tables, read_bar_archive
+from tapeline.streaming import ingest as S
 
 
 def _batch_bars(spark, data_dir):
@@ -101,8 +104,33 @@ def test_end_to_end_weekly(spark, data_dir):
     assert_same(pipelines.end_to_end_weekly(spark, data_dir), data_dir, pipelines.END_TO_END_WEEKLY_SQL)
 
 
-def test_console_sink_runs(spark, sf001):
-    assert streams.tick_console_sink(spark, sf001).count() == messages.decode_ticks_nested(spark, sf001).count()
+def test_console_sink_prints_every_message(spark, sf001):
+    batches = streams.tick_console_sink(spark, sf001).collect()
+    assert sum(b.messages for b in batches) == Tables(spark, sf001).tick_messages().count() > 0
+
+
+def test_a_failing_sink_ends_both_streams(spark, sf001):
+    from tapeline.sources.streams import file_messages
+
+    def fail(batch, batch_id):
+        raise ValueError("no sink")
+
+    root = fresh_dir(spark, "test-failing")
+    source = lambda name: file_messages(spark, Tables(spark, sf001).path(name))
+    endless = source("bar_messages").writeStream.format("noop").option("checkpointLocation", f"{root}/a").start()
+    broken = source("tick_messages").writeStream.foreachBatch(fail).option("checkpointLocation", f"{root}/b").start()
+    with pytest.raises(Exception, match="no sink"):
+        S.await_all([endless, broken])
+    assert not endless.isActive and not broken.isActive
+
+
+def test_bar_ingest_in_several_batches_equals_one(spark, sf001):
+    root = fresh_dir(spark, "test-batches")
+    table = Tables(spark, sf001).bar_messages()
+    table.repartition(6).write.parquet(f"{root}/topic")
+    archive = streams.run_bar_ingest(spark, f"{root}/topic", root, max_files_per_trigger=2)
+    got = read_bar_archive(spark, archive, fmt="json").collect()
+    assert normalised(got) == normalised(streams.bar_ingest_stream(spark, sf001).collect())
 
 
 def test_ingest_quarantine_holds_exactly_the_rejects(spark, data_root):
