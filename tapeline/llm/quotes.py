@@ -2,13 +2,13 @@
 
 Lines that start with one or more > are quotations. Each quoted line is hashed
 in normalised form and looked up among the lines that earlier messages of the
-conversation wrote themselves; the message that most lines come from is the one
-replied to. Quotations are then dropped.
+conversation wrote themselves, the latest first; the message that most lines
+come from is the one replied to. Quotations are then dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.llm.graphs import components, stored
@@ -44,9 +44,10 @@ def link(messages: DataFrame) -> DataFrame:
     lines = rows.where("turn is not null").select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
     lines = stored(lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select(
         "conv_id", "turn", _level(F.col("line")).alias("level"), _hash(F.col("line")).alias("hash")).distinct(), "lines")
-    # One row for each different line of a conversation, so a frequent line finds one message and not all.
-    first = lines.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("origin"))
-    found = lines.where("level = 1").join(first, ["conv_id", "hash"]).where("origin < turn")
+    # A running maximum: a frequent line finds one message and not all, in one pass over its rows.
+    earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    found = lines.withColumn("origin", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+    found = found.where("level = 1 and origin is not null")
     votes = found.groupBy("conv_id", "turn", "origin").count()
     parents = stored(votes.groupBy("conv_id", "turn").agg(F.max(F.struct("count", "origin"))["origin"].alias("reply_to")), "replies")
     ends = parents.select(F.struct("conv_id", F.col("reply_to").alias("turn")).alias("a"), F.struct("conv_id", "turn").alias("b"))

@@ -111,6 +111,14 @@ def test_replies_follow_quotes(spark):
                      (1, 3): (None, 3, "Something else"), (1, None): (None, None, None), (2, 1): (None, 1, "who said that")}
 
 
+def test_frequent_lines_lead_to_their_latest_writer(spark):
+    """Made-up messages."""
+    texts = ["Lunch?", "Yes.", "And dinner?", "Yes.", "> Yes.\nGood.", "> Good.\nYes.", "> Yes.\nSee you."]
+    rows = [(1, turn, "a", text) for turn, text in enumerate(texts)]
+    got = quotes.link(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {r["turn"]: r["reply_to"] for r in got.collect()} == {0: None, 1: None, 2: None, 3: None, 4: 3, 5: 4, 6: 5}
+
+
 def test_vector_search(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SHARD_ROWS", 300)
     monkeypatch.setattr(vectors, "QUERY_ROWS", 7)
