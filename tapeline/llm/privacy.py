@@ -29,7 +29,10 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 #: Strings that may be private: long tokens of letters and digits, and digit groups of seven digits or more.
-TOKEN = r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{16,}+"
+#: A token has = only as padding at its end, so in name=value the name stands before the value.
+PART = "[A-Za-z0-9_/+-]"
+END = "(?![A-Za-z0-9_/+=-])"
+TOKEN = rf"(?<!{PART})(?:{PART}{{16,}}+(?:={{1,2}}{END})?|{PART}{{15}}={END}|{PART}{{14}}=={END})"
 NUMBER = r"(?<![A-Za-z0-9])[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])"
 
 KINDS = ("email", "ip", "card", "phone", "secret", "number")
@@ -53,7 +56,8 @@ def matches(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches in text order: start and end (code points), string, and what stands before.
 
     The text between matches gives their positions, so the text is scanned twice
-    where there is a match and once elsewhere.
+    where there is a match and once elsewhere. What stands before a match can
+    include the match before it, such as a long name in name=value.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
@@ -61,7 +65,7 @@ def matches(text: Column, pattern: str) -> Column:
         steps = F.transform(strings, lambda s, i: (F.length(F.get(gaps, i)) + F.length(s)).cast("bigint"))
         return bind(running_totals(steps), lambda ends: F.transform(strings, lambda s, i: F.struct(
             (F.get(ends, i) - F.length(s)).alias("start"), F.get(ends, i).alias("end"), s.alias("found"),
-            F.right(F.get(gaps, i), F.lit(CONTEXT)).alias("before"),
+            F.right(F.concat(F.coalesce(F.get(strings, i - 1), F.lit("")), F.get(gaps, i)), F.lit(CONTEXT)).alias("before"),
         )))
 
     spans = bind(F.split(text, pattern), lambda gaps: bind(found, lambda strings: placed(gaps, strings)))
@@ -98,7 +102,7 @@ def _votes(s: Column, kind: str) -> Column:
     announced = before.rlike(ANNOUNCED)
     assigned = before.rlike(r"[=:]\s*[\"']?$")
     if kind == "secret":
-        shape = say(found.rlike("^(?:[0-9a-fA-F]{32,}|(?:sk|pk|ghp|AKIA|xox[a-z])[-_A-Za-z0-9]+)$"), found.rlike("[-_/=]"))
+        shape = say(found.rlike("^(?:[0-9a-fA-F]{32,}|(?:sk|pk|ghp|AKIA|xox[a-z])[-_A-Za-z0-9]+)$"), found.rlike("[-_/]"))
         switches = F.length(F.regexp_replace(found, "[a-zA-Z]+|[0-9]+|[^a-zA-Z0-9]+", "x"))
         mix = say(switches * 4 > F.length(found), switches < 4)
     else:

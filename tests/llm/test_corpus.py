@@ -90,6 +90,16 @@ def test_private_spans_and_redaction(spark, odd_docs):
     assert cleaned == ["mail [email] now", "nothing", None, 'token = "[secret]"']
 
 
+def test_credentials_written_as_name_and_value(spark):
+    """All credentials are made up for the test."""
+    value = "04deb19c7f3a5e6204deb19c7f3a5e6204deb19c"
+    forms = ["api_key={}", "PASSWORD={}", "see https://example.org/a?token={}&page=2", "production_service_api_key={}", 'token = "{}"']
+    texts = [form.format(value) for form in forms] + ["build-2024-release-notes/part-17 is out"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cleaned = [r["text"] for r in privacy.redact(docs, privacy.fit(docs)).orderBy("doc_id").collect()]
+    assert cleaned == [form.format("[secret]") for form in forms] + texts[len(forms):]
+
+
 def test_shards_are_even_and_stable(odd_docs):
     names = [f"s{i}" for i in range(10)]
     before, after = shards.fill(names), shards.fill(names[:-1])
