@@ -1,9 +1,12 @@
 """Conversations from messages that quote each other, as e-mail and forum exports hold them.
 
-Lines that start with one or more > are quotations. Each quoted line is hashed
-in normalised form and looked up among the lines that earlier messages of the
-conversation wrote themselves, the latest first; the message that most lines
-come from is the one replied to. Quotations are then dropped.
+Lines that start with one or more > are quotations. Each run of quoted text (a
+line, two neighbouring lines, all lines quoted at one level) is hashed in
+normalised form and looked up among the runs that earlier messages of the
+conversation wrote themselves, the latest first. Where a quoted line is not
+found, because it was wrapped anew or shortened, windows of a few words are
+looked up too, which line breaks don't change. The message that most quoted text
+comes from is the one replied to. Quotations are then dropped.
 """
 
 from __future__ import annotations
@@ -12,18 +15,60 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.llm.graphs import components, stored
+from tapeline.llm.text import bind
 
 QUOTED = r"^\s*>[>\s]*"
 
+#: A word, or one character of a script that is written without spaces and wrapped anywhere.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
+
+#: Words in a window.
+WINDOW = 5
+
 
 def _level(line: Column) -> Column:
     """How deeply a line is quoted: the number of > before its text."""
     return F.length(F.regexp_replace(F.regexp_extract(line, QUOTED, 0), r"\s", ""))
 
 
-def _hash(line: Column) -> Column:
-    """A line's hash without quotation marks, case and spacing."""
-    return F.xxhash64(F.lower(F.regexp_replace(F.regexp_replace(line, QUOTED, ""), r"\s+", "")))
+def _levels(text: Column) -> Column:
+    """The text's lines by level, without quotation marks and lines that have no letter or digit."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]"))
+    marked = F.transform(lines, lambda line: F.struct(
+        _level(line).alias("level"), F.lower(F.regexp_replace(line, QUOTED, "")).alias("line")))
+    return bind(marked, lambda every: F.transform(F.array_distinct(every["level"]), lambda level: F.struct(
+        level.alias("level"), F.filter(every, lambda x: x["level"] == level)["line"].alias("lines"))))
+
+
+def _hashed(runs: Column, line: bool) -> Column:
+    """Each different run's hash and length, and whether it is a single line."""
+    return F.transform(F.array_distinct(runs), lambda run: F.struct(
+        F.xxhash64(run).alias("hash"), F.length(run).cast("bigint").alias("length"), F.lit(line).alias("line")))
+
+
+def _line_runs(lines: Column) -> Column:
+    """Single lines, neighbouring pairs and the whole, without spacing."""
+    bare = F.transform(lines, lambda line: F.regexp_replace(line, r"\s+", ""))
+    pairs = lambda xs: F.transform(F.slice(xs, 2, F.size(xs)), lambda x, i: F.concat(F.get(xs, i), x))
+    return bind(bare, lambda xs: F.concat(
+        _hashed(xs, True), _hashed(F.concat(pairs(xs), F.array(F.array_join(xs, ""))), False)))
+
+
+def _word_runs(lines: Column) -> Column:
+    """Every window of neighbouring words, across line breaks."""
+    words = F.regexp_extract_all(F.array_join(lines, " "), F.lit(WORD), F.lit(0))
+    return bind(words, lambda ws: _hashed(F.transform(
+        F.slice(ws, WINDOW, F.size(ws)), lambda w, i: F.array_join(F.slice(ws, i + 1, WINDOW), " ")), False))
+
+
+def _origins(levels: DataFrame, runs: Column) -> DataFrame:
+    """Each quoted run with ``origin``, the latest earlier turn that wrote it, null if none did."""
+    rows = levels.select("conv_id", "turn", "level", F.explode(runs).alias("run")).select("conv_id", "turn", "level", "run.*")
+    # A running maximum: a frequent run finds one message and not all, in one pass over its rows.
+    earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    found = rows.withColumn("origin", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+    return stored(found.where("level > 0").drop("hash"), "origins")
 
 
 def without_quotes(text: Column) -> Column:
@@ -34,23 +79,29 @@ def without_quotes(text: Column) -> Column:
 def link(messages: DataFrame) -> DataFrame:
     """``messages`` (conv_id, turn, role, text) without quotations, with ``reply_to`` and ``thread``.
 
-    ``reply_to`` is the earlier turn that most lines quoted once come from (the
+    ``reply_to`` is the earlier turn that most text quoted once comes from (the
     later one of equals), null if there is none; ``thread`` is the turn that the
-    chain of replies starts with. Sorted by conversation, thread and turn, every
-    message follows the one it answers. Lines without a letter or digit link
-    nothing. Null texts stay null; messages with a null turn are kept unlinked.
+    chain of replies starts with. Long runs outweigh frequent short ones, since
+    each counts by the square of its length. A message whose answered message is
+    missing has no ``reply_to``, but joins the thread of what it quotes more
+    deeply. Sorted by conversation, thread and turn, every message follows the
+    one it answers. Lines without a letter or digit link nothing. Null texts stay
+    null; messages with a null turn are kept unlinked.
     """
     rows = messages.select("conv_id", "turn", "role", "text")
-    lines = rows.where("turn is not null").select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line"))
-    lines = stored(lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select(
-        "conv_id", "turn", _level(F.col("line")).alias("level"), _hash(F.col("line")).alias("hash")).distinct(), "lines")
-    # A running maximum: a frequent line finds one message and not all, in one pass over its rows.
-    earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
-    found = lines.withColumn("origin", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
-    found = found.where("level = 1 and origin is not null")
-    votes = found.groupBy("conv_id", "turn", "origin").count()
-    parents = stored(votes.groupBy("conv_id", "turn").agg(F.max(F.struct("count", "origin"))["origin"].alias("reply_to")), "replies")
-    ends = parents.select(F.struct("conv_id", F.col("reply_to").alias("turn")).alias("a"), F.struct("conv_id", "turn").alias("b"))
+    levels = rows.where("conv_id is not null and turn is not null").select(
+        "conv_id", "turn", F.explode(_levels(F.col("text"))).alias("at")).select("conv_id", "turn", "at.*")
+    by_line = _origins(levels, _line_runs(F.col("lines")))
+    changed = by_line.where("line and origin is null").select("conv_id", "turn", "level", F.lit(True).alias("changed")).distinct()
+    unclear = levels.join(changed.select("conv_id").distinct(), "conv_id", "left_semi")
+    unclear = unclear.join(changed, ["conv_id", "turn", "level"], "left").where("level = 0 or changed")
+    found = by_line.union(_origins(unclear, _word_runs(F.col("lines")))).where("origin is not null")
+    votes = found.groupBy("conv_id", "turn", "level", "origin").agg(F.sum(F.col("length").cast("double") ** 2).alias("votes"))
+    best = F.max(F.struct((-F.col("level")).alias("nearness"), "votes", "origin"))
+    nearest = stored(votes.groupBy("conv_id", "turn").agg(best.alias("best")).select(
+        "conv_id", "turn", F.col("best.origin").alias("origin"), (F.col("best.nearness") == -1).alias("direct")), "replies")
+    parents = nearest.where("direct").select("conv_id", "turn", F.col("origin").alias("reply_to"))
+    ends = nearest.select(F.struct("conv_id", F.col("origin").alias("turn")).alias("a"), F.struct("conv_id", "turn").alias("b"))
     threads = components(ends).select("id.conv_id", "id.turn", F.col("root.turn").alias("thread"))
     linked = rows.join(parents, ["conv_id", "turn"], "left").join(threads, ["conv_id", "turn"], "left")
     return linked.select("conv_id", "turn", "role", "reply_to", F.coalesce("thread", "turn").alias("thread"),

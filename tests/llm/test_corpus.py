@@ -129,6 +129,20 @@ def test_frequent_lines_lead_to_their_latest_writer(spark):
     assert {r["turn"]: r["reply_to"] for r in got.collect()} == {0: None, 1: None, 2: None, 3: None, 4: 3, 5: 4, 6: 5}
 
 
+def test_rewrapped_and_deeper_quotes_link(spark):
+    """Made-up messages; what turn 2 of the second conversation answers is missing."""
+    long = "Hello all,\nThe train to the coast leaves at nine and we should meet at the station a little before that"
+    wrapped = "> Hello all,\n> The train to the coast leaves at nine and we\n> should meet at the station\nFine."
+    rows = [(1, 0, "a", long), (1, 1, "b", "Hello all,\nI am late."), (1, 2, "c", wrapped),
+            (2, 0, "a", "Who has the key?"), (2, 2, "a", "> > Who has the key?\n> Ask Kim.\nKim has no key."),
+            (3, 0, "a", "One\nTwo"), (3, 1, "b", "One"), (3, 2, "b", "Two"), (3, 3, "c", "> One\n> Two\nThree"),
+            (4, 0, "a", "明日の朝九時に駅で会いましょう"), (4, 1, "b", "> 明日の朝九時に\n> 駅で会い\nはい")]
+    got = quotes.link(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    found = {(r["conv_id"], r["turn"]): (r["reply_to"], r["thread"]) for r in got.collect()}
+    assert found == {(1, 0): (None, 0), (1, 1): (None, 1), (1, 2): (0, 0), (2, 0): (None, 0), (2, 2): (None, 0),
+                     (3, 0): (None, 0), (3, 1): (None, 1), (3, 2): (None, 2), (3, 3): (0, 0), (4, 0): (None, 0), (4, 1): (0, 0)}
+
+
 def test_vector_search(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SHARD_ROWS", 300)
     monkeypatch.setattr(vectors, "QUERY_ROWS", 7)
