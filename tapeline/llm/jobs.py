@@ -1,15 +1,17 @@
 """Corpus jobs over stored tables: each takes (spark, data_dir) and returns its result.
 
-``data_dir`` holds ``documents``, ``labels``, ``embeddings`` and
+``data_dir`` holds ``documents``, ``labels``, ``embeddings``, ``benchmark`` and
 ``conversations`` as Parquet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm import fingerprints, mixing, pieces, privacy, quality, shards, tokens, toxicity, vectors
+from tapeline.llm import (
+    fingerprints, lexical, mixing, pieces, privacy, quality, shards, shingles, tokens, toxicity, vectors, whitening,
+)
 from tapeline.sources.tables import table_path
 
 
@@ -79,9 +81,34 @@ def sharded_documents(spark: SparkSession, data_dir: str, count: int = 32) -> Da
     return shards.place(_table(spark, data_dir, "documents"), [f"shard-{i:03d}" for i in range(count)])
 
 
+def _steps(vector: str, size: int) -> Column:
+    """Each component in whole steps of 1/size, rounded down."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * size))
+
+
+def _finite(vector: str) -> Column:
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector the five others with the highest inner product, in steps of 1/256."""
-    rows = _table(spark, data_dir, "embeddings")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return vectors.top_products(rows.where(finite).select("vec_id", steps.alias("vector")), F.col("vec_id") % 50 == 0)
+    rows = _table(spark, data_dir, "embeddings").where(_finite("embedding"))
+    return vectors.top_products(rows.select("vec_id", _steps("embedding", 256).alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """For each benchmark item the k documents that share most of its telling terms."""
+    return lexical.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the group of documents it shares nearly all five-word shingles with."""
+    return shingles.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """Per vector its whitened values along the k leading components, fitted on all vectors in steps of 1/1024."""
+    rows = _table(spark, data_dir, "embeddings").where(_finite("embedding"))
+    steps = F.transform(_steps("embedding", 1024), lambda x: x + 100_000)
+    white = whitening.whiten(rows.select("vec_id", steps.alias("vector")), k=k)
+    return white.withColumn("deviation", F.col("deviation").cast("bigint"))
