@@ -8,11 +8,16 @@ Fields match by exact name; an integer field takes only a JSON integer within
 64 bits, a string field takes a number as its text (an integer exactly as
 written; a fraction or exponent as Java writes that double, e.g. ``1.0E300``).
 Spark's parser stops after one complete value, so a payload is parsed as the
-first of two elements, the second being null: text after it breaks that pair.
+first of two elements. The second is a mark that no payload can contain: text
+after the payload's value parts the two or keeps the parser from the mark.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,13 +50,18 @@ def payload_text(value: Column | str) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def _paired(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(",null]"))
+#: Drawn anew by every process, so that data can't hold it.
+MARK = uuid.uuid4().hex
+
 
+def _alone(text: Column, mark, parse: Callable[[Column], Column], marked: Callable[[Column], Column]) -> Column:
+    """The parsed payload if nothing follows it, else null.
 
-def _first_of_pair(values: Column) -> Column:
-    """The first element of an array of two; else null. The array is computed once."""
-    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 2, found[0]))[0]
+    ``parse`` reads an array of two elements of one type; ``mark`` is the second
+    one, of that type and holding ``MARK``, and ``marked`` finds it there. The array is computed once.
+    """
+    pair = parse(F.concat(F.lit("["), text, F.lit(f",{json.dumps(mark)}]")))
+    return F.transform(F.array(pair), lambda found: F.when((F.size(found) == 2) & marked(found[1]), found[0]))[0]
 
 
 def decode_records(text: Column | str, record: T.StructType) -> Column:
@@ -64,18 +74,27 @@ def decode_records(text: Column | str, record: T.StructType) -> Column:
     """
     text = _col(text)
     single = text.rlike(r"^[ \t\r\n]*\{")
-    parse = lambda kind: _first_of_pair(F.from_json(_paired(text), T.ArrayType(kind), JSON_READ_OPTIONS))
-    elements = lambda kind: parse(T.ArrayType(kind))
-    one = F.transform(F.array(parse(record)), lambda found: F.when(found.isNotNull(), F.array(found)))[0]
+    name = next(f.name for f in record.fields if f.dataType == T.StringType())
+
+    def parse(kind: T.DataType, mark, marked: Callable[[Column], Column]) -> Column:
+        return _alone(text, mark, lambda pair: F.from_json(pair, T.ArrayType(kind), JSON_READ_OPTIONS), marked)
+
+    def elements(kind: T.DataType, mark, marked: Callable[[Column], Column]) -> Column:
+        return parse(T.ArrayType(kind), [mark], lambda found: marked(F.get(found, F.lit(0))))
+
+    in_record = {name: MARK}, lambda found: found[name] == MARK
+    single_record = parse(record, *in_record)
+    one = F.transform(F.array(single_record), lambda found: F.when(found.isNotNull(), F.array(found)))[0]
     # Element texts keep numbers as the parser read them (123.0 stays a
     # fraction); the variant view tells objects from strings that merely
     # look like one.
-    kinds = F.transform(elements(T.VariantType()), lambda e: F.schema_of_variant(e))
+    variants = elements(T.VariantType(), MARK, lambda found: F.try_variant_get(found, "$", "string") == MARK)
+    kinds = F.transform(variants, lambda e: F.schema_of_variant(e))
     per_element = F.transform(
-        elements(T.StringType()),
+        elements(T.StringType(), MARK, lambda found: found == MARK),
         lambda t, i: F.when(kinds[i].startswith("OBJECT"), F.from_json(t, record, JSON_READ_OPTIONS)),
     )
-    return F.when(single, one).otherwise(F.coalesce(elements(record), per_element))
+    return F.when(single, one).otherwise(F.coalesce(elements(record, *in_record), per_element))
 
 
 def records_only(records: Column) -> Column:
@@ -89,7 +108,10 @@ def unwrap_json_string(text: Column | str) -> Column:
     This recovers double-encoded payloads, where a producer serialised an
     already serialised array.
     """
-    value = _first_of_pair(F.try_variant_get(F.try_parse_json(_paired(_col(text))), "$", "array<variant>"))
+    value = _alone(
+        _col(text), MARK, lambda pair: F.try_variant_get(F.try_parse_json(pair), "$", "array<variant>"),
+        lambda found: F.try_variant_get(found, "$", "string") == MARK,
+    )
     return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 

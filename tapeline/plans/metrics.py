@@ -17,7 +17,7 @@ from tapeline.operators import metrics as M
 from tapeline.plans.sql import BAR_TS, metrics_sql
 from tapeline.schemas import BAR_FIELDS
 from tapeline.session import fresh_dir
-from tapeline.sinks.index import read_folder_index, write_index
+from tapeline.sinks.index import write_snapshot
 from tapeline.sources.tables import Tables
 
 
@@ -106,26 +106,14 @@ def universe_metrics(
     return M.ticker_metrics(B.universe_filter(t.bar_archive(), members))
 
 
-def metrics_index_snapshot(
-    spark: SparkSession, bars: DataFrame, index_target: str, fmt: str = "parquet", **options
-) -> None:
-    """Compute metric documents over ``bars`` and replace the index contents with them."""
-    docs = M.metrics_documents(M.ticker_metrics(bars))
-    write_index(docs, index_target, mode="overwrite", fmt=fmt, **options)
+def metrics_index_snapshot(bars: DataFrame, index_target: str, fmt: str = "parquet", **options) -> str:
+    """Compute metric documents over ``bars``, replace the index contents with them and return where they are."""
+    return write_snapshot(M.metrics_documents(M.ticker_metrics(bars)), index_target, fmt=fmt, **options)
 
 
 def ticker_metrics_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the metrics index with the metrics over the whole archive, and return what it then holds."""
-    target = fresh_dir(spark, "ticker-metrics")
-    write_index(ticker_metrics(spark, data_dir), target, mode="overwrite")
-    return read_folder_index(spark, target)
-
-
-def metrics_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a metrics index with the metrics over the whole archive and read it back."""
-    target = fresh_dir(spark, "metrics-index")
-    metrics_index_snapshot(spark, Tables(spark, data_dir).bar_archive(), target)
-    return read_folder_index(spark, target)
+    return spark.read.parquet(write_snapshot(ticker_metrics(spark, data_dir), fresh_dir(spark, "ticker-metrics")))
 
 
 # Reference SQL (DuckDB dialect) for the jobs above, over the stored tables.

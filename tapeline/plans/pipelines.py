@@ -14,11 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.operators import bars as B
-from tapeline.operators import metrics as M
+from tapeline.plans.metrics import metrics_index_snapshot
 from tapeline.plans.streams import run_bar_ingest
 from tapeline.plans.sql import BAR_MESSAGE_ELEMENT, BAR_MESSAGE_ORDER, BAR_TS, metrics_sql
 from tapeline.session import fresh_dir
-from tapeline.sinks.index import read_folder_index, write_index
 from tapeline.sinks.topic import publish, read_published
 from tapeline.sources.tables import Tables, read_bar_archive
 
@@ -81,11 +80,8 @@ def end_to_end_weekly(
     root = fresh_dir(spark, "end-to-end")
     topic_dir = os.path.join(root, "topic")
     publish_weekly_feed(spark, data_dir, topic_dir, as_of, index_code)
-    archive = run_bar_ingest(spark, topic_dir, os.path.join(root, "ingest"))
-    index = os.path.join(root, "index")
-    docs = M.metrics_documents(M.ticker_metrics(read_bar_archive(spark, archive, fmt="json")))
-    write_index(docs, index, mode="overwrite")
-    return read_folder_index(spark, index)
+    archive = run_bar_ingest(spark, topic_dir, os.path.join(root, "ingest"), dedupe=False)
+    return spark.read.parquet(metrics_index_snapshot(read_bar_archive(spark, archive, fmt="json"), os.path.join(root, "index")))
 
 
 # Reference SQL (DuckDB dialect) over the stored tables: the bars the weekly feed

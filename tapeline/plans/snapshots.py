@@ -2,8 +2,8 @@
 
 The snapshot stores the mergeable metric state (sums, extremes, first and
 last times and the open keys), so an update reads only the new bars and the
-snapshot, never the old bars. The merged snapshot is written as a new
-generation; readers switch to it only once it is fully committed.
+snapshot, never the old bars. Each update writes a new snapshot and returns its
+path; the one before stays as it was.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.operators import metrics as M
-from tapeline.sinks.index import read_folder_index, write_folder_index
+from tapeline.sinks.index import write_snapshot
 
 
 def bar_state(bars: DataFrame) -> DataFrame:
@@ -19,26 +19,15 @@ def bar_state(bars: DataFrame) -> DataFrame:
     return M.metric_state(M.with_bar_time(M.non_null_keys(bars)))
 
 
-def write_snapshot(state: DataFrame, root: str) -> int:
-    """Store a metric state as the newest snapshot generation; returns the generation."""
-    return write_folder_index(state, root, mode="overwrite")
+def read_snapshot_metrics(spark: SparkSession, snapshot: str) -> DataFrame:
+    """A stored state as metric rows."""
+    return M.finish_state(spark.read.parquet(snapshot))
 
 
-def read_snapshot_state(spark: SparkSession, root: str) -> DataFrame:
-    """The current snapshot's metric state."""
-    return read_folder_index(spark, root)
-
-
-def read_snapshot_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """The current snapshot as metric rows."""
-    return M.finish_state(read_snapshot_state(spark, root))
-
-
-def upsert_bars(spark: SparkSession, root: str, new_bars: DataFrame) -> int:
-    """Merge ``new_bars`` into the snapshot at ``root``, keyed by (ticker, company type).
+def upsert_bars(spark: SparkSession, snapshot: str, new_bars: DataFrame, target: str) -> str:
+    """Merge ``new_bars`` into ``snapshot``, keyed by (ticker, company type); returns the new snapshot's path.
 
     Groups only in the new batch are inserted, groups in both are updated,
-    the rest carry over unchanged.
+    the rest carry over unchanged. The new snapshot is written under ``target``.
     """
-    merged = M.merge_states(read_snapshot_state(spark, root).unionByName(bar_state(new_bars)))
-    return write_snapshot(merged, root)
+    return write_snapshot(M.merge_states(spark.read.parquet(snapshot).unionByName(bar_state(new_bars))), target)

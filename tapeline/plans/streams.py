@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapeline.plans import ticks as ticks_sql
-from tapeline.schemas import BAR, BAR_FIELDS, TICK
+from tapeline.schemas import BAR, BAR_FIELDS, MESSAGE_ID, METRIC_KEYS, TICK
 from tapeline.plans.sql import (
     BAR_JSON_FIELDS,
     BAR_TS,
@@ -29,7 +29,7 @@ from tapeline.plans.sql import (
     metrics_sql,
 )
 from tapeline.session import default_parallelism, fresh_dir
-from tapeline.sinks.index import read_folder_index
+from tapeline.sinks.index import read_documents
 from tapeline.sources.streams import file_messages, file_table_stream
 from tapeline.sources.tables import read_bar_archive, table_path
 from tapeline.streaming import ingest as S
@@ -42,10 +42,12 @@ def run_bar_ingest(
     fmt: str = "json",
     partition_by_date: bool = False,
     max_files_per_trigger: int | None = None,
+    dedupe: bool = True,
 ) -> str:
     """Drain the bar topic at ``source`` into ``<root>/archive``; return the archive path.
 
     ``max_files_per_trigger`` splits a large backlog into several micro-batches.
+    ``dedupe=False`` suits records without offsets, which ``publish`` writes to folders.
     """
     archive = os.path.join(root, "archive")
     queries = S.start_bar_ingest(
@@ -55,6 +57,7 @@ def run_bar_ingest(
         quarantine_path=os.path.join(root, "quarantine"),
         fmt=fmt,
         partition_by_date=partition_by_date,
+        dedupe=dedupe,
         state_partitions=default_parallelism(spark),
     )
     S.await_all(queries)
@@ -95,7 +98,7 @@ def tick_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream tick messages to the console and a search index; return the index contents."""
     root = fresh_dir(spark, "tick-fanout")
     index = run_tick_fanout(spark, table_path(data_dir, "tick_messages"), root)
-    return read_folder_index(spark, index)
+    return read_documents(spark, index, MESSAGE_ID)
 
 
 def tick_console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,22 +127,22 @@ def tick_ingest_flat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def stream_bar_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep per-ticker metrics current while bar messages stream in; return the final snapshot."""
+def stream_bar_metrics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep per-ticker metrics current while bar messages stream in; return them as they are at the end."""
     root = fresh_dir(spark, "bar-metrics")
     index = os.path.join(root, "index")
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        S.upsert_metric_documents(batch, index)
+        S.upsert_metric_documents(batch, index, batch_id)
 
     query = S.start_bar_metrics(
-        file_messages(spark, table_path(data_dir, "bar_messages")),
+        file_messages(spark, table_path(data_dir, "bar_messages"), max_files_per_trigger=max_files_per_trigger),
         publish_batch,
         os.path.join(root, "checkpoint"),
         state_partitions=default_parallelism(spark),
     )
     S.await_all([query])
-    return read_folder_index(spark, index)
+    return read_documents(spark, index, METRIC_KEYS)
 
 
 def dual_stream_session(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +173,7 @@ def dual_stream_session(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     S.await_all(queries)
     bars = read_bar_archive(spark, archive, fmt="json").agg(F.count(F.lit(1)).alias("rows"))
-    docs = read_folder_index(spark, index).agg(F.count(F.lit(1)).alias("rows"))
+    docs = read_documents(spark, index, MESSAGE_ID).agg(F.count(F.lit(1)).alias("rows"))
     return bars.select(F.lit("bar_archive").alias("sink"), "rows").unionByName(
         docs.select(F.lit("tick_index").alias("sink"), "rows")
     )

@@ -9,6 +9,7 @@ executor. Only a local session without that setting gets a private folder.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -33,36 +34,20 @@ def local_session(app_name: str = "tapeline", cores: int = 8, shuffle_partitions
     )
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    try:
-        return spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return None
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job output, from ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a fresh private folder, which is
-    then registered as its checkpoint folder. A cluster session without it is
-    an error: a machine-local folder would not survive the loss of an executor.
+    A local session without the setting gets a fresh private folder as its
+    checkpoint folder and keeps it. A cluster session without it is an error: a
+    machine-local folder would not survive the loss of an executor.
     """
-    root = _checkpoint_dir(spark)
-    if root:
-        return root.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
-    root = tempfile.mkdtemp(prefix="tapeline-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not re.match(r"local(\[|$)", spark.conf.get("spark.master", "")):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tapeline-"))
+        root = spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

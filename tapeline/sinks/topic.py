@@ -2,14 +2,14 @@
 
 A message is a key (the ticker) and a value (a JSON text), both sent as
 UTF-8 bytes. With ``fmt="kafka"`` the batch Kafka sink writes them to the
-named topic; any file format writes broker-shaped records (``key``,
-``value``, ``topic``) into a folder that a file stream can read as the topic.
+named topic; any file format writes ``key``, ``value`` and ``topic`` into a folder
+that a file stream can read. Offsets are a broker's to give, so such records have
+none: ingest them with ``dedupe=False``.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.schemas import MESSAGE
@@ -30,61 +30,24 @@ def publish(
     target: str | None = None,
     fmt: str = "kafka",
     bootstrap_servers: str | None = None,
-    batch_id: int | None = None,
     **options,
 ) -> None:
     """Send each ``(key, value)`` row as one message on ``topic``.
 
     For Kafka, ``bootstrap_servers`` names the brokers; for a file format,
-    ``target`` is the folder standing in for the topic (appended to). A
-    micro-batch passes its ``batch_id``, so that a retry repeats its coordinates.
+    ``target`` is the folder standing in for the topic (appended to). Either way
+    a micro-batch that is repeated after a failure can publish a message again.
     """
     records = as_records(messages, topic)
     if fmt == "kafka":
         if not bootstrap_servers:
             raise ValueError("bootstrap_servers is required for the Kafka sink")
-        (
-            records.write.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic)
-            .options(**options)
-            .save()
-        )
+        options |= {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
+        records.write.format("kafka").options(**options).save()
         return
     if not target:
         raise ValueError("target folder is required for a file-backed topic")
-    file_records(records, target, fmt, batch_id).write.mode("append").format(fmt).options(**options).save(target)
-
-
-def _next_offset(spark: SparkSession, target: str, fmt: str) -> int:
-    """The offset after the highest one published to partition 0 so far."""
-    try:
-        stored = spark.read.format(fmt).schema(MESSAGE).load(target)
-    except AnalysisException as exc:  # nothing was published yet
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return 0
-        raise
-    highest = stored.where("partition = 0").agg(F.max("offset")).first()[0]
-    return 0 if highest is None else highest + 1
-
-
-def file_records(records: DataFrame, target: str, fmt: str, batch_id: int | None = None) -> DataFrame:
-    """Broker coordinates for records written to a file-backed topic.
-
-    Like a broker, the writer gives each record a unique (partition, offset):
-    separate calls go on from the highest stored offset of partition 0, and a
-    micro-batch has the partition after its id to itself.
-    """
-    start = _next_offset(records.sparkSession, target, fmt) if batch_id is None else 0
-    return records.select(
-        "key",
-        "value",
-        "topic",
-        F.lit(0 if batch_id is None else batch_id + 1).cast("int").alias("partition"),
-        (F.monotonically_increasing_id() + F.lit(start)).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
+    records.write.mode("append").format(fmt).options(**options).save(target)
 
 
 def read_published(spark, target: str, fmt: str = "parquet") -> DataFrame:

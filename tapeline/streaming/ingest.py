@@ -36,7 +36,7 @@ from tapeline.operators import messages as G
 from tapeline.operators import metrics as M
 from tapeline.operators import ticks as K
 from tapeline.schemas import BAR, BAR_FIELDS, MESSAGE_ID
-from tapeline.sinks.index import write_index
+from tapeline.sinks.index import upsert_documents
 from tapeline.session import shuffle_partitions
 from tapeline.sinks.topic import publish
 
@@ -133,9 +133,11 @@ def tick_documents(messages: DataFrame) -> DataFrame:
 
 def index_tick_batch(
     batch: DataFrame,
+    batch_id: int,
     index_target: str,
     index_format: str = "parquet",
     console_rows: int = 0,
+    write: Callable[..., None] = upsert_documents,
     **index_options,
 ) -> None:
     """Write one micro-batch of tick documents: print it, then index it by coordinates.
@@ -149,7 +151,7 @@ def index_tick_batch(
     try:
         if console_rows:
             docs.show(console_rows, truncate=False)
-        write_index(docs, index_target, mode="append", id_columns=MESSAGE_ID, fmt=index_format, **index_options)
+        write(docs, index_target, MESSAGE_ID, batch_id, fmt=index_format, **index_options)
     finally:
         docs.unpersist()
 
@@ -161,12 +163,17 @@ def start_tick_fanout(
     console_rows: int = 20,
     index_format: str = "parquet",
     trigger: dict | None = None,
+    write: Callable[..., None] = upsert_documents,
     **index_options,
 ) -> StreamingQuery:
-    """One read of the tick topic feeding both the console and the search index."""
+    """One read of the tick topic feeding both the console and the search index.
+
+    ``write`` stores a micro-batch, with the parameters of ``upsert_documents``; its
+    errors end the query, and a restart repeats the batch.
+    """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        index_tick_batch(batch, index_target, index_format, console_rows, **index_options)
+        index_tick_batch(batch, batch_id, index_target, index_format, console_rows, write, **index_options)
 
     writer = messages.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -238,10 +245,10 @@ def start_bar_metrics(
 
 
 def upsert_metric_documents(
-    batch: DataFrame, index_target: str, index_format: str = "parquet", **index_options
+    batch: DataFrame, index_target: str, batch_id: int, index_format: str = "parquet", **index_options
 ) -> None:
     """Write changed metric rows to an index, one document per (ticker, company type)."""
-    write_index(batch, index_target, mode="append", id_columns=M.METRIC_KEYS, fmt=index_format, **index_options)
+    upsert_documents(batch, index_target, M.METRIC_KEYS, batch_id, fmt=index_format, **index_options)
 
 
 #: How long after it happened a trade may reach the store; later ones are dropped.
@@ -331,7 +338,7 @@ def start_live_tick_feed(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         page = K.latest_page(batch.where(F.col("ticker") == F.lit(ticker)), page_size)
         messages = K.encode_tick_messages(K.tick_per_minute(page)).select("key", "value")
-        publish(messages, topic, target=topic_target, fmt=topic_format, batch_id=batch_id, **publish_options)
+        publish(messages, topic, target=topic_target, fmt=topic_format, **publish_options)
 
     writer = ticks.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

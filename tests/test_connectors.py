@@ -6,7 +6,7 @@ path asks Spark for the right data source and fails loudly without it.
 
 import pytest
 
-from tapeline.sinks.index import ES_FORMAT, write_index
+from tapeline.sinks.index import ES_FORMAT, upsert_documents, write_snapshot
 from tapeline.sinks.topic import publish
 from tapeline.sources.streams import bar_topic, tick_topic
 
@@ -28,4 +28,6 @@ def test_kafka_publish_needs_brokers_and_the_kafka_sink(spark):
 def test_index_writes_use_the_elasticsearch_connector(spark):
     docs = spark.createDataFrame([("KVX", 1)], "ticker string, n int")
     with pytest.raises(Exception, match="elasticsearch"):
-        write_index(docs, "metrics", mode="overwrite", fmt=ES_FORMAT, nodes="localhost")
+        write_snapshot(docs, "metrics", fmt=ES_FORMAT, nodes="localhost")
+    with pytest.raises(Exception, match="elasticsearch"):
+        upsert_documents(docs, "metrics", ["ticker"], 0, fmt=ES_FORMAT, nodes="localhost")

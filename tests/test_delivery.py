@@ -1,12 +1,11 @@
-"""Records that arrive again, snapshots that are empty or half-written, and coordinates of published messages."""
+"""Records and micro-batches that arrive again, and snapshots that replace each other."""
 
 import os
 
 from pyspark.sql import functions as F
 
 from tapeline.session import fresh_dir
-from tapeline.sinks.index import GENERATION, SEQ, read_folder_index, write_folder_index
-from tapeline.sinks.topic import publish
+from tapeline.sinks.index import read_documents, upsert_documents, write_snapshot
 from tapeline.sources.streams import file_messages
 from tapeline.streaming import ingest as S
 
@@ -25,32 +24,21 @@ def test_a_record_redelivered_in_a_later_run_is_archived_once(spark, sf001):
     assert spark.read.parquet(archive).count() == expected.count() <= bars.count()
 
 
-def test_an_empty_snapshot_empties_the_index(spark):
-    root = fresh_dir(spark, "test-empty-snapshot")
+def test_a_snapshot_leaves_nothing_of_the_one_before(spark):
+    root = fresh_dir(spark, "test-snapshots")
     docs = spark.range(5).withColumn("name", F.lit("made up"))
-    write_folder_index(docs, root, mode="overwrite")
-    assert read_folder_index(spark, root).count() == 5
-    write_folder_index(docs.where("id < 0"), root, mode="overwrite")
-    assert read_folder_index(spark, root).count() == 0
-    assert read_folder_index(spark, root).columns == ["id", "name"]
-
-
-def test_a_half_written_snapshot_is_ignored(spark):
-    root = fresh_dir(spark, "test-half-snapshot")
-    docs = spark.range(5)
-    done = write_folder_index(docs, root, mode="overwrite")
-    half = docs.limit(2).withColumn(SEQ, F.lit(1)).withColumn(GENERATION, F.lit(done + 1))
-    half.write.mode("append").partitionBy(GENERATION).parquet(root)
-    assert read_folder_index(spark, root).count() == 5
-
-
-def test_published_messages_have_coordinates_of_their_own(spark):
-    target = fresh_dir(spark, "test-coordinates")
-    message = spark.createDataFrame([("k", "[]")], "key string, value string")
-    for _ in range(4):
-        publish(message, "made-up", target=target, fmt="parquet")
-    for _ in range(2):  # a retried micro-batch
-        publish(message, "made-up", target=target, fmt="parquet", batch_id=7)
-    rows = spark.read.parquet(target)
-    assert rows.count() == 6
-    assert rows.select("partition", "offset").distinct().count() == 5
+    first, second = write_snapshot(docs, root), write_snapshot(docs.where("id < 0"), root)
+    assert spark.read.parquet(first).count() == 5
+    assert spark.read.parquet(second).count() == 0 and spark.read.parquet(second).columns == ["id", "name"]
+
+
+def test_a_repeated_batch_replaces_what_it_left_half_written(spark):
+    root = fresh_dir(spark, "test-half-batch")
+    docs = spark.range(5).withColumn("version", F.lit("old"))
+    upsert_documents(docs, root, ["id"], 0)
+    newer = docs.where("id > 2").withColumn("version", F.lit("new"))
+    upsert_documents(newer.limit(1), root, ["id"], 1)
+    upsert_documents(newer, root, ["id"], 1)
+    got = {r["id"]: r["version"] for r in read_documents(spark, root, ["id"]).collect()}
+    assert got == {0: "old", 1: "old", 2: "old", 3: "new", 4: "new"}
+    assert read_documents(spark, root, ["id"]).count() == 5

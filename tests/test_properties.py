@@ -15,6 +15,7 @@ from tapeline.operators import ticks as K
 from tapeline.plans import snapshots
 from tapeline.schemas import BAR, BAR_FIELDS
 from tapeline.session import fresh_dir
+from tapeline.sinks.index import write_snapshot
 from tapeline.sources.tables import Tables
 
 
@@ -43,10 +44,10 @@ def test_snapshot_upsert_equals_full_recompute(spark, odd):
     bars = Tables(spark, odd).bar_archive()
     root = os.path.join(fresh_dir(spark, "test-upsert"), "snap")
     first, second, third = bars.randomSplit([0.5, 0.3, 0.2], seed=9)
-    snapshots.write_snapshot(snapshots.bar_state(first), root)
-    snapshots.upsert_bars(spark, root, second)
-    snapshots.upsert_bars(spark, root, third)
-    got = snapshots.read_snapshot_metrics(spark, root)
+    snapshot = write_snapshot(snapshots.bar_state(first), root)
+    for new in (second, third):
+        snapshot = snapshots.upsert_bars(spark, snapshot, new, root)
+    got = snapshots.read_snapshot_metrics(spark, snapshot)
     assert normalised(got.collect()) == normalised(M.ticker_metrics(bars).collect())
 
 

@@ -81,7 +81,7 @@ def test_live_metrics_upsert_changed_groups_across_runs(spark, sf001):
     from tapeline.operators import metrics as M
     from tapeline.plans import messages
     from tapeline.functions.times import normalise_bar_time
-    from tapeline.sinks.index import read_folder_index
+    from tapeline.sinks.index import read_documents
 
     root = fresh_dir(spark, "test-live-metrics")
     src, index, ck = (os.path.join(root, x) for x in ("src", "index", "ck"))
@@ -92,11 +92,11 @@ def test_live_metrics_upsert_changed_groups_across_runs(spark, sf001):
     for i, part in enumerate((first, rest)):
         part.write.parquet(os.path.join(src, f"run-{i}"))
         query = S.start_bar_metrics(file_messages(spark, os.path.join(src, "*")),
-                                    lambda b, _id: S.upsert_metric_documents(b, index), ck)
+                                    lambda b, batch_id: S.upsert_metric_documents(b, index, batch_id), ck)
         S.await_all([query])
     bars = messages.decode_bars(spark, sf001).withColumn("time", normalise_bar_time("time"))
     expected = M.ticker_metrics(bars.select("time", "open", "high", "low", "close", "volume", "ticker", "companyType"))
-    assert normalised(read_folder_index(spark, index).collect()) == normalised(expected.collect())
+    assert normalised(read_documents(spark, index, M.METRIC_KEYS).collect()) == normalised(expected.collect())
 
 
 def test_redelivery_guard_can_be_skipped(spark, sf001):
