@@ -64,3 +64,14 @@ def open_from_end_key(key: Column) -> Column:
     """The open stored in an end key (null for a null key or a null open)."""
     low = F.pmod(key, _dec(_SHIFT))
     return F.when(low != _dec(0), (_dec(_HALF) - low).cast("long"))
+
+
+def trade_key(seconds: Column, seq: Column) -> Column:
+    """Key that orders a day's trades by second, then by trade number."""
+    return seconds.cast(_KEY_TYPE) * _dec(_SHIFT) + seq.cast(_KEY_TYPE) + _dec(_HALF)
+
+
+def time_from_key(key: Column) -> Column:
+    """The time stored in a first or end key."""
+    seconds = ((key - F.pmod(key, _dec(_SHIFT))) / _dec(_SHIFT)).cast("long")
+    return F.timestamp_add("SECOND", seconds - _EPOCH_OFFSET, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -97,6 +97,18 @@ def decode_records(text: Column | str, record: T.StructType) -> Column:
     return F.when(single, one).otherwise(F.coalesce(elements(record, *in_record), per_element))
 
 
+def record_fields(text: Column | str) -> Column:
+    """``array<map<string,variant>>``: the fields of each record, whatever they are; null or empty when the payload does not decode."""
+    text = _col(text)
+    value = _alone(
+        text, MARK, lambda pair: F.from_json(pair, T.ArrayType(T.VariantType()), JSON_READ_OPTIONS),
+        lambda found: F.try_variant_get(found, "$", "string") == MARK,
+    )
+    single = text.rlike(r"^[ \t\r\n]*\{")
+    elements = F.when(single, F.array(value)).otherwise(F.try_variant_get(value, "$", "array<variant>"))
+    return records_only(F.transform(elements, lambda e: F.try_variant_get(e, "$", "map<string,variant>")))
+
+
 def records_only(records: Column) -> Column:
     """The records of a decoded array, dropping the null entries of non-objects."""
     return F.filter(records, lambda r: r.isNotNull())

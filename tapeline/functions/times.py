@@ -106,6 +106,12 @@ def trade_local_time(trade_date: Column | str, time: Column | str) -> Column:
     return F.timestamp_add("SECOND", secs, _col(trade_date).cast("timestamp_ntz"))
 
 
+def whole_minute(ts: Column | str) -> Column:
+    """A ``TIMESTAMP_NTZ`` without its seconds, zone-free."""
+    ts = _col(ts)
+    return F.timestamp_add("SECOND", F.hour(ts) * 3600 + F.minute(ts) * 60, F.to_date(ts).cast("timestamp_ntz"))
+
+
 def epoch_seconds_ntz(ts: Column | str) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a ``TIMESTAMP_NTZ``, zone-free."""
     ts = _col(ts)

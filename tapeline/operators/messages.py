@@ -7,17 +7,18 @@ message republished under a new offset is a new record and counts again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions.payloads import (
     decode_records,
     decode_ticks_nested,
     payload_text,
+    record_fields,
     tick_record,
     unwrap_json_string,
 )
-from tapeline.functions.times import normalise_bar_time, normalise_tick_time, session_minute
+from tapeline.functions.times import bar_time, normalise_bar_time, normalise_tick_time, session_minute
 from tapeline.schemas import BAR, BAR_FIELDS, MESSAGE_ID, TICK_RECORD, TICK_WIRE
 
 TICK_FIELDS = [f.name for f in TICK_RECORD.fields]
@@ -68,6 +69,40 @@ def newest_bars(bars: DataFrame) -> DataFrame:
     return keyed.groupBy("ticker", "time").agg(newest.alias("bar")).select("time", "ticker", "bar.*").select(*BAR_FIELDS)
 
 
+def bar_versions(messages: DataFrame) -> DataFrame:
+    """Every published version of a bar with the time span in which it was current (``valid_to`` null: still is).
+
+    Of versions published at the same moment the last one counts, and a bar
+    sent again unchanged starts no version.
+    """
+    values = [f for f in BAR_FIELDS if f not in ("ticker", "time")]
+    bars = published_bars(messages).where(F.col("ticker").isNotNull() & F.col("time").isNotNull())
+    sent = bars.groupBy("ticker", "time", F.col("published.timestamp").alias("valid_from")).agg(
+        F.max_by(F.struct(*values), "published").alias("bar")
+    )
+    order = Window.partitionBy("ticker", "time").orderBy("valid_from")
+    new = sent.withColumn("before", F.lag("bar").over(order)).where("not (bar <=> before)")
+    ended = new.withColumn("valid_to", F.lead("valid_from").over(order))
+    return ended.select(bar_time("time").alias("time"), "bar.*", "ticker", "valid_from", "valid_to").select(
+        *BAR_FIELDS, "valid_from", "valid_to")
+
+
+def field_types(messages: DataFrame) -> DataFrame:
+    """Which fields and JSON types the records of each topic carry, how often, and when first and last.
+
+    ``messages`` has each record of a topic once. A whole number beyond 64 bits or
+    written with a fraction or an exponent is a ``number``, not an ``integer``.
+    """
+    found = messages.select("topic", "timestamp", F.explode(record_fields(payload_text("value"))).alias("record"))
+    fields = found.select("topic", "timestamp", F.explode("record").alias("field", "value"))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    names = {"VOID": "null", "BOOLEAN": "boolean", "BIGINT": "integer", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+    named = F.coalesce(F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[kind], F.lit("number"))
+    return fields.groupBy("topic", "field", named.alias("type")).agg(
+        F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+
+
 def bar_rejects(messages: DataFrame) -> DataFrame:
     """Records whose payload does not decode at all, with key and value as text.
 

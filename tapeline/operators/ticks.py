@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapeline.functions.ordering import trade_key
 from tapeline.functions.payloads import encode_records
 from tapeline.functions.times import (
     clock_seconds,
@@ -213,7 +214,7 @@ def latest_page(ticks: DataFrame, page_size: int) -> DataFrame:
 
 def _last_price(priced: Column) -> Column:
     """Aggregate: the price of the latest trade (by time, then ``seq``) with a valid time among the ``priced`` ones."""
-    return F.max_by("averagePrice", F.when(tick_time_valid("time") & priced, F.struct(clock_seconds("time"), "seq")))
+    return F.max_by("averagePrice", F.when(tick_time_valid("time") & priced, trade_key(clock_seconds("time"), F.col("seq"))))
 
 
 def daily_summary(ticks: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from tapeline.plans.sql import (
     decoded_records_sql,
     json_field,
 )
+from tapeline.schemas import MESSAGE_ID
 from tapeline.session import fresh_dir
 from tapeline.sources.tables import Tables, read_bar_archive
 
@@ -57,6 +58,18 @@ def bar_archive_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bar_archive(spark, os.path.join(root, "archive"))
 
 
+def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published version of every bar, with the time span in which it was current."""
+    return G.bar_versions(Tables(spark, data_dir).bar_messages())
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and types the messages of each topic carry, and since when."""
+    t = Tables(spark, data_dir)
+    topics = t.bar_messages().unionByName(t.tick_messages()).unionByName(t.bar_capture())
+    return G.field_types(topics.select(*MESSAGE_ID, "timestamp", "value").distinct())
+
+
 def unwrap_double_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars recovered from double-encoded bar payloads."""
     return G.unwrap_double_encoded(Tables(spark, data_dir).bar_messages()).distinct()
@@ -181,3 +194,38 @@ WHERE ticker IS NOT NULL AND ts IS NOT NULL
 QUALIFY row_number() OVER (
   PARTITION BY ticker, ts ORDER BY published DESC, "partition" DESC, "offset" DESC, position DESC) = 1
 """
+BAR_VERSION_HISTORY_SQL = f"""
+WITH sent AS (
+  SELECT ts AS time, open, high, low, close, volume, ticker, companyType, published
+  FROM (SELECT *, {BAR_TS} AS ts FROM ({decoded_records_sql("bar_messages", BAR_JSON_FIELDS)}))
+  JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS published FROM bar_messages)
+    USING (topic, "partition", "offset")
+  WHERE ticker IS NOT NULL AND ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ticker, ts, published ORDER BY "partition" DESC, "offset" DESC, position DESC) = 1
+), changed AS (
+  SELECT *, {{'o': open, 'h': high, 'l': low, 'c': close, 'v': volume, 't': companyType}} AS bar FROM sent
+  QUALIFY bar IS DISTINCT FROM lag(bar) OVER (PARTITION BY ticker, time ORDER BY published)
+)
+SELECT time, open, high, low, close, volume, ticker, companyType, published AS valid_from,
+       lead(published) OVER (PARTITION BY ticker, time ORDER BY published) AS valid_to
+FROM changed
+"""
+
+
+def _field_types_sql(table: str) -> str:
+    return f"""
+SELECT topic, field, type, count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM (
+  WITH {decoded_payloads(table)},
+  fields AS (SELECT topic, "partition", "offset", e, unnest(json_keys(e)) AS field FROM elements WHERE json_type(e) = 'OBJECT'),
+  typed AS (SELECT *, e -> field AS value, json_type(e -> field) AS jt FROM fields)
+  SELECT topic, "timestamp", field, CASE
+    WHEN jt IN ('BIGINT', 'UBIGINT') AND TRY_CAST(CAST(value AS VARCHAR) AS BIGINT) IS NOT NULL THEN 'integer'
+    WHEN jt IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN 'number'
+    WHEN jt = 'VARCHAR' THEN 'string' ELSE lower(jt) END AS type
+  FROM typed JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM {table}) USING (topic, "partition", "offset")
+) GROUP BY ALL
+"""
+
+
+PAYLOAD_SCHEMA_DRIFT_SQL = " UNION ALL ".join(f"({_field_types_sql(t)})" for t in ("bar_messages", "tick_messages", "bar_capture"))

@@ -79,6 +79,23 @@ def bar_ingest_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(archive).select(*BAR_FIELDS, "trade_date")
 
 
+def bar_ingest_lost_offsets(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest a topic with gaps and report which offsets were lost, and how many bars came from the rest."""
+    root = fresh_dir(spark, "lost-offsets")
+    archive, received, report = (os.path.join(root, x) for x in ("archive", "received", "report"))
+    S.await_all(S.start_bar_ingest(
+        file_messages(spark, table_path(data_dir, "bar_capture"), max_files_per_trigger=max_files_per_trigger),
+        archive,
+        os.path.join(root, "checkpoints"),
+        quarantine_path=os.path.join(root, "quarantine"),
+        fmt="parquet",
+        state_partitions=default_parallelism(spark),
+        received_path=received,
+    ))
+    S.lost_offsets(spark.read.parquet(archive), spark.read.parquet(received)).write.parquet(report)
+    return spark.read.parquet(report)
+
+
 def run_tick_fanout(
     spark: SparkSession, source: str, root: str, console_rows: int = 20, max_files_per_trigger: int | None = None
 ) -> str:
@@ -269,3 +286,17 @@ SELECT ticker, minute_start, trade_date, seq, time, orderType, investorType, vol
        prevPriceChange
 FROM thinned WHERE minute_start + INTERVAL 1 MINUTE <= (SELECT w FROM watermark)
 """
+BAR_INGEST_LOST_OFFSETS_SQL = f"""
+WITH bars AS (
+  SELECT topic, "partition", "offset", count(*) AS bars FROM ({decoded_records_sql("bar_capture", BAR_JSON_FIELDS)}) GROUP BY ALL
+), present AS (
+  SELECT topic, "partition", "offset", coalesce(bars, 0) AS bars,
+         "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS run,
+         lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS before
+  FROM (SELECT DISTINCT topic, "partition", "offset" FROM bar_capture) LEFT JOIN bars USING (topic, "partition", "offset")
+)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, false AS lost, CAST(sum(bars) AS BIGINT) AS bars
+FROM present GROUP BY topic, "partition", run
+UNION ALL
+SELECT topic, "partition", before + 1, "offset" - 1, true, 0 FROM present WHERE before < "offset" - 1
+"""

@@ -72,9 +72,13 @@ def file_messages(
     return reader.load(path)
 
 
-def file_table_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+def file_table_stream(
+    spark: SparkSession, path: str, schema, fmt: str = "parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Rows of a stored table read as a stream (for replaying a table through a stream job)."""
     reader = spark.readStream.format(fmt).schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if os.path.isfile(path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).load(folder)

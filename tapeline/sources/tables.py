@@ -89,5 +89,8 @@ class Tables:
     def bar_messages(self) -> DataFrame:
         return read_messages(self.spark, self.path("bar_messages"))
 
+    def bar_capture(self) -> DataFrame:
+        return read_messages(self.spark, self.path("bar_capture"))
+
     def tick_messages(self) -> DataFrame:
         return read_messages(self.spark, self.path("tick_messages"))

@@ -35,6 +35,7 @@ from tapeline.functions.times import (
 from tapeline.operators import messages as G
 from tapeline.operators import metrics as M
 from tapeline.operators import ticks as K
+from tapeline.operators.offsets import offset_runs
 from tapeline.schemas import BAR, BAR_FIELDS, MESSAGE_ID
 from tapeline.sinks.index import upsert_documents
 from tapeline.session import shuffle_partitions
@@ -61,16 +62,17 @@ def drop_redelivered(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     return messages.dropDuplicates(MESSAGE_ID) if dedupe else messages
 
 
-def bar_records(messages: DataFrame) -> DataFrame:
+def bar_records(messages: DataFrame, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Flat bars decoded from a bar message stream; time normalised, ``trade_date`` added.
 
-    A record's ticker and type come from the record itself, not the key.
+    A record's ticker and type come from the record itself, not the key. ``keep``
+    names message columns that each bar carries along.
     """
-    decoded = messages.select(decode_records(payload_text("value"), BAR).alias("_records"))
-    flat = decoded.select(F.explode_outer("_records").alias("_r")).where(F.col("_r").isNotNull()).select("_r.*")
+    decoded = messages.select(*keep, decode_records(payload_text("value"), BAR).alias("_records"))
+    flat = decoded.select(*keep, F.explode_outer("_records").alias("_r")).where(F.col("_r").isNotNull()).select(*keep, "_r.*")
     ts = bar_time("time")
     return flat.select(
-        format_bar_time(ts).alias("time"), *BAR_FIELDS[1:], F.to_date(ts).alias("trade_date")
+        format_bar_time(ts).alias("time"), *BAR_FIELDS[1:], *keep, F.to_date(ts).alias("trade_date")
     )
 
 
@@ -89,6 +91,7 @@ def start_bar_ingest(
     trigger: dict | None = None,
     dedupe: bool = True,
     state_partitions: int | None = None,
+    received_path: str | None = None,
 ) -> list[StreamingQuery]:
     """Start the bar ingest: flat bars appended to the archive, rejects to a quarantine.
 
@@ -97,8 +100,12 @@ def start_bar_ingest(
     and an exactly-once file sink. ``fmt="parquet"`` with
     ``partition_by_date=True`` writes the columnar archive partitioned by
     trading day.
+
+    With ``received_path`` a third query logs the coordinates of every record, and
+    archived bars carry those of theirs. ``lost_offsets`` then tells what retention
+    removed before it was read; such gaps never stop the ingest.
     """
-    bars = bar_records(drop_redelivered(messages, dedupe))
+    bars = bar_records(drop_redelivered(messages, dedupe), keep=MESSAGE_ID if received_path else ())
     if not partition_by_date:
         bars = bars.drop("trade_date")
     writer = (
@@ -123,9 +130,19 @@ def start_bar_ingest(
             .option("checkpointLocation", os.path.join(checkpoint_root, "quarantine"))
         )
         queries.append(_start(qwriter, trigger, spark, state_partitions))
+    if received_path:
+        received = drop_redelivered(messages.select(*MESSAGE_ID), dedupe)
+        log = os.path.join(checkpoint_root, "received")
+        queries.append(start_file_stream(received, received_path, log, trigger=trigger, state_partitions=state_partitions))
     return queries
 
 
+def lost_offsets(archive: DataFrame, received: DataFrame) -> DataFrame:
+    """Runs of offsets that the ingest read or never got, with the bars archived from each."""
+    bars = archive.groupBy(*MESSAGE_ID).agg(F.count("*").alias("bars"))
+    return offset_runs(received.join(bars, MESSAGE_ID, "left").withColumn("bars", F.coalesce("bars", F.lit(0))))
+
+
 def tick_documents(messages: DataFrame) -> DataFrame:
     """One document per tick record: coordinates and the nested decoded trades."""
     return G.decode_ticks_nested_rows(messages)

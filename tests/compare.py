@@ -15,6 +15,7 @@ TABLES = [
     "index_members",
     "bar_messages",
     "tick_messages",
+    "bar_capture",
 ]
 
 

@@ -3,7 +3,9 @@
 import pytest
 from compare import assert_same
 
-from tapeline.plans import bars, messages, metrics, pipelines, streams, ticks
+from tapeline.plans import bars, live, messages, metrics, pipelines, prices, streams, ticks
+from tapeline.session import fresh_dir
+from tapeline.sources.tables import Tables
 
 JOBS = [
     (metrics, "ticker_metrics"),
@@ -46,6 +48,14 @@ JOBS = [
     (ticks, "current_monday"),
     (ticks, "daily_market_summary"),
     (ticks, "universe_return_correlation"),
+    (prices, "trade_price_deviation"),
+    (prices, "five_minute_bars"),
+    (live, "live_minute_bars"),
+    (live, "bar_trade_reconciliation"),
+    (live, "trading_bursts"),
+    (messages, "bar_version_history"),
+    (messages, "payload_schema_drift"),
+    (streams, "bar_ingest_lost_offsets"),
     (messages, "bar_archive_rebuild"),
     (messages, "duplicate_messages"),
     (messages, "decode_bars"),
@@ -78,7 +88,8 @@ def test_job_matches_reference_sql(spark, data_dir, module, name):
 
 
 def test_metric_snapshot_job_matches_documents(spark, sf001):
-    assert_same(metrics.metrics_snapshot_job(spark, sf001), sf001, metrics.METRICS_DOCUMENTS_SQL)
+    snapshot = metrics.metrics_index_snapshot(Tables(spark, sf001).bar_archive(), fresh_dir(spark, "test-snapshot"))
+    assert_same(spark.read.parquet(snapshot), sf001, metrics.METRICS_DOCUMENTS_SQL)
 
 
 @pytest.mark.parametrize("n", [3, 25])
