@@ -3,12 +3,13 @@
 A source with a share p of all tokens gets the weight p^a, divided by the sum
 over sources. The exponent a runs from 1 (as found) to 0 (all sources alike) and
 is bisected until the mix has a wanted entropy, or until the source repeated
-most reaches a limit. Each source then fills its part of the token budget from
-its documents in a hashed order: whole passes first, then as much of one more
-pass as the budget allows. Documents are dealt into blocks, blocks are summed up
-and only the block where the budget ends is looked at document by document. What
-remains is one small row per source, so documents never change place and no
-source has to fit one task.
+most reaches a limit. Sizes come from a column of token counts or else are UTF-8
+bytes, which also weigh scripts without spaces. Each source then fills its part
+of the budget from its documents in a hashed order: whole passes first, then as
+much of one more pass as the budget allows. Documents are dealt into as many
+blocks as a block has documents, blocks are summed up and only the block where
+the budget ends is looked at document by document. What remains is one small row
+per source, so no source has to fit one task.
 """
 
 from __future__ import annotations
@@ -20,12 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.llm.graphs import stored
-from tapeline.llm.text import words_of
 from tapeline.operators.joins import bounded_broadcast
 
-#: Documents per block, about.
-BLOCK_DOCS = 200
-
 #: Exponents tried in one pass over the sources, besides the lowest.
 TRIED = 31
 
@@ -88,19 +85,19 @@ def _place(key: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col(key))
 
 
-def plan(docs: DataFrame, goal: Goal, budget: int | None, key: str, source: str, text: str, seed: int) -> DataFrame:
+def plan(docs: DataFrame, goal: Goal, budget: int | None, key: str, source: str, size: Column, seed: int) -> DataFrame:
     """One row per source: its ``weight``, the ``whole`` passes, and where one more pass ends.
 
     That is in block ``last`` of ``blocks``, after the document at place ``cut``.
     """
-    size = F.greatest(F.size(words_of(F.coalesce(F.col(f"`{text}`"), F.lit("")))), F.lit(1)).cast("bigint")
+    size = F.greatest(F.coalesce(size, F.lit(0)), F.lit(1)).cast("bigint")
     sized = stored(
         docs.select(F.col(f"`{source}`").alias("source"), _place(f"`{key}`", seed).alias("place"), size.alias("tokens")), "sizes"
     )
     sources = stored(sized.groupBy("source").agg(F.sum("tokens").alias("tokens"), F.count("*").alias("docs")), "sources")
     shares = stored(weights(sources, goal, budget).select(
         F.col("source").alias("name"), "weight", F.floor(F.col("budget") / F.col("tokens")).alias("whole"),
-        (F.col("budget") % F.col("tokens")).alias("rest"), F.ceil(F.col("docs") / BLOCK_DOCS).alias("blocks"),
+        (F.col("budget") % F.col("tokens")).alias("rest"), F.ceil(F.sqrt("docs")).alias("blocks"),
     ), "weights")
     dealt = sized.join(bounded_broadcast(shares), F.col("source").eqNullSafe(F.col("name"))).select(
         "name", "rest", "tokens", "place", F.pmod("place", "blocks").alias("block")
@@ -122,25 +119,33 @@ def plan(docs: DataFrame, goal: Goal, budget: int | None, key: str, source: str,
 
 def doses(
     docs: DataFrame, goal: Goal = Goal(), budget: int | None = None,
-    key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0,
+    key: str = "doc_id", source: str = "source", text: str = "text", tokens: str | None = None, seed: int = 0,
 ) -> DataFrame:
     """``doc`` (the input row) with ``weight`` of its source, ``passes`` and its ``block`` and ``place``.
 
     ``passes`` says how often the document is taken; reading each pass by block
-    and place gives the permutation. Tokens are words here, at least one a
-    document. Rows whose source is null form one source; repeated rows and null
+    and place gives the permutation. ``budget`` counts what the column ``tokens``
+    counts, or bytes of ``text`` without one, at least one a document. Rows whose source is null form one source; repeated rows and null
     keys are documents like any other.
     """
-    sources = stored(plan(docs, goal, budget, key, source, text, seed), "mix")
+    size = F.col(f"`{tokens}`") if tokens else F.octet_length(F.col(f"`{text}`"))
+    sources = stored(plan(docs, goal, budget, key, source, size, seed), "mix")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), _place(f"`{key}`", seed).alias("place"))
     rows = rows.join(bounded_broadcast(sources), F.col("doc")[source].eqNullSafe(F.col("name")))
     block = F.pmod("place", "blocks")
     more = (block < F.col("last")) | ((block == F.col("last")) & (F.col("place") <= F.col("cut")))
     passes = F.col("whole") + F.coalesce(more, F.lit(False)).cast("int")
-    return rows.select("doc", "weight", passes.alias("passes"), block.alias("block"), "place")
+    return rows.select("doc", "weight", passes.alias("passes"), block.alias("block"), "blocks", "place")
 
 
 def mix(docs: DataFrame, goal: Goal = Goal(), budget: int | None = None, **columns) -> DataFrame:
-    """The mixed corpus: each document as often as its source's budget says, columns as given."""
+    """The mixed corpus: each document as often as its source's budget says, columns as given.
+
+    Rows come in the order of the permutation: pass by pass, then by block and
+    place. All sources go through their blocks at the same pace, so they alternate,
+    and a document's copies lie far apart.
+    """
     taken = doses(docs, goal, budget, **columns).where("passes > 0")
-    return taken.select("doc", F.explode(F.sequence(F.lit(1).cast("bigint"), "passes"))).select("doc.*")
+    pace = F.col("block") / F.col("blocks")
+    passes = taken.select("doc", pace.alias("pace"), "place", F.explode(F.sequence(F.lit(1).cast("bigint"), "passes")).alias("pass"))
+    return passes.orderBy("pass", "pace", "place").select("doc.*")

@@ -20,18 +20,34 @@ SYMBOLS = "[#*$%&|<>]"
 #: Words per window when looking for repeated passages inside a text.
 WINDOW = 5
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Danish and
+#: Norwegian, Swedish, Finnish, Hungarian, Indonesian, Swahili and Tagalog.
 STOP_WORDS = (
     "the of and to in is that for was with "
     "der die und das den von zu mit ist ein "
     "le la les de des et un une du est "
-    "que el en los las y por con para es"
+    "que el en los las y por con para es "
+    "il di che e per non sono della del "
+    "o a do da em um uma os as "
+    "het een van op te dat zijn "
+    "og i at det er som til på av "
+    "och att är för inte "
+    "ja on ei että se oli "
+    "az és hogy nem egy "
+    "yang dan ini itu dengan untuk dari "
+    "na ya wa kwa ni "
+    "ang ng sa mga ay"
 ).split()
 
+#: Letters that none of these languages use. A text with more of them than OTHER_LETTERS (a share of its
+#: characters) is in another language, whose function words aren't known here.
+FOREIGN = r"[\p{L}&&[^\x00-\u00FFŒœŐőŰű]]"
+OTHER_LETTERS = 0.02
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A text passes when ``measure`` lies in [least, most]; shorter texts than ``from_words`` pass anyway."""
+    """A text passes when ``measure`` lies in [least, most] or is null; shorter texts than ``from_words`` pass anyway."""
 
     name: str
     measure: str
@@ -78,8 +94,9 @@ def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> Data
     to an earlier line), ``n_repeat_words`` (words in five-word windows found
     twice or more) and ``n_stop_words``. Ratios (double):
     ``mean_word_length``, ``symbols_per_word``, ``stop_word_share`` and
-    ``repeated_line_share``, 0 for a text without words. A null text counts as
-    empty. Windows are compared by 64-bit hash.
+    ``repeated_line_share``, 0 for a text without words; ``stop_word_share`` is null
+    where the text's letters show a language without a list of stop words. A
+    null text counts as empty. Windows are compared by 64-bit hash.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     held = [F.col(f"d.`{c}`") for c in docs.columns if c != into]
@@ -89,6 +106,7 @@ def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> Data
         words_of(body).alias("w"),
         F.filter(F.split(body, "\n"), lambda line: line.rlike(f"[^{SEPARATORS}]")).alias("lines"),
         (F.size(F.split(body, SYMBOLS)) - 1).alias("symbols"),
+        (F.size(F.split(body, FOREIGN)) - 1).alias("foreign"),
     )
     hashed = split.select("*", F.transform("w", lambda x: F.xxhash64(x)).alias("h"))
     windows = F.transform(
@@ -104,6 +122,7 @@ def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> Data
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         _repeated_words(F.col("windows")).cast("bigint").alias("n_repeat_words"),
         F.size(F.filter("w", lambda x: F.lower(x).isin(STOP_WORDS))).cast("bigint").alias("n_stop_words"),
+        F.col("foreign"),
         # Filters on the measures would move below this step and compute them anew for each use; a row number stops them.
         F.monotonically_increasing_id().alias("row"),
     )
@@ -111,10 +130,10 @@ def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> Data
     ratios = [
         share("word_chars", "n_words").alias("mean_word_length"),
         share("n_symbols", "n_words").alias("symbols_per_word"),
-        share("n_stop_words", "n_words").alias("stop_word_share"),
+        F.when(F.col("foreign") <= OTHER_LETTERS * F.col("word_chars"), share("n_stop_words", "n_words")).alias("stop_word_share"),
         share("n_dup_lines", "n_lines").alias("repeated_line_share"),
     ]
-    return counted.select(*held, F.when(F.col("row") >= 0, F.struct(*counted.columns[1:-1], *ratios)).alias(into))
+    return counted.select(*held, F.when(F.col("row") >= 0, F.struct(*counted.columns[1:-2], *ratios)).alias(into))
 
 
 def passes(rules: tuple[Rule, ...], measures: str = "measures") -> Column:
@@ -127,7 +146,7 @@ def passes(rules: tuple[Rule, ...], measures: str = "measures") -> Column:
             inside &= value(rule.measure) >= rule.least
         if rule.most is not None:
             inside &= value(rule.measure) <= rule.most
-        tests.append((value("n_words") < rule.from_words) | inside)
+        tests.append((value("n_words") < rule.from_words) | F.coalesce(inside, F.lit(True)))
     return reduce(Column.__and__, tests, F.lit(True))
 
 

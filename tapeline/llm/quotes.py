@@ -1,12 +1,13 @@
 """Conversations from messages that quote each other, as e-mail and forum exports hold them.
 
-Lines that start with one or more > are quotations. Each run of quoted text (a
+Lines that start with one or more > may be quotations. Each run of quoted text (a
 line, two neighbouring lines, all lines quoted at one level) is hashed in
 normalised form and looked up among the runs that earlier messages of the
 conversation wrote themselves, the latest first. Where a quoted line is not
 found, because it was wrapped anew or shortened, windows of a few words are
 looked up too, which line breaks don't change. The message that most quoted text
-comes from is the one replied to. Quotations are then dropped.
+comes from is the one replied to. What was found is dropped from the text; lines
+that quote nothing in the conversation, such as a book or a Python prompt, stay.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapeline.llm.graphs import components, stored
+from tapeline.llm.graphs import stored
 from tapeline.llm.text import bind
 
 QUOTED = r"^\s*>[>\s]*"
@@ -26,6 +27,9 @@ WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
 #: Words in a window.
 WINDOW = 5
 
+#: Turns of a thread that are numbered together.
+PIECE = 10_000
+
 
 def _level(line: Column) -> Column:
     """How deeply a line is quoted: the number of > before its text."""
@@ -47,6 +51,11 @@ def _hashed(runs: Column, line: bool) -> Column:
         F.xxhash64(run).alias("hash"), F.length(run).cast("bigint").alias("length"), F.lit(line).alias("line")))
 
 
+def _bare(line: Column) -> Column:
+    """A line without quotation marks and spacing, in lower case."""
+    return F.regexp_replace(F.lower(F.regexp_replace(line, QUOTED, "")), r"\s+", "")
+
+
 def _line_runs(lines: Column) -> Column:
     """Single lines, neighbouring pairs and the whole, without spacing."""
     bare = F.transform(lines, lambda line: F.regexp_replace(line, r"\s+", ""))
@@ -68,25 +77,58 @@ def _origins(levels: DataFrame, runs: Column) -> DataFrame:
     # A running maximum: a frequent run finds one message and not all, in one pass over its rows.
     earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
     found = rows.withColumn("origin", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
-    return stored(found.where("level > 0").drop("hash"), "origins")
+    return stored(found.where("level > 0"), "origins")
 
 
-def without_quotes(text: Column) -> Column:
-    """The lines a message wrote itself."""
-    return F.trim(F.array_join(F.filter(F.split(text, "\n"), lambda line: _level(line) == 0), "\n"))
+def without_quotes(text: Column, hashes: Column, levels: Column) -> Column:
+    """The text without lines whose hash or level was found elsewhere, and without empty quotations if any was."""
+    found = lambda line: F.when(
+        line.rlike(r"[\p{L}\p{N}]"), F.array_contains(hashes, F.xxhash64(_bare(line))) | F.array_contains(levels, _level(line))
+    ).otherwise((F.size(hashes) > 0) | (F.size(levels) > 0))
+    return F.trim(F.array_join(F.filter(F.split(text, "\n"), lambda line: (_level(line) == 0) | ~found(line)), "\n"))
+
+
+def thread_starts(replies: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn`` and ``thread``, the turn at the end of its chain of ``origin`` turns.
+
+    Every message answers one earlier message at most, so each step doubles the
+    distance that all messages look back.
+    """
+    found = stored(replies.select("conv_id", "turn", F.col("origin").alias("thread")), "threads")
+    while True:
+        further = found.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"))
+        found = stored(found.join(further, ["conv_id", "thread"], "left").select(
+            "conv_id", "turn", F.coalesce("next", "thread").alias("thread"), F.col("next").isNotNull().alias("moved")), "threads")
+        if found.where("moved").isEmpty():
+            return found.drop("moved")
+
+
+def in_reply_order(linked: DataFrame) -> DataFrame:
+    """Adds ``position``, from 1, by thread and turn; long conversations are numbered in pieces."""
+    placed = linked.withColumn("piece", F.floor(F.col("turn") / PIECE))
+    piece = ["conv_id", "thread", "piece"]
+    before = Window.partitionBy("conv_id").orderBy("thread", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(*piece).count().withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
+    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in piece]
+    within = F.row_number().over(Window.partitionBy(*[f"l.{c}" for c in piece]).orderBy("turn"))
+    joined = placed.alias("l").join(sizes.alias("r"), same[0] & same[1] & same[2])
+    return joined.select(*[f"l.{c}" for c in linked.columns], (F.col("before") + within).alias("position"))
 
 
 def link(messages: DataFrame) -> DataFrame:
-    """``messages`` (conv_id, turn, role, text) without quotations, with ``reply_to`` and ``thread``.
+    """Conversations in reply order: ``conv_id``, ``position``, ``turn``, ``role``, ``reply_to``, ``thread`` and ``text``.
 
     ``reply_to`` is the earlier turn that most text quoted once comes from (the
     later one of equals), null if there is none; ``thread`` is the turn that the
     chain of replies starts with. Long runs outweigh frequent short ones, since
     each counts by the square of its length. A message whose answered message is
     missing has no ``reply_to``, but joins the thread of what it quotes more
-    deeply. Sorted by conversation, thread and turn, every message follows the
-    one it answers. Lines without a letter or digit link nothing. Null texts stay
-    null; messages with a null turn are kept unlinked.
+    deeply. By ``position``, every message follows the one it answers.
+
+    ``text`` has no quotations of the conversation's own messages. A passage that
+    was wrapped anew is dropped if half of its word windows or more were found.
+    Null texts stay null; messages with a null turn are kept unlinked, ahead of
+    the others. Messages that repeat a turn share its links.
     """
     rows = messages.select("conv_id", "turn", "role", "text")
     levels = rows.where("conv_id is not null and turn is not null").select(
@@ -95,14 +137,21 @@ def link(messages: DataFrame) -> DataFrame:
     changed = by_line.where("line and origin is null").select("conv_id", "turn", "level", F.lit(True).alias("changed")).distinct()
     unclear = levels.join(changed.select("conv_id").distinct(), "conv_id", "left_semi")
     unclear = unclear.join(changed, ["conv_id", "turn", "level"], "left").where("level = 0 or changed")
-    found = by_line.union(_origins(unclear, _word_runs(F.col("lines")))).where("origin is not null")
+    by_words = _origins(unclear, _word_runs(F.col("lines")))
+    found = by_line.union(by_words).where("origin is not null")
     votes = found.groupBy("conv_id", "turn", "level", "origin").agg(F.sum(F.col("length").cast("double") ** 2).alias("votes"))
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "votes", "origin"))
     nearest = stored(votes.groupBy("conv_id", "turn").agg(best.alias("best")).select(
         "conv_id", "turn", F.col("best.origin").alias("origin"), (F.col("best.nearness") == -1).alias("direct")), "replies")
-    parents = nearest.where("direct").select("conv_id", "turn", F.col("origin").alias("reply_to"))
-    ends = nearest.select(F.struct("conv_id", F.col("origin").alias("turn")).alias("a"), F.struct("conv_id", "turn").alias("b"))
-    threads = components(ends).select("id.conv_id", "id.turn", F.col("root.turn").alias("thread"))
-    linked = rows.join(parents, ["conv_id", "turn"], "left").join(threads, ["conv_id", "turn"], "left")
-    return linked.select("conv_id", "turn", "role", "reply_to", F.coalesce("thread", "turn").alias("thread"),
-                         without_quotes(F.col("text")).alias("text"))
+
+    turn = ["conv_id", "turn"]
+    known_lines = by_line.where("line and origin is not null").select(*turn, "hash", F.lit(None).cast("int").alias("level"))
+    half = F.avg(F.col("origin").isNotNull().cast("int")) >= 0.5
+    known_levels = by_words.groupBy(*turn, "level").agg(half.alias("half")).where("half")
+    quoted = known_lines.union(known_levels.select(*turn, F.lit(None).cast("bigint"), "level")).groupBy(*turn).agg(
+        F.collect_set("hash").alias("hashes"), F.collect_set("level").alias("levels"))
+    replies = nearest.select(*turn, F.when(F.col("direct"), F.col("origin")).alias("reply_to")).join(thread_starts(nearest), turn)
+    text = F.when(F.col("hashes").isNull(), F.col("text")).otherwise(without_quotes(F.col("text"), F.col("hashes"), F.col("levels")))
+    linked = rows.join(replies, turn, "left").join(quoted, turn, "left").select(
+        *turn, "role", "reply_to", F.coalesce("thread", "turn").alias("thread"), text.alias("text"))
+    return in_reply_order(linked).select("conv_id", "position", "turn", "role", "reply_to", "thread", "text")

@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 #: Text bytes handed to the tokenizer at a time.
 BATCH_BYTES = 4 << 20
 
-#: Distinct pieces whose counts a worker remembers between batches.
+#: Distinct pieces whose counts a worker remembers between batches, and characters in such a piece at most.
 REMEMBERED_PIECES = 200_000
+REMEMBERED_CHARS = 64
 
-#: A run of plain white space with the word after it. Byte-level vocabularies never
-#: merge a word with white space behind it, so texts can be cut before such a run.
-PIECE = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
+#: All characters that Unicode counts as white space.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-#: White space that PIECE doesn't cut at; a text holding any is encoded whole.
-OTHER_SPACE = re.compile(r"[^\S \t\r\n]")
+#: A run of white space with the word after it. Byte-level vocabularies never merge
+#: a word with white space behind it, so texts can be cut before such a run.
+PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
 class PieceCounter:
@@ -53,15 +54,18 @@ class PieceCounter:
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text."""
-        whole = [not self.splits or OTHER_SPACE.search(t) is not None for t in texts]
-        pieces = [[t] if w else PIECE.findall(t) for t, w in zip(texts, whole)]
+        pieces = [PIECE.findall(t) if self.splits else [t] for t in texts]
         new = list(set().union(*pieces) - self.known.keys())
         if len(self.known) + len(new) > REMEMBERED_PIECES:
             self.known = {}
             new = list(set().union(*pieces))
         self.known.update(zip(new, self.encoded_lengths(new)))
         known = self.known.__getitem__
-        return [sum(map(known, p)) for p in pieces]
+        counts = [sum(map(known, p)) for p in pieces]
+        for piece in new:
+            if len(piece) > REMEMBERED_CHARS:
+                del self.known[piece]
+        return counts
 
 
 @lru_cache(maxsize=4)

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Letters, with any digits and symbols between them that mask others.
+WORD = re.compile(r"[^\W\d_]+(?:[\d*@$!#]+[^\W\d_]+)*")
 
 #: Lengths of character n-grams, with < and > marking a word's ends.
 SIZES = (4, 5, 6)

@@ -78,6 +78,7 @@ def search(tree: Tree, query_id: int, query: np.ndarray, k: int, least: float) -
 
 def _answers(points: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     rows = []
+    points, queries = points.drop_duplicates("vec_id"), queries.drop_duplicates("query_id")
     if len(points) and len(queries):
         tree = build(points["vec_id"].to_numpy(), np.stack(points["vector"]).astype(np.int64))
         for query_id, vector, least in zip(queries["query_id"], queries["query"], queries["least"]):
@@ -91,15 +92,15 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``vector`` (integers, all of one length);
     rows where ``is_query`` holds are searched for among all others. Equal scores
-    go to the smaller id. Rows with a null id or vector take no part.
+    go to the smaller id. Rows with a null id or vector take no part; rows that
+    repeat an id are taken as copies of one.
     """
     whole = vectors.where("vec_id is not null and vector is not null")
     shards = max(1, -(-whole.count() // SHARD_ROWS))
     points = whole.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"))
     queries = points.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("shard").alias("home"))
-    blocks = max(1, -(-queries.count() // QUERY_ROWS))
 
-    def run(asked: DataFrame) -> DataFrame:
+    def run(asked: DataFrame, blocks: int) -> DataFrame:
         # Every task holds one shard and one block of queries, however many there are of either.
         asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
         spread = points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -107,10 +108,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         return pairs.applyInPandas(lambda p, q: _answers(p, q, k), RESULT)
 
     asked = queries.select("query_id", "query", F.col("home").alias("shard"), F.lit(None).cast("double").alias("least"))
-    first = stored(run(asked), "home-results")
+    first = stored(run(asked, 1), "home-results")  # a shard has no more queries of its own than vectors
     if shards > 1:
         kth = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("least"))
         others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != F.col("home")))
-        first = first.union(run(queries.join(kth, "query_id", "left").select("query_id", "query", others.alias("shard"), "least")))
+        blocks = max(1, -(-queries.count() // QUERY_ROWS))
+        elsewhere = queries.join(kth, "query_id", "left").select("query_id", "query", others.alias("shard"), "least")
+        first = first.union(run(elsewhere, blocks))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return first.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

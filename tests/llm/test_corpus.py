@@ -118,7 +118,7 @@ def test_replies_follow_quotes(spark):
     got = quotes.link(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     found = {(r["conv_id"], r["turn"]): (r["reply_to"], r["thread"], r["text"]) for r in got.collect()}
     assert found == {(1, 0): (None, 0, rows[0][3]), (1, 1): (0, 0, "Tuesday is better."), (1, 2): (1, 0, "Fine."),
-                     (1, 3): (None, 3, "Something else"), (1, None): (None, None, None), (2, 1): (None, 1, "who said that")}
+                     (1, 3): (None, 3, "Something else"), (1, None): (None, None, None), (2, 1): (None, 1, "> On Monday?\nwho said that")}
 
 
 def test_frequent_lines_lead_to_their_latest_writer(spark):
@@ -143,6 +143,63 @@ def test_rewrapped_and_deeper_quotes_link(spark):
                      (3, 0): (None, 0), (3, 1): (None, 1), (3, 2): (None, 2), (3, 3): (0, 0), (4, 0): (None, 0), (4, 1): (0, 0)}
 
 
+def test_text_that_quotes_nothing_in_the_conversation_stays(spark):
+    """Made-up messages."""
+    question, prompt = "How do I print a number in Python?", ">>> print(1)\n1"
+    book = "> It was a bright cold day in a made-up book\nas they say"
+    texts = [question, f"> {question}\n>\nLike this:\n{prompt}", book, "> Like this:\n> > How do I print\n> > a number in Python?\nThanks"]
+    got = quotes.link(spark.createDataFrame([(1, i, "a", t) for i, t in enumerate(texts)], "conv_id long, turn long, role string, text string"))
+    assert [r["text"] for r in got.orderBy("turn").collect()] == [question, f"Like this:\n{prompt}", book, "Thanks"]
+
+
+def test_reply_order_of_long_threads(spark, monkeypatch):
+    """Made-up messages: each answers a random earlier one, or none."""
+    monkeypatch.setattr(quotes, "PIECE", 7)
+    chance = random.Random(3)
+    own = ["".join(chance.choices("abcdefgh", k=12)) for _ in range(90)]
+    parents = [chance.choice([None, i - 1, i - 1, i - 1, chance.randrange(i)]) if i else None for i in range(90)]
+    rows = [(c, i, "a", own[i] if p is None else f"> {own[p]}\n{own[i]}") for c in (1, 2) for i, p in enumerate(parents)]
+    starts = {}
+    for i, p in enumerate(parents):
+        starts[i] = i if p is None else starts[p]
+    order = sorted(range(90), key=lambda i: (starts[i], i))
+    got = quotes.link(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {(r["conv_id"], r["position"], r["turn"], r["reply_to"], r["thread"], r["text"]) for r in got} == {
+        (c, n, i, parents[i], starts[i], own[i]) for c in (1, 2) for n, i in enumerate(order, 1)}
+
+
+def test_stop_words_only_count_where_they_are_known(spark):
+    """Made-up prose and word salad."""
+    texts = {
+        "russian": "Утром мы вышли из дома и долго шли вдоль реки, потому что мост был закрыт на ремонт. ",
+        "greek": "Το πρωί φύγαμε από το σπίτι και περπατήσαμε πολλή ώρα δίπλα στο ποτάμι, γιατί η γέφυρα ήταν κλειστή. ",
+        "japanese": "朝 家 を 出て 川沿い を 長く 歩きました 橋 が 工事 で 閉まって いた から です ",
+        "english": "We left the house in the morning and walked along the river for a long time, since the bridge was closed. ",
+        "salad": "table river window garden yellow market bridge summer paper silver mountain kitchen letter winter orange ",
+    }
+    frame = spark.createDataFrame([(k, t * 5) for k, t in texts.items()], "doc_id string, text string")
+    rules = tuple(r for r in quality.PROSE_RULES if r.name == "stop_words")
+    assert {r["doc_id"] for r in quality.measure(frame).where(quality.passes(rules)).collect()} == set(texts) - {"salad"}
+
+
+def test_other_spaces_split_texts_and_long_pieces_are_forgotten():
+    from tokenizers import Tokenizer
+
+    path = tokens.tokenizer_path("byte_bpe_50k.json")
+    library, counter = Tokenizer.from_file(path), tokens.PieceCounter(path)
+    chance = random.Random(1)
+    parts = ["a", "!", "été", " ", "  ", "\u00a0", "\u2003", "\x1c", "\x85", "\n", "\t ", "7", "'s", "\u3000", "z" * 90]
+    texts = ["".join(chance.choices(parts, k=30)) for _ in range(3000)]
+    assert counter.count(texts) == [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert max(map(len, counter.known)) <= tokens.REMEMBERED_CHARS
+
+
+def test_repeated_vectors_do_not_crowd_out_others(spark):
+    rows = [(i, [20 - i, 1]) for i in range(20)]
+    got = vectors.top_products(spark.createDataFrame([*rows, *rows, *rows], "vec_id long, vector array<long>"), F.col("vec_id") == 0, 5)
+    assert [(r["rank"], r["vec_id"]) for r in got.orderBy("rank").collect()] == [(i, i) for i in range(1, 6)]
+
+
 def test_vector_search(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SHARD_ROWS", 300)
     monkeypatch.setattr(vectors, "QUERY_ROWS", 7)
@@ -182,6 +239,8 @@ def test_mixing_loses_nothing_and_meets_its_goal(odd_docs, spark):
     mixed = mixing.mix(odd_docs)
     assert mixed.columns == odd_docs.columns
     assert mixed.distinct().count() == odd_docs.distinct().count()
+    order = [r["doc_id"] for r in mixing.mix(odd_docs, mixing.Goal(repeats=3.0)).collect()]
+    assert len(order) > odd_docs.count() and sum(a == b for a, b in zip(order, order[1:])) <= 2  # rows that the table repeats
     sources = spark.createDataFrame([("a", 900), ("b", 90), ("c", 10)], "source string, tokens long")
     weights = [r["weight"] for r in mixing.weights(sources, mixing.Goal(entropy=0.8, repeats=None)).collect()]
     assert abs(sum(weights) - 1) < 1e-9
