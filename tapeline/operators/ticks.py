@@ -241,6 +241,28 @@ def daily_summary(ticks: DataFrame) -> DataFrame:
     )
 
 
+def daily_returns(ticks: DataFrame) -> DataFrame:
+    """Per ticker and day ``change``, the last price against that of the latest earlier day with one, less 1."""
+    traded = ticks.where(tick_time_valid("time") & (F.col("averagePrice") > 0))
+    prices = traded.groupBy("ticker", "trade_date").agg(_last_price(F.lit(True)).alias("price"))
+    before = F.lag("price").over(Window.partitionBy("ticker").orderBy("trade_date"))
+    return prices.select("ticker", "trade_date", (F.col("price") / before - 1).alias("change")).where(F.col("change").isNotNull())
+
+
+def index_levels(ticks: DataFrame, members: DataFrame) -> DataFrame:
+    """Daily level of each index, from 100: its members of the day weigh the same, as they join and leave.
+
+    Trades shrink to one return per ticker and day before they meet the index rows.
+    """
+    listed = members.select("index_code", "ticker", "added_on", "removed_on").distinct()
+    inside = (F.col("added_on") <= F.col("trade_date")) & (F.col("removed_on").isNull() | (F.col("removed_on") > F.col("trade_date")))
+    held = join_dimension(daily_returns(ticks), listed, on="ticker", how="inner").where(inside)
+    once = held.select("index_code", "ticker", "trade_date", "change").distinct()
+    days = once.groupBy("index_code", "trade_date").agg(F.count("*").alias("members"), F.avg("change").alias("change"))
+    so_far = Window.partitionBy("index_code").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("index_code", "trade_date", "members", (F.product(1 + F.col("change")).over(so_far) * 100).alias("level"))
+
+
 def return_correlation(ticks: DataFrame, members: DataFrame) -> DataFrame:
     """Pearson correlation of daily returns for each two ``members`` with two common days or more.
 
@@ -248,11 +270,7 @@ def return_correlation(ticks: DataFrame, members: DataFrame) -> DataFrame:
     so the pairing grows with the index and its days, not with trading.
     Correlation is null where either member's returns are all equal.
     """
-    traded = ticks.where(tick_time_valid("time") & (F.col("averagePrice") > 0))
-    prices = join_dimension(traded, members.select("ticker").distinct(), on="ticker", how="left_semi")
-    prices = prices.groupBy("ticker", "trade_date").agg(_last_price(F.lit(True)).alias("price"))
-    before = F.lag("price").over(Window.partitionBy("ticker").orderBy("trade_date"))
-    returns = prices.withColumn("change", F.col("price") / before - 1).where(F.col("change").isNotNull())
+    returns = daily_returns(join_dimension(ticks, members.select("ticker").distinct(), on="ticker", how="left_semi"))
     one, other = (returns.select("trade_date", F.col("ticker").alias(f"ticker_{x}"), F.col("change").alias(x)) for x in "ab")
     pairs = one.join(other, "trade_date").where("ticker_a < ticker_b").groupBy("ticker_a", "ticker_b")
     varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))

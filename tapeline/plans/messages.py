@@ -46,12 +46,13 @@ def bar_message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_archive_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the bar archive from the topic, so that weeks sent again no longer count twice.
 
-    Writes ``archive`` (one bar per ticker and minute), ``undecodable`` (messages)
+    Decodes every message once into ``published``, then writes ``archive`` (one bar per ticker and minute), ``undecodable`` (messages)
     and ``unusable`` (bars without ticker or time) to a new folder; returns the archive.
     """
     root = fresh_dir(spark, "bar-rebuild")
     messages = Tables(spark, data_dir).bar_messages()
-    bars = G.published_bars(messages)
+    G.published_bars(messages).write.parquet(os.path.join(root, "published"))
+    bars = spark.read.parquet(os.path.join(root, "published"))
     G.bar_rejects(messages).distinct().write.parquet(os.path.join(root, "undecodable"))
     bars.where("ticker is null or time is null").distinct().write.parquet(os.path.join(root, "unusable"))
     G.newest_bars(bars).write.parquet(os.path.join(root, "archive"))

@@ -69,6 +69,12 @@ def universe_return_correlation(
     return K.return_correlation(t.ticks(), index_members(t.index_members(), index_code, on_date))
 
 
+def index_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily level of each index universe, following its members as they join and leave."""
+    t = Tables(spark, data_dir)
+    return K.index_levels(t.ticks(), t.index_members())
+
+
 def tick_time_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct trade time text with its ``HH:mm:ss`` form (null when invalid)."""
     return K.time_text_report(Tables(spark, data_dir).ticks()).select("raw", "normalised")
@@ -196,3 +202,18 @@ FROM returns a JOIN returns b ON a.trade_date = b.trade_date AND a.ticker < b.ti
 WHERE a.r IS NOT NULL AND b.r IS NOT NULL
 GROUP BY a.ticker, b.ticker HAVING count(*) >= 2
 """
+INDEX_LEVEL_DAILY_SQL = f"""
+WITH prices AS (
+  SELECT ticker, trade_date, averagePrice AS price FROM ticks WHERE {TICK_TIME_OK} AND averagePrice > 0
+  QUALIFY row_number() OVER (PARTITION BY ticker, trade_date ORDER BY {TICK_SECONDS} DESC, seq DESC) = 1
+), returns AS (
+  SELECT ticker, trade_date, price / lag(price) OVER (PARTITION BY ticker ORDER BY trade_date) - 1 AS r FROM prices
+), days AS (
+  SELECT index_code, trade_date, count(*) AS members, avg(r) AS r FROM (
+    SELECT DISTINCT index_code, r.ticker, trade_date, r FROM returns r JOIN index_members m
+      ON r.ticker = m.ticker AND added_on <= trade_date AND (removed_on IS NULL OR removed_on > trade_date)
+    WHERE r IS NOT NULL)
+  GROUP BY index_code, trade_date
+)
+SELECT index_code, trade_date, members, 100 * product(1 + r) OVER (PARTITION BY index_code ORDER BY trade_date) AS level FROM days
+"""

@@ -48,6 +48,7 @@ JOBS = [
     (ticks, "current_monday"),
     (ticks, "daily_market_summary"),
     (ticks, "universe_return_correlation"),
+    (ticks, "index_level_daily"),
     (prices, "trade_price_deviation"),
     (prices, "five_minute_bars"),
     (live, "live_minute_bars"),
