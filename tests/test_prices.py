@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+import statistics
 from collections import Counter
 
 import pytest
@@ -10,7 +11,8 @@ from compare import normalised
 
 from tapeline.operators import activity, prices
 from tapeline.operators import messages as G
-from tapeline.schemas import BAR, MESSAGE, TICK
+from tapeline.operators import ticks as K
+from tapeline.schemas import BAR, INDEX_MEMBER, MESSAGE, TICK
 
 DAY = dt.datetime(2026, 3, 6)  # a Friday
 
@@ -130,3 +132,56 @@ def test_field_types(spark):
     got = {(r["field"], r["type"]): (r["records"], r["first_seen"].minute, r["last_seen"].minute) for r in G.field_types(frame).collect()}
     once = {("b", "number"), ("c", "number"), ("d", "number"), ("e", "null"), ("f", "string"), ("g", "array"), ("h", "object"), ("i", "boolean")}
     assert got == dict.fromkeys(once, (1, 0, 0)) | {("a", "integer"): (2, 0, 2), ("a", "string"): (1, 1, 1)}
+
+
+def test_daily_prices_returns_and_index_levels(spark):
+    chance = random.Random(11)
+    days = [dt.date(2026, 3, d) for d in (2, 3, 4, 5, 6, 9)]
+    ticks = []
+    for seq in range(400):
+        time = chance.choice(["9:15:00", "14:44:59", "10:00:00", "nonsense", None])
+        price = chance.choice([None, 0.0, *(100.0 + p for p in range(9))])
+        ticks.append((seq, chance.choice("ABCD"), chance.choice(days), time, None, None, chance.choice([None, 10, 20]), price, None, None, None))
+    members = [("X", "A", days[0], None), ("X", "B", days[1], days[4]), ("X", "B", days[5], None), ("X", "C", days[2], None), ("X", "C", days[2], None), ("Y", "D", days[3], None)]
+    frame = spark.createDataFrame(ticks + ticks[:50], TICK)
+    valid = lambda t: t[3] and t[3][0].isdigit()
+    clock = lambda t: (t[3].rjust(8, "0"), t[0])
+
+    def price(ticker, day, least):
+        held = [t for t in ticks if t[1] == ticker and t[2] == day and valid(t) and t[7] is not None and t[7] >= least]
+        return max(held, key=clock)[7] if held else None
+
+    changes = {}
+    for ticker in "ABCD":
+        before = None
+        for day in days:
+            now = price(ticker, day, 1)
+            if now and before:
+                changes[ticker, day] = now / before - 1
+            before = now or before
+    levels, expected = {"X": 100.0, "Y": 100.0}, []
+    for day in days:
+        for code in "XY":
+            inside = {m[1] for m in members if m[0] == code and m[2] <= day and (m[3] is None or m[3] > day)}
+            found = [changes[t, day] for t in inside if (t, day) in changes]
+            if found:
+                levels[code] *= 1 + sum(found) / len(found)
+                expected.append((code, day, len(found), levels[code]))
+    listed = spark.createDataFrame(members, INDEX_MEMBER)
+    assert normalised(K.index_levels(frame, listed).collect()) == normalised(expected)
+
+    pairs = []
+    for a, b in (("A", "B"), ("A", "C"), ("B", "C")):
+        both = [(changes[a, d], changes[b, d]) for d in days if (a, d) in changes and (b, d) in changes]
+        if len(both) > 1:
+            pairs.append((a, b, len(both), statistics.correlation(*zip(*both))))
+    got = K.return_correlation(frame, listed.where("index_code = 'X'"))
+    assert normalised(got.collect()) == normalised(pairs)
+
+    for r in K.daily_summary(frame).collect():
+        held = [t for t in ticks if t[1] == r["ticker"] and t[2] == r["trade_date"]]
+        valued = [t for t in held if t[6] is not None and t[7] is not None]
+        earlier = [p for d in days if d < r["trade_date"] and (p := price(r["ticker"], d, 0)) is not None]
+        assert (r["trades"], r["last_price"], r["previous_price"]) == (len(held), price(r["ticker"], r["trade_date"], 0), earlier[-1] if earlier else None)
+        assert r["volume"] == (sum(t[6] or 0 for t in held) or None)
+        assert r["traded_value"] == (sum(t[6] * t[7] for t in valued) if valued else None)
