@@ -1,17 +1,21 @@
 """Conversations from messages that quote each other, as e-mail and forum exports hold them.
 
-Lines that start with one or more > may be quotations. Each run of quoted text (a
-line, two neighbouring lines, all lines quoted at one level) is hashed in
-normalised form and looked up among the runs that earlier messages of the
-conversation wrote themselves, the latest first. Where a quoted line is not
-found, because it was wrapped anew or shortened, windows of a few words are
-looked up too, which line breaks don't change. The message that most quoted text
-comes from is the one replied to. What was found is dropped from the text; lines
+Lines that start with one or more > may be quotations. All lines quoted at one
+level are hashed in normalised form and looked up among what earlier messages of
+the conversation wrote themselves, the latest first. Most quotations are found
+that way. Shortened or mixed ones are looked up by line and by pairs of lines.
+Where a line was wrapped anew, windows of a few words are looked up too, which
+line breaks don't change. The message that most quoted text comes from is the one
+replied to. What was found is dropped from the text; lines
 that quote nothing in the conversation, such as a book or a Python prompt, stay.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +31,8 @@ WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
 #: Words in a window.
 WINDOW = 5
 
-#: Turns of a thread that are numbered together.
-PIECE = 10_000
+#: Neighbouring turns of a conversation that are followed and numbered together.
+PIECE = 1_000
 
 
 def _level(line: Column) -> Column:
@@ -56,12 +60,16 @@ def _bare(line: Column) -> Column:
     return F.regexp_replace(F.lower(F.regexp_replace(line, QUOTED, "")), r"\s+", "")
 
 
+def _whole(lines: Column) -> Column:
+    """All lines as one run, without spacing."""
+    return _hashed(F.array(F.regexp_replace(F.array_join(lines, ""), r"\s+", "")), False)
+
+
 def _line_runs(lines: Column) -> Column:
-    """Single lines, neighbouring pairs and the whole, without spacing."""
+    """Single lines and neighbouring pairs, without spacing."""
     bare = F.transform(lines, lambda line: F.regexp_replace(line, r"\s+", ""))
     pairs = lambda xs: F.transform(F.slice(xs, 2, F.size(xs)), lambda x, i: F.concat(F.get(xs, i), x))
-    return bind(bare, lambda xs: F.concat(
-        _hashed(xs, True), _hashed(F.concat(pairs(xs), F.array(F.array_join(xs, ""))), False)))
+    return bind(bare, lambda xs: F.concat(_hashed(xs, True), _hashed(pairs(xs), False)))
 
 
 def _word_runs(lines: Column) -> Column:
@@ -71,6 +79,17 @@ def _word_runs(lines: Column) -> Column:
         F.slice(ws, WINDOW, F.size(ws)), lambda w, i: F.array_join(F.slice(ws, i + 1, WINDOW), " ")), False))
 
 
+def _by_level(rows: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn``, ``level`` and its ``lines``."""
+    return rows.select("conv_id", "turn", F.explode(_levels(F.col("text"))).alias("at")).select("conv_id", "turn", "at.*")
+
+
+def _unclear(rows: DataFrame, left: DataFrame) -> DataFrame:
+    """The levels in ``left``, and what the messages of their conversations wrote themselves."""
+    levels = _by_level(rows.join(left.select("conv_id").distinct(), "conv_id", "left_semi"))
+    return levels.join(left.withColumn("left", F.lit(True)), ["conv_id", "turn", "level"], "left").where("level = 0 or left")
+
+
 def _origins(levels: DataFrame, runs: Column) -> DataFrame:
     """Each quoted run with ``origin``, the latest earlier turn that wrote it, null if none did."""
     rows = levels.select("conv_id", "turn", "level", F.explode(runs).alias("run")).select("conv_id", "turn", "level", "run.*")
@@ -91,16 +110,39 @@ def without_quotes(text: Column, hashes: Column, levels: Column) -> Column:
 def thread_starts(replies: DataFrame) -> DataFrame:
     """``conv_id``, ``turn`` and ``thread``, the turn at the end of its chain of ``origin`` turns.
 
-    Every message answers one earlier message at most, so each step doubles the
-    distance that all messages look back.
+    Every message answers one earlier message at most. Chains are followed
+    within pieces of a conversation first. Only the turns at which chains enter
+    another piece take part in the joins after that, each of which doubles the
+    number of pieces looked back.
     """
-    found = stored(replies.select("conv_id", "turn", F.col("origin").alias("thread")), "threads")
-    while True:
-        further = found.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"))
-        found = stored(found.join(further, ["conv_id", "thread"], "left").select(
-            "conv_id", "turn", F.coalesce("next", "thread").alias("thread"), F.col("next").isNotNull().alias("moved")), "threads")
-        if found.where("moved").isEmpty():
-            return found.drop("moved")
+    size = PIECE
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = batch.column("steps")
+            turn, origin = (c.to_numpy() for c in steps.flatten().flatten())
+            piece = np.repeat(np.arange(batch.num_rows), steps.value_lengths().to_numpy())
+            place, wanted = piece * size + turn % size, piece * size + origin % size
+            at = np.minimum(np.searchsorted(place, wanted), len(place) - 1)
+            above = np.where((origin // size == turn // size) & (place[at] == wanted), at, np.arange(len(place)))
+            while not np.array_equal(above, above[above]):
+                above = above[above]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("conv_id").take(pa.array(piece)), pa.array(turn), pa.array(origin[above])], ["conv_id", "turn", "thread"])
+
+    piece = lambda turn: F.floor(F.col(turn) / size)
+    steps = F.sort_array(F.collect_list(F.struct(F.col("turn").cast("bigint"), F.col("origin").cast("bigint"))))
+    pieces = replies.groupBy("conv_id", piece("turn").alias("piece")).agg(steps.alias("steps")).select("conv_id", "steps")
+    kind = replies.schema["conv_id"].dataType.simpleString()
+    found = stored(pieces.mapInArrow(follow, f"conv_id {kind}, turn bigint, thread bigint"), "threads")
+
+    entered = found.where(piece("thread") != piece("turn")).select("conv_id", F.col("thread").alias("turn")).distinct()
+    entries = stored(found.join(entered, ["conv_id", "turn"], "left_semi").withColumn("moved", F.lit(True)), "entries")
+    onward = lambda: entries.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"))
+    while not entries.where("moved").isEmpty():
+        entries = stored(entries.join(onward(), ["conv_id", "thread"], "left").select(
+            "conv_id", "turn", F.coalesce("next", "thread").alias("thread"), F.col("next").isNotNull().alias("moved")), "entries")
+    return found.join(onward(), ["conv_id", "thread"], "left").select("conv_id", "turn", F.coalesce("next", "thread").alias("thread"))
 
 
 def in_reply_order(linked: DataFrame) -> DataFrame:
@@ -131,23 +173,23 @@ def link(messages: DataFrame) -> DataFrame:
     the others. Messages that repeat a turn share its links.
     """
     rows = messages.select("conv_id", "turn", "role", "text")
-    levels = rows.where("conv_id is not null and turn is not null").select(
-        "conv_id", "turn", F.explode(_levels(F.col("text"))).alias("at")).select("conv_id", "turn", "at.*")
-    by_line = _origins(levels, _line_runs(F.col("lines")))
-    changed = by_line.where("line and origin is null").select("conv_id", "turn", "level", F.lit(True).alias("changed")).distinct()
-    unclear = levels.join(changed.select("conv_id").distinct(), "conv_id", "left_semi")
-    unclear = unclear.join(changed, ["conv_id", "turn", "level"], "left").where("level = 0 or changed")
-    by_words = _origins(unclear, _word_runs(F.col("lines")))
-    found = by_line.union(by_words).where("origin is not null")
+    known = rows.where("conv_id is not null and turn is not null")
+    turn, level = ["conv_id", "turn"], ["conv_id", "turn", "level"]
+    by_level = _origins(_by_level(known), _whole(F.col("lines")))
+    complete = by_level.groupBy(*level).agg(F.every(F.col("origin").isNotNull()).alias("complete"))
+    partial = stored(complete.where("not complete").select(*level), "partial")
+    by_line = _origins(_unclear(known, partial), _line_runs(F.col("lines")))
+    changed = stored(by_line.where("line and origin is null").select(*level).distinct(), "changed")
+    by_words = _origins(_unclear(known, changed), _word_runs(F.col("lines")))
+    found = by_level.union(by_line).union(by_words).where("origin is not null")
     votes = found.groupBy("conv_id", "turn", "level", "origin").agg(F.sum(F.col("length").cast("double") ** 2).alias("votes"))
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "votes", "origin"))
     nearest = stored(votes.groupBy("conv_id", "turn").agg(best.alias("best")).select(
         "conv_id", "turn", F.col("best.origin").alias("origin"), (F.col("best.nearness") == -1).alias("direct")), "replies")
 
-    turn = ["conv_id", "turn"]
     known_lines = by_line.where("line and origin is not null").select(*turn, "hash", F.lit(None).cast("int").alias("level"))
     half = F.avg(F.col("origin").isNotNull().cast("int")) >= 0.5
-    known_levels = by_words.groupBy(*turn, "level").agg(half.alias("half")).where("half")
+    known_levels = complete.where("complete").union(by_words.groupBy(*level).agg(half.alias("half")).where("half"))
     quoted = known_lines.union(known_levels.select(*turn, F.lit(None).cast("bigint"), "level")).groupBy(*turn).agg(
         F.collect_set("hash").alias("hashes"), F.collect_set("level").alias("levels"))
     replies = nearest.select(*turn, F.when(F.col("direct"), F.col("origin")).alias("reply_to")).join(thread_starts(nearest), turn)

@@ -152,6 +152,14 @@ def test_text_that_quotes_nothing_in_the_conversation_stays(spark):
     assert [r["text"] for r in got.orderBy("turn").collect()] == [question, f"Like this:\n{prompt}", book, "Thanks"]
 
 
+def test_messages_that_repeat_a_turn_keep_what_only_one_of_them_quotes(spark):
+    """Made-up messages."""
+    rows = [(1, 0, "a", "Hello there"), (1, 1, "b", "> Hello there\nHi"), (1, 1, "b", "> from a made-up book\nHi")]
+    got = quotes.link(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r["turn"], r["reply_to"], r["text"]) for r in got if r["turn"]) == [
+        (1, 0, "> from a made-up book\nHi"), (1, 0, "Hi")]
+
+
 def test_reply_order_of_long_threads(spark, monkeypatch):
     """Made-up messages: each answers a random earlier one, or none."""
     monkeypatch.setattr(quotes, "PIECE", 7)
