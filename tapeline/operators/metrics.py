@@ -34,7 +34,7 @@ from tapeline.functions.ordering import (
     open_from_first_key,
 )
 from tapeline.functions.times import bar_time, format_bar_time
-from tapeline.schemas import METRIC_KEYS
+from tapeline.schemas import BAR_FIELDS, METRIC_KEYS
 
 TS = "bar_ts"
 
@@ -136,6 +136,19 @@ def ticker_metrics(bars: DataFrame, extra_keys: list[str] | None = None) -> Data
     return metrics.select(*[c for c in metrics.columns if c not in (extra_keys or [])], *(extra_keys or []))
 
 
+def replay_effect(bars: DataFrame) -> DataFrame:
+    """Metrics with every bar counted (``deduplicated`` false) and with identical bars counted once (true).
+
+    Copies only change the volume, so both come from one pass over the distinct
+    bars and their numbers of copies.
+    """
+    copies = bars.groupBy(*BAR_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    both = copies.withColumn("deduplicated", F.explode(F.array(F.lit(False), F.lit(True))))
+    counted = F.when(F.col("deduplicated"), F.col("volume")).otherwise(F.col("volume") * F.col("copies"))
+    metrics = ticker_metrics(both.withColumn("volume", counted), ["deduplicated"])
+    return metrics.select(*METRIC_KEYS, "deduplicated", *[c for c in metrics.columns if c not in (*METRIC_KEYS, "deduplicated")])
+
+
 def metrics_documents(metrics: DataFrame) -> DataFrame:
     """Metric rows conformed to the search-index mapping: eleven fields, times as text."""
     return metrics.select(

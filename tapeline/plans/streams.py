@@ -144,22 +144,31 @@ def tick_ingest_flat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def stream_bar_metrics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep per-ticker metrics current while bar messages stream in; return them as they are at the end."""
-    root = fresh_dir(spark, "bar-metrics")
+def run_bar_metrics(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> str:
+    """Drain the bar topic at ``source`` into an index of per-ticker metrics; return the index path.
+
+    Another run with the same ``root`` continues from its checkpoint: it reads
+    new messages only and adds them to the metrics so far.
+    """
     index = os.path.join(root, "index")
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         S.upsert_metric_documents(batch, index, batch_id)
 
     query = S.start_bar_metrics(
-        file_messages(spark, table_path(data_dir, "bar_messages"), max_files_per_trigger=max_files_per_trigger),
+        file_messages(spark, source, max_files_per_trigger=max_files_per_trigger),
         publish_batch,
         os.path.join(root, "checkpoint"),
         state_partitions=default_parallelism(spark),
     )
     S.await_all([query])
-    return read_documents(spark, index, METRIC_KEYS)
+    return index
+
+
+def stream_bar_metrics(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep per-ticker metrics current while bar messages stream in; return them as they are at the end."""
+    source, root = table_path(data_dir, "bar_messages"), fresh_dir(spark, "bar-metrics")
+    return read_documents(spark, run_bar_metrics(spark, source, root, max_files_per_trigger), METRIC_KEYS)
 
 
 def dual_stream_session(spark: SparkSession, data_dir: str) -> DataFrame:
