@@ -24,6 +24,9 @@ SHARD_ROWS = 20_000
 QUERY_ROWS = 5_000
 LEAF_ROWS = 256
 
+#: Below every score.
+LOWEST = -(2**63)
+
 RESULT = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -56,9 +59,11 @@ def build(ids: np.ndarray, vectors: np.ndarray) -> Tree:
     return Tree(ids[order], vectors[order], spans, children, np.array(low, float), np.array(high, float))
 
 
-def search(tree: Tree, query_id: int, query: np.ndarray, k: int, least: float) -> list[tuple[int, int]]:
+def search(tree: Tree, query_id: int, query: np.ndarray, k: int, least: int) -> list[tuple[int, int]]:
     """The k best (score, -id) among vectors scoring ``least`` or more, without the query itself."""
     limits = tree.high @ np.maximum(query, 0) + tree.low @ np.minimum(query, 0)
+    # Floating point may round a limit down, by far less than this share of the products' sizes.
+    limits += 1e-12 * (np.maximum(np.abs(tree.high), np.abs(tree.low)) @ np.abs(query))
     best: list[tuple[int, int]] = []
     nodes = [(-limits[0], 0)]
     while nodes and -nodes[0][0] >= least:
@@ -82,7 +87,7 @@ def _answers(points: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFram
     if len(points) and len(queries):
         tree = build(points["vec_id"].to_numpy(), np.stack(points["vector"]).astype(np.int64))
         for query_id, vector, least in zip(queries["query_id"], queries["query"], queries["least"]):
-            found = search(tree, query_id, np.asarray(vector, np.int64), k, -np.inf if pd.isna(least) else least)
+            found = search(tree, query_id, np.asarray(vector, np.int64), k, least)
             rows += [(query_id, -negative, score) for score, negative in found]
     return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"]).astype("int64")
 
@@ -97,7 +102,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """
     whole = vectors.where("vec_id is not null and vector is not null")
     shards = max(1, -(-whole.count() // SHARD_ROWS))
-    points = whole.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"))
+    points = whole.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"))
     queries = points.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.col("shard").alias("home"))
 
     def run(asked: DataFrame, blocks: int) -> DataFrame:
@@ -107,13 +112,14 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         pairs = spread.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
         return pairs.applyInPandas(lambda p, q: _answers(p, q, k), RESULT)
 
-    asked = queries.select("query_id", "query", F.col("home").alias("shard"), F.lit(None).cast("double").alias("least"))
+    asked = queries.select("query_id", "query", F.col("home").alias("shard"), F.lit(LOWEST).alias("least"))
     first = stored(run(asked, 1), "home-results")  # a shard has no more queries of its own than vectors
     if shards > 1:
-        kth = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("least"))
+        kth = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
         others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != F.col("home")))
         blocks = max(1, -(-queries.count() // QUERY_ROWS))
-        elsewhere = queries.join(kth, "query_id", "left").select("query_id", "query", others.alias("shard"), "least")
+        known = F.coalesce("least", F.lit(LOWEST)).alias("least")
+        elsewhere = queries.join(kth, "query_id", "left").select("query_id", "query", others.alias("shard"), known)
         first = first.union(run(elsewhere, blocks))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return first.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -223,6 +223,22 @@ def test_vector_search(spark, monkeypatch):
     assert got == expected
 
 
+def test_vector_search_over_shards_in_different_partitions(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD_ROWS", 30)
+    made = np.random.default_rng(3).integers(-(10**8), 10**8, (200, 6))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, vector array<long>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {tuple(r) for r in vectors.top_products(frame, F.col("vec_id") % 50 == 0, 5).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    expected = set()
+    for q in range(0, 200, 50):
+        best = sorted((-int(made[q] @ made[i]), i) for i in range(200) if i != q)[:5]
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert got == expected
+
+
 def test_piece_ids_are_the_librarys_and_decode_back(spark, odd_docs):
     from sentencepiece import SentencePieceProcessor
 
