@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.schemas import BAR, TICK
-from tapeline.session import default_parallelism, fresh_dir
+from tapeline.session import fresh_dir
 from tapeline.sources.streams import file_table_stream
-from tapeline.sources.tables import Tables, table_path
+from tapeline.sources.tables import Tables, table_partitions, table_path
 from tapeline.plans.sql import BAR_TS, TICK_SECONDS, TICK_TIME_OK
 from tapeline.streaming import live
 from tapeline.streaming.ingest import await_all
@@ -25,7 +25,7 @@ def live_minute_bars(spark: SparkSession, data_dir: str, max_files_per_trigger:
     target = os.path.join(root, "bars")
     ticks = file_table_stream(spark, table_path(data_dir, "ticks"), TICK, max_files_per_trigger=max_files_per_trigger)
     companies = Tables(spark, data_dir).companies()
-    await_all([live.start_trade_bars(ticks, companies, target, os.path.join(root, "checkpoint"), state_partitions=default_parallelism(spark))])
+    await_all([live.start_trade_bars(ticks, companies, target, os.path.join(root, "checkpoint"), state_partitions=table_partitions(spark, data_dir, "ticks"))])
     return live.read_trade_bars(spark, target)
 
 
@@ -35,7 +35,7 @@ def bar_trade_reconciliation(spark: SparkSession, data_dir: str, max_files_per_t
     target = os.path.join(root, "minutes")
     bars = file_table_stream(spark, table_path(data_dir, "bar_archive"), BAR, max_files_per_trigger=max_files_per_trigger)
     ticks = file_table_stream(spark, table_path(data_dir, "ticks"), TICK, max_files_per_trigger=max_files_per_trigger)
-    await_all([live.start_reconciliation(bars, ticks, target, os.path.join(root, "checkpoint"), state_partitions=default_parallelism(spark))])
+    await_all([live.start_reconciliation(bars, ticks, target, os.path.join(root, "checkpoint"), state_partitions=table_partitions(spark, data_dir, "bar_archive", "ticks"))])
     return live.read_disagreements(spark, target)
 
 
@@ -44,7 +44,7 @@ def trading_bursts(spark: SparkSession, data_dir: str, pause: int = 10, max_file
     root = fresh_dir(spark, "bursts")
     target = os.path.join(root, "bursts")
     ticks = file_table_stream(spark, table_path(data_dir, "ticks"), TICK, max_files_per_trigger=max_files_per_trigger)
-    await_all([live.start_bursts(ticks, target, os.path.join(root, "checkpoint"), pause, state_partitions=default_parallelism(spark))])
+    await_all([live.start_bursts(ticks, target, os.path.join(root, "checkpoint"), pause, state_partitions=table_partitions(spark, data_dir, "ticks"))])
     return live.read_bursts(spark, target, pause)
 
 

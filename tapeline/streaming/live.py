@@ -20,7 +20,7 @@ from tapeline.operators import bars as B
 from tapeline.operators.joins import join_dimension
 from tapeline.operators.ticks import valid_trades
 from tapeline.schemas import BAR_FIELDS
-from tapeline.session import shuffle_partitions
+from tapeline.session import stream_settings
 from tapeline.sinks.index import read_documents, upsert_documents
 
 
@@ -31,7 +31,7 @@ def distinct_trades(ticks: DataFrame) -> DataFrame:
 
 def _start(changes: DataFrame, deliver, checkpoint: str, trigger: dict | None, state_partitions: int | None) -> StreamingQuery:
     writer = changes.writeStream.outputMode("update").foreachBatch(deliver).option("checkpointLocation", checkpoint)
-    with shuffle_partitions(changes.sparkSession, state_partitions):
+    with stream_settings(changes.sparkSession, state_partitions):
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

@@ -12,6 +12,7 @@ import pytest
 from compare import normalised
 from pyspark.sql import functions as F
 
+from tapeline import session
 from tapeline.operators.offsets import offset_runs
 from tapeline.plans import live as jobs
 from tapeline.schemas import BAR, COMPANY, TICK
@@ -101,6 +102,20 @@ def test_a_report_is_withdrawn_once_bars_and_trades_agree(spark, batches):
     assert found == {(16, 100, 90), (17, 5, None), (19, 0, None), (20, None, 7)}
 
 
+@pytest.mark.parametrize("job", [jobs.live_minute_bars, jobs.trading_bursts, jobs.bar_trade_reconciliation])
+def test_state_is_on_disk_in_partitions_that_do_not_grow(spark, monkeypatch, job):
+    made = []
+    monkeypatch.setattr(jobs, "fresh_dir", lambda *a: made.append(fresh_dir(*a)) or made[-1])
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    rows = made_trades(3)
+    root = stored(spark, 1, ticks=(rows, TICK), bar_archive=([], BAR), companies=([], COMPANY))
+    job(spark, root)
+    state = os.path.join(made[-1].removeprefix("file:"), "checkpoint", "state", "0")
+    parts = [p for p in os.listdir(state) if p.isdigit()]
+    assert len(parts) == -(-len(rows) // 50)
+    assert all(any(f.endswith((".changelog", ".zip")) for f in os.listdir(os.path.join(state, p))) for p in parts)
+
+
 @pytest.mark.parametrize("piece", [1, 3, 10, 1000])
 def test_offset_runs_join_across_pieces(spark, piece):
     present = [0, 1, 2, 3, 4, 5, 6, 7, 9, 10, 11, 19, 20, 29, 30, 31, 50]
