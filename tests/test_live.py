@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tapeline import session
 from tapeline.operators.offsets import offset_runs
 from tapeline.plans import live as jobs
+from tapeline.plans import streams
 from tapeline.schemas import BAR, COMPANY, TICK
 from tapeline.session import fresh_dir
 
@@ -102,10 +103,11 @@ def test_a_report_is_withdrawn_once_bars_and_trades_agree(spark, batches):
     assert found == {(16, 100, 90), (17, 5, None), (19, 0, None), (20, None, 7)}
 
 
-@pytest.mark.parametrize("job", [jobs.live_minute_bars, jobs.trading_bursts, jobs.bar_trade_reconciliation])
+@pytest.mark.parametrize("job", [jobs.live_minute_bars, jobs.trading_bursts, jobs.bar_trade_reconciliation, streams.stream_tick_per_minute])
 def test_state_is_on_disk_in_partitions_that_do_not_grow(spark, monkeypatch, job):
     made = []
-    monkeypatch.setattr(jobs, "fresh_dir", lambda *a: made.append(fresh_dir(*a)) or made[-1])
+    for module in (jobs, streams):
+        monkeypatch.setattr(module, "fresh_dir", lambda *a: made.append(fresh_dir(*a)) or made[-1])
     monkeypatch.setattr(session, "TASK_ROWS", 50)
     rows = made_trades(3)
     root = stored(spark, 1, ticks=(rows, TICK), bar_archive=([], BAR), companies=([], COMPANY))
