@@ -109,6 +109,18 @@ def test_console_sink_prints_every_message(spark, sf001):
     assert sum(b.messages for b in batches) == Tables(spark, sf001).tick_messages().count() > 0
 
 
+def test_console_gets_a_few_rows_of_each_batch(spark, sf001, capfd):
+    from tapeline.sources.streams import file_messages
+
+    root, held = fresh_dir(spark, "test-console"), {}
+    messages = Tables(spark, sf001).tick_messages()
+    messages.repartition(3).write.parquet(f"{root}/topic")
+    source = file_messages(spark, f"{root}/topic", max_files_per_trigger=1)
+    S.await_all([S.start_tick_console(source, f"{root}/checkpoint", rows=2, report=held.__setitem__)])
+    assert sorted(held) == [0, 1, 2] and sum(held.values()) == messages.count()
+    assert capfd.readouterr().out.count("only showing top 2 rows") == 3
+
+
 def test_a_failing_sink_ends_both_streams(spark, sf001):
     from tapeline.sources.streams import file_messages
 
