@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.ordering import end_open_key, open_from_end_key, time_from_key
 from tapeline.functions.times import bar_time, epoch_seconds_ntz, whole_minute
 from tapeline.operators.ticks import valid_trades
+from tapeline.session import partitions_for
 
 #: Trading sessions as minutes after midnight, the end excluded: 09:15-11:30 and 13:00-14:45.
 SESSIONS = ((555, 690), (780, 885))
@@ -21,7 +22,7 @@ def price_deviation(ticks: DataFrame, bars: DataFrame, span: int = 3600) -> Data
     into each. So no task holds a ticker's whole history, however much it trades.
     """
     at = F.unix_date("trade_date").cast("bigint") * 86400 + F.col("_secs")
-    trades = valid_trades(ticks).select("seq", "ticker", at.alias("at"), F.col("averagePrice").alias("price")).distinct()
+    trades = valid_trades(ticks).select("seq", "ticker", at.alias("at"), F.col("averagePrice").alias("price"))
     ts = bar_time("time")
     # A bar counts from the end of its minute. The highest key is the latest bar with its lowest close.
     known = bars.where(F.col("close").isNotNull() & F.col("ticker").isNotNull() & ts.isNotNull()).select(
@@ -30,8 +31,11 @@ def price_deviation(ticks: DataFrame, bars: DataFrame, span: int = 3600) -> Data
     both = trades.unionByName(known, allowMissingColumns=True).withColumn("bucket", F.floor(F.col("at") / span))
     earlier = Window.partitionBy("ticker").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = both.groupBy("ticker", "bucket").agg(F.max("bar").alias("bar")).select("ticker", "bucket", F.max("bar").over(earlier).alias("carried"))
+    # One exchange deals out the buckets; copies are dropped and rows put in order where they then are.
+    parts = partitions_for(ticks.sparkSession, ticks.count() + bars.count())
+    dealt = both.repartition(parts, "ticker", "bucket").distinct()
     until = Window.partitionBy("ticker", "bucket").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = both.join(carried, ["ticker", "bucket"]).withColumn("last", F.coalesce(F.max("bar").over(until), "carried"))
+    placed = dealt.join(carried, ["ticker", "bucket"]).withColumn("last", F.coalesce(F.max("bar").over(until), "carried"))
     found = placed.where(F.col("seq").isNotNull()).select(
         "seq", "ticker", F.timestamp_add("SECOND", "at", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("traded_at"),
         "price", time_from_key(F.col("last")).alias("bar_time"), open_from_end_key(F.col("last")).alias("bar_close"),

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from compare import normalised
 
+from tapeline import session
 from tapeline.operators import activity, prices
 from tapeline.operators import messages as G
 from tapeline.operators import ticks as K
@@ -54,6 +55,15 @@ def test_last_bar_before_each_trade(spark, span):
     assert {type(r[4]) for r in expected} == {dt.datetime, type(None)}
 
 
+def test_trades_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 20)
+    ticks = [(seq, "A", DAY.date(), f"{9 + seq % 6}:{seq // 6:02}:00", None, None, 1, 60.0, None, None, None) for seq in range(300)]
+    bars = spark.createDataFrame([(str(DAY.replace(hour=9)), 50, 50, 50, 50, 5, "A", None)], BAR)
+    got = prices.price_deviation(spark.createDataFrame(ticks, TICK), bars, 60)
+    assert got.rdd.getNumPartitions() == 16
+    assert got.count() == 300 and got.where("bar_close = 50").count() == 299
+
+
 def test_bars_without_holes(spark):
     bars = made_bars(3)
     got = {(r["ticker"], r["time"]): r for r in prices.even_bars(spark.createDataFrame(bars, BAR)).collect()}
