@@ -1,17 +1,19 @@
 """Near copies by shared shingles: MinHash signatures propose pairs, whole sets confirm them.
 
 A text's set holds its runs of five words. The minima of many universal hashes
-over the set form its signature, and texts that agree on all minima of a band
-share a bucket. Every member is compared with its bucket's first member. Members
-that this leaves unlinked are then compared with all others of the bucket, in
-blocks of bounded size and without a row for each pair. A pair counts only if
-the whole sets agree, and connected components turn links into groups.
+over the set form its signature, of which a sketch keeps one byte per minimum.
+Texts that agree on all minima of a band share a bucket. Sketches are compared
+first: every member's with that of its bucket's first member, then those that
+this leaves alone with all others of the bucket. Only texts with a close sketch
+send their whole sets, and a pair counts only if these agree. Comparisons within
+a bucket go by blocks of bounded size, without a row for each pair. Connected
+components turn links into groups.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -38,8 +40,9 @@ AGREEING = 125
 PIECE_BYTES = 1 << 20
 PIECE_SHINGLES = 2048
 
-#: Shingles on either side of one task's comparisons, about.
+#: Shingles, and sketches, on either side of one task's comparisons, about.
 BLOCK_SHINGLES = 1_000_000
+BLOCK_SKETCHES = 4096
 
 SPACE = re.compile(rb"[ \t-\r]")
 
@@ -81,19 +84,19 @@ def shingle_set(text: bytes, known: WordHashes) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(31)))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The minimum of each universal hash over a set, cut to its upper 32 bits."""
+def sketch(shingles: np.ndarray) -> bytes:
+    """One byte of the minimum of each universal hash over a set; equal minima have equal bytes."""
     least = np.full(MINIMA, 2**64 - 1, np.uint64)
     for start in range(0, len(shingles), PIECE_SHINGLES):
         part = shingles[None, start : start + PIECE_SHINGLES]
         np.minimum(least, (part * FACTORS + SUMMANDS).min(axis=1), out=least)
-    return (least >> np.uint64(32)).astype(np.uint32)
+    return (least >> np.uint64(32)).astype(np.uint8).tobytes()
 
 
-def _bands(minima: np.ndarray) -> list[int]:
-    """One number per band, made from its place and its minima."""
-    parts = minima.reshape(-1, BAND)
-    return [int.from_bytes(blake2b(bytes([i]) + p.tobytes(), digest_size=8).digest(), "little", signed=True) for i, p in enumerate(parts)]
+def _buckets(sketches: Column) -> Column:
+    """One number per band, made from its place and its bytes."""
+    places = F.sequence(F.lit(0), F.lit(MINIMA // BAND - 1))
+    return F.transform(places, lambda i: F.xxhash64(i, sketches.substr(i * BAND + 1, F.lit(BAND))))
 
 
 def _rows(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -101,37 +104,37 @@ def _rows(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def marks(rows: DataFrame) -> DataFrame:
-    """Per row ``id``, ``n_shingles``, a ``mark`` that equal sets share (null: no words) and the ``buckets`` it falls in."""
+    """Per row ``id``, ``n_shingles``, a ``mark`` that equal sets share and the set's ``sketch`` (both null: no words)."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            sizes, names, buckets = [], [], []
+            sizes, names, sketches = [], [], []
             for text in batch.column("text"):
                 found = shingle_set(text.as_py(), known)
                 sizes.append(len(found))
                 names.append(blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-                buckets.append(_bands(signature(found)) if len(found) else [])
+                sketches.append(sketch(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "mark", "buckets"],
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(sketches, pa.binary())],
+                ["id", "n_shingles", "mark", "sketch"],
             )
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(mark, f"id {kind}, n_shingles bigint, mark binary, buckets array<bigint>")
+    return rows.mapInArrow(mark, f"id {kind}, n_shingles bigint, mark binary, sketch binary")
 
 
 def whole_sets(rows: DataFrame) -> DataFrame:
-    """Per row ``id`` with its ``minima`` and its ``shingles``, both as bytes."""
+    """Per row ``id`` with its ``sketch`` and its ``shingles``, both as bytes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
             found = [shingle_set(text.as_py(), known) for text in batch.column("text")]
-            minima = pa.array([signature(x).tobytes() for x in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), minima, pa.array([x.tobytes() for x in found], pa.binary())], ["id", "minima", "shingles"])
+            sketches = pa.array([sketch(x) for x in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), sketches, pa.array([x.tobytes() for x in found], pa.binary())], ["id", "sketch", "shingles"])
 
-    return rows.mapInArrow(sets, f"id {rows.schema['id'].dataType.simpleString()}, minima binary, shingles binary")
+    return rows.mapInArrow(sets, f"id {rows.schema['id'].dataType.simpleString()}, sketch binary, shingles binary")
 
 
 def alike(a: np.ndarray, b: np.ndarray) -> bool:
@@ -142,85 +145,137 @@ def alike(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * shared >= SIMILAR * (len(a) + len(b) - shared)
 
 
-def _confirmed(minima: Column, shingles: Column, other_minima: Column, other_shingles: Column) -> Column:
-    """Signatures agree well enough, and then the whole sets do."""
+def _agreeing(own: bytes, sketches: np.ndarray) -> np.ndarray:
+    """On how many minima each of the sketches (one per row) agrees with one."""
+    return (sketches == np.frombuffer(own, np.uint8)).sum(axis=1)
+
+
+def _stacked(sketches: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, MINIMA)
+
+
+def _close(sketches: Column, others: Column) -> Column:
+    """Sketches agree well enough for the sets to be alike."""
 
     @F.pandas_udf("boolean")
-    def confirm(m: pd.Series, s: pd.Series, om: pd.Series, os: pd.Series) -> pd.Series:
-        agree = lambda x, y: (np.frombuffer(x, np.uint32) == np.frombuffer(y, np.uint32)).sum() >= AGREEING
-        return pd.Series([agree(a, c) and alike(np.frombuffer(b, np.uint64), np.frombuffer(d, np.uint64)) for a, b, c, d in zip(m, s, om, os)], dtype=bool)
+    def close(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series((_stacked(a) == _stacked(b)).sum(axis=1) >= AGREEING)
 
-    return confirm(minima, shingles, other_minima, other_shingles)
+    return close(sketches, others)
 
 
-def _block_links(asking: pd.DataFrame, members: pd.DataFrame) -> list[tuple]:
-    """Links that connect all linked texts of two blocks; members marked ``first`` are known to be connected.
+def _confirmed(shingles: Column, others: Column) -> Column:
+    """The whole sets are alike."""
+
+    @F.pandas_udf("boolean")
+    def confirm(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b)], dtype=bool)
+
+    return confirm(shingles, others)
+
+
+def _block_partners(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """The texts of two blocks of a bucket that have a close sketch in the other one."""
+    sketches, ids = _stacked(members["sketch"]), members["id"].to_numpy()
+    found, askers = np.zeros(len(ids), bool), []
+    for own, its in zip(asking["id"], asking["sketch"]):
+        near = (_agreeing(its, sketches) >= AGREEING) & (ids != own)
+        if near.any():
+            found |= near
+            askers.append(own)
+    return pd.DataFrame([(members["bucket"].iloc[0], x) for x in {*ids[found].tolist(), *askers}], columns=["bucket", "id"])
+
+
+def _block_links(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect all linked texts of two blocks; texts of the same ``group`` are known to be connected.
 
     Likely pairs come first, and pairs that are connected by then need no look at their sets.
     """
-    root: dict = {}
+    root = dict(zip([*asking["id"], *members["id"]], [*asking["group"], *members["group"]]))
 
     def find(x):
         while root.get(x, x) != x:
             root[x] = x = root.get(root[x], root[x])
         return x
 
-    known = members["id"][members["first"]].tolist()
-    root.update(dict.fromkeys(known[1:], known[0] if known else None))
-    minima = np.stack([np.frombuffer(x, np.uint32) for x in members["minima"]])
-    sets = [np.frombuffer(x, np.uint64) for x in members["shingles"]]
-    ids, likely = members["id"].tolist(), []
-    for a, own in enumerate(asking["minima"]):
-        agreeing = (minima == np.frombuffer(own, np.uint32)).sum(axis=1)
+    sketches, likely = _stacked(members["sketch"]), []
+    for a, own in enumerate(asking["sketch"]):
+        agreeing = _agreeing(own, sketches)
         likely += [(-int(agreeing[b]), a, int(b)) for b in np.flatnonzero(agreeing >= AGREEING)]
-    own_ids, own_sets = asking["id"].tolist(), [np.frombuffer(x, np.uint64) for x in asking["shingles"]]
-    links = []
+    own_sets, sets = ([np.frombuffer(x, np.uint64) for x in side["shingles"]] for side in (asking, members))
+    own_ids, ids, links = asking["id"].tolist(), members["id"].tolist(), []
     for _, a, b in sorted(likely):
         one, other = find(own_ids[a]), find(ids[b])
         if one != other and alike(own_sets[a], sets[b]):
             root[one] = other
             links.append((own_ids[a], ids[b]))
-    return links
+    return pd.DataFrame(links, columns=["a", "b"])
 
 
-def links(firsts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of ids that connect all texts whose sets are alike.
+def _different_buckets(placed: DataFrame) -> DataFrame:
+    """``bucket``, ``id`` and the bucket's smallest id as ``centre``, for buckets of two or more.
 
-    ``firsts`` has one row per different set (``id``, ``n_shingles``, ``buckets``), ``rows`` the texts.
+    Bands often repeat the same members; one such bucket is enough.
     """
-    kind = firsts.schema["id"].dataType.simpleString()
-    placed = firsts.select("id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who"))
-    # Bands often repeat the same members; one such bucket is enough.
     shared = shared.where("size > 1").groupBy("centre", "size", "who").agg(F.min("bucket").alias("bucket"))
-    members = stored(placed.join(shared.select("bucket", "centre"), "bucket"), "bucket-members")
-    wanted = members.select("id").distinct()
-    sets = stored(whole_sets(rows.join(bounded_broadcast(wanted), "id", "left_semi")), "sets")
+    return placed.join(shared.select("bucket", "centre"), "bucket")
+
 
-    centres = sets.select(F.col("id").alias("centre"), F.col("minima").alias("cm"), F.col("shingles").alias("cs"))
-    pairs = members.where("id != centre").select("id", "centre").distinct().join(sets, "id").join(centres, "centre")
-    starred = stored(pairs.where(_confirmed(*(F.col(c) for c in ("minima", "shingles", "cm", "cs")))).select("id", "centre"), "first-links")
-
-    first = members.join(starred.distinct().withColumn("first", F.lit(True)), ["id", "centre"], "left")
-    first = first.withColumn("first", F.coalesce("first", F.col("id") == F.col("centre")))
-    blocks = lambda n: F.ceil(F.coalesce(F.sum(n), F.lit(0)) / BLOCK_SHINGLES).cast("int")
-    open_ = first.groupBy("bucket").agg(
-        blocks(F.when(~F.col("first"), F.col("n_shingles"))).alias("asking"), blocks(F.col("n_shingles")).alias("all")
-    ).where("asking > 0")
-    spread = first.join(open_, "bucket")
+def _meet(members: DataFrame, data: DataFrame, most: int, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], result: str) -> DataFrame:
+    """What ``compare`` finds between the members of a bucket that ask and all of its members.
+
+    ``members`` has ``bucket``, ``id``, ``asks`` and a ``weight``, of which a block holds about ``most``;
+    ``data`` has what is compared, by ``id``.
+    """
+    blocks = lambda n: F.ceil(F.coalesce(F.sum(n), F.lit(0)) / most).cast("int")
+    open_ = members.groupBy("bucket").agg(
+        blocks(F.when(F.col("asks"), F.col("weight"))).alias("asking"), blocks(F.col("weight")).alias("all"), F.count("*").alias("size")
+    ).where("asking > 0 and size > 1").drop("size")
+    spread = members.join(open_, "bucket")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    asks = spread.where("not first").withColumn("i", own("asking")).select("bucket", "id", "i", every("all").alias("j")).join(sets, "id")
-    answers = spread.withColumn("j", own("all")).select("bucket", "id", "first", "j", every("asking").alias("i")).join(sets, "id")
+    asks = spread.where("asks").withColumn("i", own("asking")).withColumn("j", every("all")).drop("asks", "weight", "asking", "all").join(data, "id")
+    answers = spread.withColumn("j", own("all")).withColumn("i", every("asking")).drop("asks", "weight", "asking", "all").join(data, "id")
     answers = answers.toDF(*answers.columns)  # columns of its own: both sides come from the same tables
     block = ["bucket", "i", "j"]
+    nothing = pd.DataFrame(columns=[part.split()[0] for part in result.split(", ")])
+    both = lambda asking, among: compare(asking, among) if len(asking) and len(among) else nothing
+    return asks.groupBy(*block).cogroup(answers.groupBy(*block)).applyInPandas(both, result)
+
 
-    def compare(asking: pd.DataFrame, among: pd.DataFrame) -> pd.DataFrame:
-        found = _block_links(asking, among) if len(asking) and len(among) else []
-        return pd.DataFrame(found, columns=["a", "b"])
+def links(firsts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of ids that connect all texts whose sets are alike.
+
+    ``firsts`` has one row per different set (``id``, ``n_shingles``, ``sketch``), ``rows`` the texts.
+    """
+    kind = firsts.schema["id"].dataType.simpleString()
+    # Dealt out by bucket once, for the count of members and for the members.
+    placed = firsts.select("id", F.explode(_buckets(F.col("sketch"))).alias("bucket")).repartition("bucket")
+    members = stored(_different_buckets(placed), "bucket-members")
+    sketches = firsts.select("id", "n_shingles", "sketch").join(bounded_broadcast(members.select("id").distinct()), "id", "left_semi")
+    sketches = stored(sketches, "sketches")
+
+    others = members.where("id != centre")  # all are compared with the centre here
+    pairs = others.select("id", "centre").distinct().join(sketches, "id")
+    pairs = pairs.join(sketches.select(F.col("id").alias("centre"), F.col("sketch").alias("its")), "centre")
+    close = stored(pairs.where(_close(F.col("sketch"), F.col("its"))).select("id", "centre").distinct(), "close-pairs")
+    others = others.join(close.withColumn("close", F.lit(True)), ["id", "centre"], "left")
+    asking = others.select("bucket", "id", F.col("close").isNull().alias("asks"), F.lit(1).alias("weight"))
+    partners = _meet(asking, sketches.select("id", "sketch"), BLOCK_SKETCHES, _block_partners, f"bucket bigint, id {kind}")
+    partners = stored(partners.union(others.where("close").select("bucket", "id")).distinct(), "partners")
+
+    wanted = partners.select("id").union(close.select("centre")).distinct()
+    sets = stored(whole_sets(rows.join(bounded_broadcast(wanted), "id", "left_semi")), "sets")
+    centres = sets.select(F.col("id").alias("centre"), F.col("shingles").alias("its"))
+    starred = close.join(sets.select("id", "shingles"), "id").join(centres, "centre").where(_confirmed(F.col("shingles"), F.col("its")))
+    roots = components(starred.select(F.col("id").alias("a"), F.col("centre").alias("b")))
 
-    rest = asks.groupBy(*block).cogroup(answers.groupBy(*block)).applyInPandas(compare, f"a {kind}, b {kind}")
-    return starred.select(F.col("id").alias("a"), F.col("centre").alias("b")).union(rest)
+    grouped = _different_buckets(partners).join(roots, "id", "left").withColumn("group", F.coalesce("root", "id")).drop("root")
+    grouped = grouped.join(roots.select(F.col("id").alias("centre"), "root"), "centre", "left")
+    grouped = grouped.withColumn("asks", F.col("group") != F.coalesce("root", "centre")).join(sketches.select("id", F.col("n_shingles").alias("weight")), "id")
+    rest = _meet(grouped.select("bucket", "id", "group", "asks", "weight"), sets, BLOCK_SHINGLES, _block_links, f"a {kind}, b {kind}")
+    return roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(rest)
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -236,7 +291,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = _rows(docs, key, text)
     marked = stored(marks(rows), "marks")
     named = marked.where("id is not null and mark is not null").groupBy("mark")
-    firsts = stored(named.agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets")), "different-sets")
+    firsts = stored(named.agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "different-sets")
     roots = components(links(firsts, rows))
     groups = firsts.join(roots, "id", "left").select("mark", F.coalesce("root", "id").alias("group"))
     grouped = marked.select("id", "n_shingles", "mark").join(groups, "mark", "left").withColumn("group", F.coalesce("group", "id"))

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from tapeline.llm import lexical, shingles, whitening
+from tapeline.llm import graphs, lexical, shingles, whitening
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -105,6 +105,19 @@ def test_near_duplicates(spark, odd_docs, monkeypatch, block):
     assert len(set(group.values())) < len(group) - 50
 
 
+def test_only_texts_with_a_close_sketch_send_their_sets(spark, monkeypatch):
+    """Texts that share half of their words meet in buckets, but only two of these are near copies."""
+    tables = {}
+    monkeypatch.setattr(shingles, "stored", lambda frame, name: tables.setdefault(name, graphs.stored(frame, name)))
+    common = [f"c{k}" for k in range(130)]
+    texts = {i: " ".join(common + [f"t{i}w{k}" for k in range(70)]) for i in range(12)}
+    texts[20] = texts[4] + " more"
+    rows = shingles.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: 4 if i == 20 else i for i in texts}
+    assert tables["bucket-members"].select("id").distinct().count() > 6
+    assert {r["id"] for r in tables["sets"].collect()} == {4, 20}
+
+
 def test_eigenvalues_are_numbered_and_exact():
     chance = np.random.default_rng(3)
     turn = np.linalg.qr(chance.standard_normal((12, 12)))[0]
