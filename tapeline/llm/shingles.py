@@ -2,12 +2,13 @@
 
 A text's set holds its runs of five words. The minima of many universal hashes
 over the set form its signature, of which a sketch keeps one byte per minimum.
-Texts that agree on all minima of a band share a bucket. Sketches are compared
-first: every member's with that of its bucket's first member, then those that
-this leaves alone with all others of the bucket. Only texts with a close sketch
-send their whole sets, and a pair counts only if these agree. Comparisons within
-a bucket go by blocks of bounded size, without a row for each pair. Connected
-components turn links into groups.
+Texts that agree on all minima of a band share a bucket, and all that share one
+with its first member gather round this centre, once however many buckets they
+share. Sketches are compared first: every text's with that of its centre, then
+those that this leaves alone with all others round the centre. Only texts with a
+close sketch send their whole sets, and a pair counts only if these agree.
+Comparisons go by blocks of bounded size, without a row for each pair.
+Connected components turn links into groups.
 """
 
 from __future__ import annotations
@@ -175,21 +176,20 @@ def _confirmed(shingles: Column, others: Column) -> Column:
 
 
 def _block_partners(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-    """The texts of two blocks of a bucket that have a close sketch in the other one."""
+    """The texts of two blocks round a centre that have a close sketch in the other one."""
     sketches, ids = _stacked(members["sketch"]), members["id"].to_numpy()
-    found, askers = np.zeros(len(ids), bool), []
-    for own, its in zip(asking["id"], asking["sketch"]):
+    found, asks = np.zeros(len(ids), bool), np.zeros(len(asking), bool)
+    for a, (own, its) in enumerate(zip(asking["id"], asking["sketch"])):
         near = (_agreeing(its, sketches) >= AGREEING) & (ids != own)
-        if near.any():
-            found |= near
-            askers.append(own)
-    return pd.DataFrame([(members["bucket"].iloc[0], x) for x in {*ids[found].tolist(), *askers}], columns=["bucket", "id"])
+        found |= near
+        asks[a] = near.any()
+    return pd.concat([members[found], asking[asks]])[["centre", "id", "weight"]].drop_duplicates()
 
 
 def _block_links(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
     """Links that connect all linked texts of two blocks; texts of the same ``group`` are known to be connected.
 
-    Likely pairs come first, and pairs that are connected by then need no look at their sets.
+    Each text tries its likeliest partners first, and pairs that are connected by then need no look at their sets.
     """
     root = dict(zip([*asking["id"], *members["id"]], [*asking["group"], *members["group"]]))
 
@@ -198,50 +198,50 @@ def _block_links(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
             root[x] = x = root.get(root[x], root[x])
         return x
 
-    sketches, likely = _stacked(members["sketch"]), []
-    for a, own in enumerate(asking["sketch"]):
-        agreeing = _agreeing(own, sketches)
-        likely += [(-int(agreeing[b]), a, int(b)) for b in np.flatnonzero(agreeing >= AGREEING)]
-    own_sets, sets = ([np.frombuffer(x, np.uint64) for x in side["shingles"]] for side in (asking, members))
-    own_ids, ids, links = asking["id"].tolist(), members["id"].tolist(), []
-    for _, a, b in sorted(likely):
-        one, other = find(own_ids[a]), find(ids[b])
-        if one != other and alike(own_sets[a], sets[b]):
-            root[one] = other
-            links.append((own_ids[a], ids[b]))
+    sketches, ids, links = _stacked(members["sketch"]), members["id"].tolist(), []
+    sets = [np.frombuffer(x, np.uint64) for x in members["shingles"]]
+    for own, its, shingles in zip(asking["id"].tolist(), asking["sketch"], asking["shingles"]):
+        agreeing, own_set = _agreeing(its, sketches), np.frombuffer(shingles, np.uint64)
+        near = np.flatnonzero(agreeing >= AGREEING)
+        for b in near[np.argsort(-agreeing[near], kind="stable")].tolist():
+            one, other = find(own), find(ids[b])
+            if one != other and alike(own_set, sets[b]):
+                root[one] = other
+                links.append((own, ids[b]))
     return pd.DataFrame(links, columns=["a", "b"])
 
 
-def _different_buckets(placed: DataFrame) -> DataFrame:
-    """``bucket``, ``id`` and the bucket's smallest id as ``centre``, for buckets of two or more.
+def _gathered(firsts: DataFrame) -> DataFrame:
+    """``id`` and ``centre`` (the smallest id of a bucket) for all texts that share a bucket, the centres included.
 
-    Bands often repeat the same members; one such bucket is enough.
+    Near copies share many buckets, mostly with the same few centres; a text is listed once for each of these.
     """
-    shared = placed.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("who"))
-    shared = shared.where("size > 1").groupBy("centre", "size", "who").agg(F.min("bucket").alias("bucket"))
-    return placed.join(shared.select("bucket", "centre"), "bucket")
+    # Dealt out by bucket once, for the smallest members and for all members.
+    placed = firsts.select("id", F.explode(_buckets(F.col("sketch"))).alias("bucket")).repartition("bucket")
+    shared = placed.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("size")).where("size > 1")
+    return placed.join(shared, "bucket").select("id", "centre").distinct()
 
 
-def _meet(members: DataFrame, data: DataFrame, most: int, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], result: str) -> DataFrame:
-    """What ``compare`` finds between the members of a bucket that ask and all of its members.
+def _meet(members: DataFrame, data: DataFrame | None, most: int, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], result: str) -> DataFrame:
+    """What ``compare`` finds between the texts round a centre that ask and all texts round it.
 
-    ``members`` has ``bucket``, ``id``, ``asks`` and a ``weight``, of which a block holds about ``most``;
-    ``data`` has what is compared, by ``id``.
+    ``members`` has ``centre``, ``id``, ``asks`` and a ``size``, of which a block holds about ``most``;
+    ``data`` has more to compare, by ``id``. It is added before texts are repeated for several blocks.
     """
     blocks = lambda n: F.ceil(F.coalesce(F.sum(n), F.lit(0)) / most).cast("int")
-    open_ = members.groupBy("bucket").agg(
-        blocks(F.when(F.col("asks"), F.col("weight"))).alias("asking"), blocks(F.col("weight")).alias("all"), F.count("*").alias("size")
-    ).where("asking > 0 and size > 1").drop("size")
-    spread = members.join(open_, "bucket")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    open_ = members.groupBy("centre").agg(
+        blocks(F.when(F.col("asks"), F.col("size"))).alias("asking"), blocks(F.col("size")).alias("all"), F.count("*").alias("texts")
+    ).where("asking > 0 and texts > 1").drop("texts")
+    spread = members.join(open_, "centre")
+    spread = spread.join(data, "id") if data else spread
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    asks = spread.where("asks").withColumn("i", own("asking")).withColumn("j", every("all")).drop("asks", "weight", "asking", "all").join(data, "id")
-    answers = spread.withColumn("j", own("all")).withColumn("i", every("asking")).drop("asks", "weight", "asking", "all").join(data, "id")
-    answers = answers.toDF(*answers.columns)  # columns of its own: both sides come from the same tables
-    block = ["bucket", "i", "j"]
-    nothing = pd.DataFrame(columns=[part.split()[0] for part in result.split(", ")])
-    both = lambda asking, among: compare(asking, among) if len(asking) and len(among) else nothing
-    return asks.groupBy(*block).cogroup(answers.groupBy(*block)).applyInPandas(both, result)
+    block = lambda i, j, asks: F.struct(i.alias("i"), j.alias("j"), F.lit(asks).alias("asking"))
+    asks = F.transform(F.when(F.col("asks"), every("all")).otherwise(F.array().cast("array<int>")), lambda j: block(own("asking"), j, True))
+    answers = F.transform(every("asking"), lambda i: block(i, own("all"), False))
+    dealt = spread.withColumn("block", F.explode(F.concat(asks, answers))).drop("asks", "size", "asking", "all").select("*", "block.*").drop("block")
+    both = lambda texts: compare(texts[texts["asking"]], texts[~texts["asking"]])
+    return dealt.groupBy("centre", "i", "j").applyInPandas(both, result)
 
 
 def links(firsts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -250,20 +250,17 @@ def links(firsts: DataFrame, rows: DataFrame) -> DataFrame:
     ``firsts`` has one row per different set (``id``, ``n_shingles``, ``sketch``), ``rows`` the texts.
     """
     kind = firsts.schema["id"].dataType.simpleString()
-    # Dealt out by bucket once, for the count of members and for the members.
-    placed = firsts.select("id", F.explode(_buckets(F.col("sketch"))).alias("bucket")).repartition("bucket")
-    members = stored(_different_buckets(placed), "bucket-members")
-    sketches = firsts.select("id", "n_shingles", "sketch").join(bounded_broadcast(members.select("id").distinct()), "id", "left_semi")
+    members = stored(_gathered(firsts), "bucket-members")
+    sketches = firsts.select("id", F.col("n_shingles").alias("weight"), "sketch").join(bounded_broadcast(members.select("id").distinct()), "id", "left_semi")
     sketches = stored(sketches, "sketches")
 
-    others = members.where("id != centre")  # all are compared with the centre here
-    pairs = others.select("id", "centre").distinct().join(sketches, "id")
-    pairs = pairs.join(sketches.select(F.col("id").alias("centre"), F.col("sketch").alias("its")), "centre")
-    close = stored(pairs.where(_close(F.col("sketch"), F.col("its"))).select("id", "centre").distinct(), "close-pairs")
-    others = others.join(close.withColumn("close", F.lit(True)), ["id", "centre"], "left")
-    asking = others.select("bucket", "id", F.col("close").isNull().alias("asks"), F.lit(1).alias("weight"))
-    partners = _meet(asking, sketches.select("id", "sketch"), BLOCK_SKETCHES, _block_partners, f"bucket bigint, id {kind}")
-    partners = stored(partners.union(others.where("close").select("bucket", "id")).distinct(), "partners")
+    others = members.where("id != centre").join(sketches, "id")  # all are compared with the centre here
+    others = others.join(sketches.select(F.col("id").alias("centre"), F.col("sketch").alias("its")), "centre")
+    others = stored(others.select("centre", "id", "weight", "sketch", _close(F.col("sketch"), F.col("its")).alias("close")), "compared")
+    close = others.where("close").select("centre", "id", "weight")
+    asking = others.select("centre", "id", "weight", "sketch", (~F.col("close")).alias("asks"), F.lit(1).alias("size"))
+    partners = _meet(asking, None, BLOCK_SKETCHES, _block_partners, f"centre {kind}, id {kind}, weight bigint")
+    partners = stored(partners.union(close).distinct(), "partners")
 
     wanted = partners.select("id").union(close.select("centre")).distinct()
     sets = stored(whole_sets(rows.join(bounded_broadcast(wanted), "id", "left_semi")), "sets")
@@ -271,10 +268,10 @@ def links(firsts: DataFrame, rows: DataFrame) -> DataFrame:
     starred = close.join(sets.select("id", "shingles"), "id").join(centres, "centre").where(_confirmed(F.col("shingles"), F.col("its")))
     roots = components(starred.select(F.col("id").alias("a"), F.col("centre").alias("b")))
 
-    grouped = _different_buckets(partners).join(roots, "id", "left").withColumn("group", F.coalesce("root", "id")).drop("root")
+    grouped = partners.join(roots, "id", "left").withColumn("group", F.coalesce("root", "id")).drop("root")
     grouped = grouped.join(roots.select(F.col("id").alias("centre"), "root"), "centre", "left")
-    grouped = grouped.withColumn("asks", F.col("group") != F.coalesce("root", "centre")).join(sketches.select("id", F.col("n_shingles").alias("weight")), "id")
-    rest = _meet(grouped.select("bucket", "id", "group", "asks", "weight"), sets, BLOCK_SHINGLES, _block_links, f"a {kind}, b {kind}")
+    grouped = grouped.select("centre", "id", "group", (F.col("group") != F.coalesce("root", "centre")).alias("asks"), F.col("weight").alias("size"))
+    rest = _meet(grouped, sets, BLOCK_SHINGLES, _block_links, f"a {kind}, b {kind}")
     return roots.select(F.col("id").alias("a"), F.col("root").alias("b")).union(rest)
 
 

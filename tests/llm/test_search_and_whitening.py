@@ -118,6 +118,18 @@ def test_only_texts_with_a_close_sketch_send_their_sets(spark, monkeypatch):
     assert {r["id"] for r in tables["sets"].collect()} == {4, 20}
 
 
+def test_near_copies_are_compared_once_however_many_buckets_they_share(spark, monkeypatch):
+    """Variants of one text share most of their buckets, all with the same first text."""
+    tables = {}
+    monkeypatch.setattr(shingles, "stored", lambda frame, name: tables.setdefault(name, graphs.stored(frame, name)))
+    texts = [(i, " ".join([*(f"c{k}" for k in range(200)), f"v{i}"])) for i in range(60)]
+    rows = shingles.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in rows} == {0} and len(rows) == 60
+    for name in ("bucket-members", "partners"):
+        found = tables[name].select("id").collect()
+        assert 59 <= len(found) < 2 * 60, name
+
+
 def test_eigenvalues_are_numbered_and_exact():
     chance = np.random.default_rng(3)
     turn = np.linalg.qr(chance.standard_normal((12, 12)))[0]
